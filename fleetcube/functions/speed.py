@@ -57,8 +57,8 @@ def mean_speed(total: Column, count: Column) -> Column:
 
 
 def exact_ratio(total: Column, count: Column) -> Column:
-    """total / count without rounding to the output precision, as a double."""
-    return (total.cast("decimal(38,3)") / count.cast("decimal(20,0)")).cast("double")
+    """total / count to 18 decimals, as a double (no rounding to the output precision)."""
+    return (total.cast("decimal(38,18)") / count.cast("decimal(20,0)")).cast("double")
 
 
 def speed_bucket(total: Column, count: Column) -> Column:

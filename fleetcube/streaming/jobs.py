@@ -1,3 +1,309 @@
-def stream_cube_from_pings(spark, folder): raise NotImplementedError
-stream_hourly_cell_speed = stream_late_pings = stream_vehicle_last_position = stream_dedupe_pings = stream_cube_from_pings
-stream_feed_health = stream_requests_answered = stream_log_files_to_cube = stream_cube_from_pings
+"""Streaming jobs over the report feed and the request log.
+
+Each job reads its table as a file stream with the declared schema, folds
+every micro-batch into its store exactly once (see ``state``), and, when run
+to the end of the available input, returns the final result read back from
+the store. Checkpoints and stores live in the session's shared checkpoint
+folder, so a restarted job resumes where the last one stopped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetcube.functions.speed import seconds_between
+from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
+from fleetcube.operators.cube import current_cube_rows
+from fleetcube.operators.observations import observations_from_lines, observations_from_reports
+from fleetcube.plans.serving import maps_for_requests
+from fleetcube.session import job_folder, use_utc
+from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
+from fleetcube.sources.store import TableStore
+from fleetcube.sources.tables import read_cube_batches
+from fleetcube.streaming.sources import log_file_stream, ping_stream, request_stream
+from fleetcube.streaming.state import latest_or_empty, run_folding_stream
+
+
+def _paths(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]:
+    use_utc(spark)
+    root = job_folder(spark, job, source)
+    return TableStore(spark, f"{root}/store"), f"{root}/checkpoint"
+
+
+# The stored cube ---------------------------------------------------------------
+
+def cube_folder(batch_cube: DataFrame, store: TableStore) -> dict[str, tuple]:
+    """Add a batch's partial cube to the stored cube by key."""
+    previous = store.read("cube", CUBE_SCHEMA)
+    merged = batch_cube if previous is None else merge_cubes(previous, batch_cube)
+    return {"cube": (cube_layout(merged), CUBE_PARTITIONS)}
+
+
+def fold_pings_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
+                         s: CitySettings = DEFAULT) -> DataFrame:
+    """Keep a stored cube current from a stream of reports; every delivery counts once."""
+    def fold(batch, batch_id, st):
+        return cube_folder(aggregate_cube(observations_from_reports(batch, s)), st)
+
+    run_folding_stream(stream, store, checkpoint, fold)
+    return latest_or_empty(stream.sparkSession, store, "cube", CUBE_SCHEMA)
+
+
+def stream_cube_from_pings(spark: SparkSession, folder: str, max_files: int | None = None,
+                           s: CitySettings = DEFAULT) -> DataFrame:
+    """The stored weekly speed cube kept current from the report feed read as a stream."""
+    store, checkpoint = _paths(spark, "stream_cube", folder)
+    return fold_pings_into_cube(ping_stream(spark, folder, max_files), store, checkpoint, s)
+
+
+def fold_log_files_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
+                             s: CitySettings = DEFAULT) -> DataFrame:
+    """Fold each new log file's lines into the stored cube; each file is read once."""
+    def fold(batch, batch_id, st):
+        return cube_folder(aggregate_cube(observations_from_lines(batch, s)), st)
+
+    run_folding_stream(stream, store, checkpoint, fold)
+    return latest_or_empty(stream.sparkSession, store, "cube", CUBE_SCHEMA)
+
+
+def stream_log_folder_to_cube(spark: SparkSession, log_folder: str, max_files: int | None = None,
+                              s: CitySettings = DEFAULT) -> DataFrame:
+    """Watch a folder of raw log files and fold each new file into the stored cube."""
+    store, checkpoint = _paths(spark, "stream_log_cube", log_folder)
+    return fold_log_files_into_cube(log_file_stream(spark, log_folder, max_files), store, checkpoint, s)
+
+
+# Hourly cell speed with late deliveries ----------------------------------------
+
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("direction", T.LongType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("speed_sum", T.DecimalType(18, 3)), T.StructField("speed_count", T.LongType()),
+])
+LATE_SCHEMA = T.StructType([
+    T.StructField("ping_id", T.LongType()), T.StructField("vehicle_tag", T.StringType()),
+    T.StructField("report_time", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("delay_seconds", T.LongType()),
+])
+CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampType())])
+HOURLY_KEY = ["window_start", "direction", "longitude", "latitude"]
+
+
+def _advance_clock(spark: SparkSession, store: TableStore, batch: DataFrame, column: str) -> DataFrame:
+    """The arrival clock after a batch: the greatest arrival time seen so far (one row)."""
+    old = latest_or_empty(spark, store, "clock", CLOCK_SCHEMA)
+    new = batch.select(F.col(column).alias("clock"))
+    return old.unionByName(new).agg(F.max("clock").alias("clock"))
+
+
+def fold_hourly_cell_speed(stream: DataFrame, store: TableStore, checkpoint: str, lateness_hours: float = 2.0,
+                           s: CitySettings = DEFAULT) -> None:
+    """Hourly sums per cell and direction by report time, accepting deliveries until
+    ``lateness_hours`` after the hour ends.
+
+    The arrival clock is the latest received_at seen; a window is emitted to the
+    ``closed`` output once the clock is past its end plus the lateness, when no
+    later delivery can count in it any more. Deliveries past the lateness go to
+    the ``late`` output.
+    """
+    spark = stream.sparkSession
+    allowed = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS") + F.expr("INTERVAL 1 HOUR")
+
+    def fold(batch, batch_id, st):
+        obs = (observations_from_reports(batch, s, keep=("ping_id", "vehicle_tag", "report_time", "received_at"))
+               .where(F.col("report_time").isNotNull())
+               .withColumn("window_start", F.date_trunc("hour", "report_time")))
+        on_time = F.col("received_at") <= F.col("window_start") + allowed
+        late = obs.where(~on_time).select(
+            "ping_id", "vehicle_tag", "report_time", "received_at", "window_start",
+            seconds_between(F.col("received_at"), F.col("report_time")).alias("delay_seconds"))
+        partial = (obs.where(on_time).groupBy(*HOURLY_KEY)
+                   .agg(F.sum("speed_milli").cast("decimal(18,3)").alias("speed_sum"),
+                        F.count(F.lit(1)).alias("speed_count")))
+        open_before = latest_or_empty(spark, st, "open", HOURLY_SCHEMA)
+        merged = (open_before.unionByName(partial).groupBy(*HOURLY_KEY)
+                  .agg(F.sum("speed_sum").cast("decimal(18,3)").alias("speed_sum"),
+                       F.sum("speed_count").alias("speed_count")))
+        clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
+        closed_cond = (F.col("window_start") + allowed < F.lit(clock)) if clock is not None else F.lit(False)
+        return {"open": (merged.where(~closed_cond), []),
+                "closed": (merged.where(closed_cond), []),
+                "late": (late, []),
+                "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
+
+    run_folding_stream(stream, store, checkpoint, fold)
+
+
+def _hourly_paths(spark: SparkSession, folder: str) -> tuple[TableStore, str]:
+    return _paths(spark, "stream_hourly", folder)
+
+
+def run_hourly(spark: SparkSession, folder: str, max_files: int | None = None,
+               lateness_hours: float = 2.0) -> TableStore:
+    store, checkpoint = _hourly_paths(spark, folder)
+    fold_hourly_cell_speed(ping_stream(spark, folder, max_files), store, checkpoint, lateness_hours)
+    return store
+
+
+def stream_hourly_cell_speed(spark: SparkSession, folder: str, max_files: int | None = None,
+                             lateness_hours: float = 2.0) -> DataFrame:
+    """Hourly speed sums per cell and direction from the streamed feed: the emitted windows
+    plus the windows still open when the input ends."""
+    store = run_hourly(spark, folder, max_files, lateness_hours)
+    closed = store.read_all("closed", HOURLY_SCHEMA)
+    return closed.unionByName(latest_or_empty(spark, store, "open", HOURLY_SCHEMA))
+
+
+def stream_late_pings(spark: SparkSession, folder: str, max_files: int | None = None,
+                      lateness_hours: float = 2.0) -> DataFrame:
+    """Side output of the hourly stream: moving in-region deliveries too late for their hour."""
+    store = run_hourly(spark, folder, max_files, lateness_hours)
+    return store.read_all("late", LATE_SCHEMA)
+
+
+# Vehicle positions, deduplication and feed health ------------------------------------
+
+POSITION_COLUMNS = ["vehicle_tag", "ping_id", "report_time", "longitude", "latitude", "speed", "heading",
+                    "received_at"]
+POSITION_SCHEMA = T.StructType([f for name in POSITION_COLUMNS for f in PINGS_SCHEMA.fields if f.name == name])
+
+
+def latest_per_vehicle(rows: DataFrame) -> DataFrame:
+    """Each vehicle's delivery with the greatest report_time, then received_at, then ping_id."""
+    best = F.max(F.struct("report_time", "received_at", "ping_id", "longitude", "latitude", "speed", "heading"))
+    return (rows.groupBy("vehicle_tag").agg(best.alias("b"))
+            .select("vehicle_tag", "b.ping_id", "b.report_time", "b.longitude", "b.latitude", "b.speed",
+                    "b.heading", "b.received_at"))
+
+
+def stream_vehicle_last_position(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A table of each vehicle's latest reported position, upserted from the streamed feed.
+
+    A late delivery with an older report time never replaces a newer one.
+    """
+    store, checkpoint = _paths(spark, "stream_positions", folder)
+
+    def fold(batch, batch_id, st):
+        fresh = batch.where(F.col("report_time").isNotNull()).select(*POSITION_COLUMNS)
+        state = latest_or_empty(spark, st, "positions", POSITION_SCHEMA)
+        return {"positions": (latest_per_vehicle(state.unionByName(fresh)), [])}
+
+    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    return latest_or_empty(spark, store, "positions", POSITION_SCHEMA)
+
+
+SEEN_SCHEMA = T.StructType([T.StructField("ping_id", T.LongType()), T.StructField("received_at", T.TimestampType())])
+
+
+def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None = None,
+                        memory_days: int = 3) -> DataFrame:
+    """The streamed feed without repeated deliveries, remembering each id for ``memory_days``.
+
+    A delivery is dropped when the previous delivery of its ping_id arrived at
+    most ``memory_days`` before it (equal arrival times count as one). Ids are
+    forgotten once the arrival clock is more than ``memory_days`` past their
+    last delivery, so the remembered set covers only the recent feed.
+    """
+    store, checkpoint = _paths(spark, "stream_dedupe", folder)
+    memory = F.expr(f"INTERVAL {memory_days} DAYS")
+
+    def fold(batch, batch_id, st):
+        seen = latest_or_empty(spark, st, "seen", SEEN_SCHEMA)
+        fresh = batch.withColumn("_new", F.lit(True))
+        old = seen.select("ping_id", "received_at", F.lit(False).alias("_new"))
+        both = fresh.unionByName(old, allowMissingColumns=True)
+        w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
+        prev = F.lag("received_at").over(w)
+        marked = both.withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory))
+        kept = marked.where(F.col("_new") & ~F.col("_drop")).select(*PINGS_SCHEMA.names)
+        clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
+        last = both.groupBy("ping_id").agg(F.max("received_at").alias("received_at"))
+        if clock is not None:
+            last = last.where(F.col("received_at") + memory >= F.lit(clock))
+        return {"kept": (kept, []), "seen": (last, []),
+                "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
+
+    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    return store.read_all("kept", PINGS_SCHEMA)
+
+
+HEALTH_PART_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("vehicle_tag", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("late", T.LongType()),
+    T.StructField("early", T.LongType()), T.StructField("no_time", T.LongType()),
+])
+HEALTH_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("n_deliveries", T.LongType()),
+    T.StructField("n_vehicles", T.LongType()), T.StructField("n_late", T.LongType()),
+    T.StructField("n_early", T.LongType()), T.StructField("n_no_time", T.LongType()),
+])
+
+
+def _health_rows(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("window_start")
+            .agg(F.sum("n").alias("n_deliveries"), F.count(F.lit(1)).alias("n_vehicles"),
+                 F.sum("late").alias("n_late"), F.sum("early").alias("n_early"),
+                 F.sum("no_time").alias("n_no_time")))
+
+
+def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None = None,
+                       late_seconds: int = 600) -> DataFrame:
+    """Feed health per arrival hour from the streamed feed: deliveries, distinct vehicles,
+    late, early and timeless reports.
+
+    Per (hour, vehicle) partial counts are kept for open hours; an hour is
+    emitted once the arrival clock passes its end, and the vehicles counted
+    then are exact.
+    """
+    store, checkpoint = _paths(spark, "stream_health", folder)
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    def fold(batch, batch_id, st):
+        gap = F.unix_micros("received_at") - F.unix_micros("report_time")
+        parts = (batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "vehicle_tag")
+                 .agg(F.count(F.lit(1)).alias("n"), n(gap > late_seconds * 1_000_000).alias("late"),
+                      n(F.col("received_at") < F.col("report_time")).alias("early"),
+                      n(F.col("report_time").isNull()).alias("no_time")))
+        before = latest_or_empty(spark, st, "open", HEALTH_PART_SCHEMA)
+        merged = (before.unionByName(parts).groupBy("window_start", "vehicle_tag")
+                  .agg(*[F.sum(c).alias(c) for c in ["n", "late", "early", "no_time"]]))
+        clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
+        closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(clock)) if clock else F.lit(False)
+        return {"open": (merged.where(~closed), []),
+                "closed": (_health_rows(merged.where(closed)).select(*HEALTH_SCHEMA.names), []),
+                "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
+
+    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    emitted = store.read_all("closed", HEALTH_SCHEMA)
+    still_open = _health_rows(latest_or_empty(spark, store, "open", HEALTH_PART_SCHEMA))
+    return emitted.unionByName(still_open.select(*HEALTH_SCHEMA.names))
+
+
+# Requests answered as they arrive ----------------------------------------------
+
+ANSWER_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("x", T.DoubleType()),
+    T.StructField("y", T.DoubleType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()),
+])
+INVALID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("error", T.StringType())])
+
+
+def stream_requests_answered(spark: SparkSession, folder: str, max_files: int | None = None,
+                             s: CitySettings = DEFAULT) -> DataFrame:
+    """Answer map requests as they arrive, each once, against the static current cube;
+    invalid requests go to a side output with their error group."""
+    store, checkpoint = _paths(spark, "stream_requests", folder)
+    cube = current_cube_rows(read_cube_batches(spark, folder))
+
+    def fold(batch, batch_id, st):
+        answers, invalid = maps_for_requests(cube, batch, s=s)
+        return {"answers": (answers.select("request_id", *MAP_COLUMNS), []), "invalid": (invalid, [])}
+
+    run_folding_stream(request_stream(spark, folder, max_files), store, checkpoint, fold)
+    return store.read_all("answers", ANSWER_SCHEMA)
