@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from fleetcube.functions.speed import seconds_between
 
 
+# Order of a report's deliveries: earliest arrival first, then the other columns so ties are repeatable.
+DELIVERY_ORDER = ["received_at", "report_time", "speed", "longitude", "latitude", "heading",
+                  "vehicle_tag", "rev", "train_assignment", "predictable"]
+
+
 def first_deliveries(pings: DataFrame) -> DataFrame:
     """One row per ping_id: its delivery with the earliest received_at.
 
@@ -15,11 +20,7 @@ def first_deliveries(pings: DataFrame) -> DataFrame:
     chosen by the other columns so the choice is repeatable. The window is
     keyed by ping_id, which has at most a few rows per key, so it never skews.
     """
-    w = Window.partitionBy("ping_id").orderBy(
-        F.col("received_at").asc_nulls_last(), F.col("report_time").asc_nulls_last(),
-        F.col("speed").asc_nulls_last(), F.col("longitude").asc_nulls_last(),
-        F.col("latitude").asc_nulls_last(), F.col("heading").asc_nulls_last(),
-        F.col("vehicle_tag"), F.col("rev"), F.col("train_assignment"), F.col("predictable"))
+    w = Window.partitionBy("ping_id").orderBy(*[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER])
     return (pings.withColumn("_n", F.row_number().over(w))
                  .where(F.col("_n") == 1).drop("_n"))
 

@@ -42,11 +42,24 @@ def typed_fields(fields: Column, s: CitySettings = DEFAULT) -> list[Column]:
     return cols
 
 
+def parsed_records(lines: DataFrame, s: CitySettings = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line as one typed record: the ``keep`` columns, ``n_fields`` and the nine fields.
+
+    The record is built once per line inside a generator (``inline`` of a
+    one-element array). Filters on its fields cannot be pushed below a
+    generator, so Catalyst does not copy the cleaning, splitting and number
+    parsing into each predicate; every line is parsed exactly once.
+    """
+    split = split_lines(lines)
+    record = F.struct(*[F.col(c) for c in keep], F.size("fields").alias("n_fields"),
+                      *typed_fields(F.col("fields"), s))
+    return split.select(F.inline(F.array(record)))
+
+
 def parse_lines(lines: DataFrame, s: CitySettings = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed reports of the well-formed lines, with the columns in ``keep`` carried along."""
-    split = split_lines(lines)
-    return (split.where(well_formed(F.col("fields")))
-                 .select(*keep, *typed_fields(F.col("fields"), s)))
+    records = parsed_records(lines, s, keep)
+    return records.where(F.col("n_fields") == len(LOG_FIELDS)).drop("n_fields")
 
 
 def counted_by_cube(speed: Column, lon: Column, lat: Column, s: CitySettings = DEFAULT) -> Column:

@@ -17,9 +17,9 @@ from fleetcube.functions.parsing import is_blank
 from fleetcube.functions.speed import moving
 from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
 from fleetcube.operators.observations import (counted_by_cube, observations_from_lines,
-                                              split_lines, typed_fields, well_formed)
+                                              parsed_records)
 from fleetcube.session import job_folder, use_utc
-from fleetcube.settings import CUBE_SCHEMA, DEFAULT, CitySettings
+from fleetcube.settings import CUBE_SCHEMA, DEFAULT, LOG_FIELDS, CitySettings
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_log_lines
 
@@ -41,11 +41,8 @@ TAKEN_FILES_SCHEMA = T.StructType([
 
 def classify_lines(lines: DataFrame, s: CitySettings = DEFAULT) -> DataFrame:
     """Every line with its typed fields and whether it has the nine fields."""
-    split = split_lines(lines)
-    return split.select("file_name", "line_no", "value", "file_time",
-                        well_formed(F.col("fields")).alias("well_formed"),
-                        F.size("fields").alias("n_fields"),
-                        *typed_fields(F.col("fields"), s))
+    records = parsed_records(lines, s, keep=("file_name", "line_no", "value", "file_time"))
+    return records.withColumn("well_formed", F.col("n_fields") == len(LOG_FIELDS))
 
 
 def parse_log_lines(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:

@@ -58,7 +58,9 @@ OBSERVATIONS = f"""
 # One row per ping_id, the earliest delivery.
 REPORTS = """
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ping_id ORDER BY received_at) AS rn FROM pings) WHERE rn = 1"""
+    SELECT *, row_number() OVER (PARTITION BY ping_id ORDER BY received_at, report_time NULLS LAST,
+      speed NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, heading NULLS LAST, vehicle_tag NULLS LAST,
+      rev NULLS LAST, train_assignment NULLS LAST, predictable NULLS LAST) AS rn FROM pings) WHERE rn = 1"""
 
 CURRENT = """
   SELECT b.* FROM cube_batches b
@@ -432,12 +434,15 @@ GROUP BY ALL"""
 STREAM_VEHICLE_LAST_POSITION = """
 SELECT vehicle_tag, ping_id, report_time, longitude, latitude, speed, heading, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY vehicle_tag ORDER BY report_time DESC, received_at DESC,
-                                                                   ping_id DESC) AS rn
+      ping_id DESC, longitude DESC NULLS LAST, latitude DESC NULLS LAST, speed DESC NULLS LAST,
+      heading DESC NULLS LAST) AS rn
   FROM pings WHERE report_time IS NOT NULL) WHERE rn = 1"""
 
 STREAM_DEDUPE_PINGS = """
 SELECT * EXCLUDE (prev) FROM (
-  SELECT *, lag(received_at) OVER (PARTITION BY ping_id ORDER BY received_at) AS prev FROM pings)
+  SELECT *, lag(received_at) OVER (PARTITION BY ping_id ORDER BY received_at, report_time NULLS LAST,
+      speed NULLS LAST, longitude NULLS LAST, latitude NULLS LAST, heading NULLS LAST, vehicle_tag NULLS LAST,
+      rev NULLS LAST, train_assignment NULLS LAST, predictable NULLS LAST) AS prev FROM pings)
 WHERE prev IS NULL OR received_at > prev + INTERVAL 3 DAY"""
 
 STREAM_FEED_HEALTH = """

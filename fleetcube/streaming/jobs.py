@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetcube.functions.speed import seconds_between
 from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
 from fleetcube.operators.cube import current_cube_rows
+from fleetcube.operators.feed import DELIVERY_ORDER
 from fleetcube.operators.observations import observations_from_lines, observations_from_reports
 from fleetcube.plans.serving import maps_for_requests
 from fleetcube.session import job_folder, use_utc
@@ -214,7 +215,8 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
         fresh = batch.withColumn("_new", F.lit(True))
         old = seen.select("ping_id", "received_at", F.lit(False).alias("_new"))
         both = fresh.unionByName(old, allowMissingColumns=True)
-        w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
+        w = Window.partitionBy("ping_id").orderBy(
+            F.col("received_at"), F.col("_new"), *[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER[1:]])
         prev = F.lag("received_at").over(w)
         marked = both.withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory))
         kept = marked.where(F.col("_new") & ~F.col("_drop")).select(*PINGS_SCHEMA.names)
