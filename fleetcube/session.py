@@ -58,11 +58,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Layout version of the tables and stream checkpoints jobs keep. A change in what a
+# stored state means gets a new number, so a restarted job never resumes from state
+# written under other rules.
+STATE_VERSION = 2
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for the tables one job keeps for one input folder.
+    """Folder for the tables and checkpoints one job keeps for one input folder.
 
-    Different inputs get different folders, so jobs over several inputs in one
-    session never overwrite each other's stored tables.
+    Different inputs get different folders, so jobs over several inputs never
+    overwrite each other's stored tables, and a rerun over the same input
+    resumes from what the last run committed.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_folder(spark)}/fleetcube/{job}/{tag}"
+    return f"{checkpoint_folder(spark)}/fleetcube/state-v{STATE_VERSION}/{job}/{tag}"

@@ -212,11 +212,13 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
 
     def fold(batch, batch_id, st):
         seen = latest_or_empty(spark, st, "seen", SEEN_SCHEMA)
-        fresh = batch.withColumn("_new", F.lit(True))
+        same_arrival = Window.partitionBy("ping_id", "received_at").orderBy(
+            *[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER[1:]])
+        fresh = (batch.withColumn("_r", F.row_number().over(same_arrival)).where(F.col("_r") == 1)
+                 .drop("_r").withColumn("_new", F.lit(True)))
         old = seen.select("ping_id", "received_at", F.lit(False).alias("_new"))
         both = fresh.unionByName(old, allowMissingColumns=True)
-        w = Window.partitionBy("ping_id").orderBy(
-            F.col("received_at"), F.col("_new"), *[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER[1:]])
+        w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
         prev = F.lag("received_at").over(w)
         marked = both.withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory))
         kept = marked.where(F.col("_new") & ~F.col("_drop")).select(*PINGS_SCHEMA.names)
