@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 from fleetcube.settings import MAP_REQUESTS_SCHEMA, PINGS_SCHEMA
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` or a folder of its parts)."""
-    reader = spark.readStream.schema(schema)
+def table_stream(spark: SparkSession, folder: str, pattern: str | None, schema,
+                 max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``folder`` whose names match ``pattern`` (all when None)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*").option("recursiveFileLookup", "true").parquet(folder)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
 
 
-def ping_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The report feed as a stream; new files in ``folder`` arrive as new deliveries."""
-    return table_stream(spark, folder, "pings", PINGS_SCHEMA, max_files)
+def ping_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                pattern: str | None = "pings*.parquet") -> DataFrame:
+    """The report feed as a stream; new matching files in ``folder`` arrive as new deliveries."""
+    return table_stream(spark, folder, pattern, PINGS_SCHEMA, max_files)
 
 
-def request_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def request_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                   pattern: str | None = "map_requests*.parquet") -> DataFrame:
     """Logged map requests as a stream."""
-    return table_stream(spark, folder, "map_requests", MAP_REQUESTS_SCHEMA, max_files)
+    return table_stream(spark, folder, pattern, MAP_REQUESTS_SCHEMA, max_files)
 
 
 def log_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
