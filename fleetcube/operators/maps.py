@@ -82,7 +82,8 @@ def request_error(r: dict[str, Column] | None = None, s: CitySettings = DEFAULT)
               & (c["lonmin"] <= c["lonmax"]) & (c["latmin"] <= c["latmax"])
               & (c["lonmin"] >= s.lon_min) & (c["lonmax"] <= s.lon_max)
               & (c["latmin"] >= s.lat_min) & (c["latmax"] <= s.lat_max))
-    bad_box = F.greatest(*[given(k) for k in box]) & ~F.coalesce(box_ok, F.lit(False))
+    any_box = given(box[0]) | given(box[1]) | given(box[2]) | given(box[3])
+    bad_box = any_box & ~F.coalesce(box_ok, F.lit(False))
     return (F.when(bad_day, F.lit(ERROR_GROUPS[0]))
             .when(bad_days, F.lit(ERROR_GROUPS[1]))
             .when(bad_hours, F.lit(ERROR_GROUPS[2]))
