@@ -90,6 +90,14 @@ def request_error(r: dict[str, Column] | None = None, s: CitySettings = DEFAULT)
             .when(bad_box, F.lit(ERROR_GROUPS[3])))
 
 
+def select_cube(full: DataFrame, display_cube: DataFrame | None = None, display: bool = False) -> DataFrame:
+    """The cube a request reads: the smaller display cube when ``display`` is set, else the full one.
+
+    Without a separate display cube both are the same table.
+    """
+    return display_cube if (display and display_cube is not None) else full
+
+
 def slice_cube(cube: DataFrame, request: MapRequest, direction: int | None = DEFAULT.direction) -> DataFrame:
     """Keep the cube rows a valid request selects; bounds inclusive, nulls fail a given test.
 

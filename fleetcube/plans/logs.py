@@ -21,7 +21,7 @@ from fleetcube.operators.observations import (counted_by_cube, observations_from
 from fleetcube.session import job_folder, use_utc
 from fleetcube.settings import CUBE_SCHEMA, DEFAULT, LOG_FIELDS, CitySettings
 from fleetcube.sources.store import TableStore
-from fleetcube.sources.tables import read_log_lines
+from fleetcube.sources.tables import read_log_lines, scan_log_files
 
 PARSED_COLUMNS = ["file_name", "line_no", "rev", "report_time", "vehicle_tag", "longitude", "latitude",
                   "speed", "heading", "train_assignment", "predictable"]
@@ -127,6 +127,17 @@ def build_cube(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> D
     return publish_cube(spark, cube, job_folder(spark, "cube", folder))
 
 
+def build_cube_from_files(spark: SparkSession, paths: str | list[str], store_root: str,
+                          s: CitySettings = DEFAULT) -> DataFrame:
+    """Raw text log files (any Hadoop file system path or glob) to the stored cube.
+
+    The production form of the cube build: files are read as text lines, one
+    split per file block, so the scan parallelises across files and blocks.
+    """
+    use_utc(spark)
+    return publish_cube(spark, cube_from_lines(scan_log_files(spark, paths), s), store_root)
+
+
 def rebuild_cube(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Rebuild the stored cube so that readers only ever see a complete cube.
 

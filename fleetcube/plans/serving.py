@@ -13,7 +13,7 @@ from fleetcube.functions.display import bucket_color, point_label, viewport_x, v
 from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.joins import broadcast_if_small
 from fleetcube.operators.maps import (MapRequest, cell_totals, map_points, request_error,
-                                      speed_map)
+                                      select_cube, speed_map)
 from fleetcube.session import job_folder, use_utc
 from fleetcube.settings import DEFAULT, MAP_COLUMNS, CitySettings
 from fleetcube.sources.sinks import map_json_lines
@@ -58,14 +58,8 @@ def upcoming_hours(at: datetime) -> MapRequest:
     return MapRequest(day=day, hourmin=at_utc.hour, hourmax=min(at_utc.hour + 4, 23))
 
 
-def display_map(spark: SparkSession, folder: str, at: datetime = HOME_PAGE_MOMENT, width: int = 1090,
-                s: CitySettings = DEFAULT) -> DataFrame:
-    """The home-page map for a moment: the coming five hours of that weekday, direction 0.
-
-    Adds each point's colour, screen position for a plot ``width`` pixels wide,
-    and tooltip label. The display cube is the current cube.
-    """
-    points = speed_map_for(spark, folder, upcoming_hours(at), DEFAULT.direction, s)
+def styled_map(points: DataFrame, width: int = 1090, s: CitySettings = DEFAULT) -> DataFrame:
+    """Map rows with each point's colour, screen position on a plot ``width`` pixels wide, and label."""
     return points.select(*MAP_COLUMNS,
                          bucket_color(F.col("bucket")).alias("color"),
                          viewport_x(F.col("x"), width, s).alias("cx"),
@@ -73,6 +67,18 @@ def display_map(spark: SparkSession, folder: str, at: datetime = HOME_PAGE_MOMEN
                          point_label(F.col("longitude"), F.col("latitude"), F.col("speed")).alias("label"))
 
 
+def display_map(spark: SparkSession, folder: str, at: datetime = HOME_PAGE_MOMENT, width: int = 1090,
+                display_cube: DataFrame | None = None, s: CitySettings = DEFAULT) -> DataFrame:
+    """The home-page map for a moment: the coming five hours of that weekday, direction 0.
+
+    The home page reads the display cube when one is given (see
+    ``build_display_cube``); otherwise the current cube of the monthly loads.
+    """
+    cube = select_cube(current_cube(spark, folder), display_cube, display=True)
+    points = speed_map(cube, upcoming_hours(at), DEFAULT.direction, s=s)
+    return styled_map(points, width, s)
+
+
 def validate_requests(requests: DataFrame, s: CitySettings = DEFAULT) -> DataFrame:
     """Each request with ``valid`` and the first ``error`` group it breaks (null when valid)."""
     err = request_error(s=s)

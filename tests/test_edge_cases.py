@@ -92,3 +92,27 @@ def test_day_equals_single_day_range(edge_cube):
     a = sorted(speed_map(edge_cube, MapRequest(day=1)).collect())
     b = sorted(speed_map(edge_cube, MapRequest(daymin=1, daymax=1)).collect())
     assert a == b
+
+
+def test_cube_from_raw_text_files(spark, scratch):
+    import os
+
+    from fleetcube.plans.logs import build_cube_from_files
+
+    folder = os.path.join(scratch, "avl")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "edge.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join(EDGE_LINES) + "\n")
+    cube = build_cube_from_files(spark, folder, os.path.join(scratch, "store"))
+    got = {tuple(r[:5]): (r[5], r[6]) for r in cube.collect()}
+    assert got == EXPECTED_CUBE
+
+
+def test_display_map_reads_display_cube(spark, data_root):
+    from fleetcube.plans.cube_reports import build_display_cube
+    from fleetcube.plans.serving import display_map
+
+    folder = f"{data_root}/sf0.01"
+    plain = sorted(display_map(spark, folder).collect())
+    via_display_cube = sorted(display_map(spark, folder, display_cube=build_display_cube(spark, folder)).collect())
+    assert plain == via_display_cube and plain
