@@ -95,21 +95,37 @@ def slice_key():
     return F.to_json(F.struct(*[F.col(c) for c in SLICE_COLUMNS]))
 
 
-def request_slots(slices: DataFrame) -> DataFrame:
-    """Expand each slice into the (dayofweek, hour) slots it covers, nulls included when unfiltered.
+# Grain of a rolled-up cube row: grouping_id over (dayofweek, hour, longitude, latitude).
+# A summed-away dimension sets its bit: 8 for the day, 4 for the hour.
+DAY_SUMMED, HOUR_SUMMED = 8, 4
 
-    A slice covers at most 8 x 25 slots, so the expansion is bounded per slice.
-    """
-    all_days = F.array(*[F.lit(d) for d in range(1, 8)], F.lit(None).cast("int"))
-    all_hours = F.array(*[F.lit(h) for h in range(24)], F.lit(None).cast("int"))
+
+def cube_rollups(cube: DataFrame) -> DataFrame:
+    """Per-cell sums at four grains in one aggregation: per weekly slot, per day over all
+    hours, per hour over all days, and over everything (nulls included where summed)."""
+    keys = ["dayofweek", "hour", "longitude", "latitude"]
+    sets = [keys, ["dayofweek", "longitude", "latitude"], ["hour", "longitude", "latitude"],
+            ["longitude", "latitude"]]
+    return (cube.groupingSets(sets, *keys)
+            .agg(F.grouping_id().alias("grain"), F.sum("speed_sum").alias("speed_sum"),
+                 F.sum("speed_count").alias("speed_count")))
+
+
+def request_slots(slices: DataFrame) -> DataFrame:
+    """Expand each slice into the rolled-up rows it reads: only filtered dimensions are
+    expanded (at most 7 days x 24 hours); an unfiltered one reads the summed grain."""
+    day_filtered = F.col("day").isNotNull() | F.col("daymin").isNotNull()
+    hour_filtered = F.col("hourmin").isNotNull()
     days = (F.when(F.col("day").isNotNull(), F.array(F.col("day") + 1))
              .when(F.col("daymin").isNotNull(), F.sequence(F.col("daymin") + 1, F.col("daymax") + 1))
-             .otherwise(all_days))
-    hours = (F.when(F.col("hourmin").isNotNull(), F.sequence(F.col("hourmin"), F.col("hourmax")))
-              .otherwise(all_hours))
-    return (slices.select("slice", "lonmin", "lonmax", "latmin", "latmax",
+             .otherwise(F.array(F.lit(None).cast("int"))))
+    hours = (F.when(hour_filtered, F.sequence(F.col("hourmin"), F.col("hourmax")))
+              .otherwise(F.array(F.lit(None).cast("int"))))
+    grain = (F.when(day_filtered, 0).otherwise(DAY_SUMMED)
+             + F.when(hour_filtered, 0).otherwise(HOUR_SUMMED)).cast("long")
+    return (slices.select("slice", "lonmin", "lonmax", "latmin", "latmax", grain.alias("grain"),
                           F.explode(days).alias("dayofweek"), hours.alias("hours"))
-            .select("slice", "lonmin", "lonmax", "latmin", "latmax", "dayofweek",
+            .select("slice", "lonmin", "lonmax", "latmin", "latmax", "grain", "dayofweek",
                     F.explode("hours").alias("hour")))
 
 
@@ -117,23 +133,24 @@ def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEF
                       s: CitySettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Answer a table of map requests in one job: (map rows by request_id, invalid requests).
 
-    Identical requests are answered once: the distinct slices are expanded to
-    weekly slots and joined to the cube on the slot (a null-safe equi-join),
-    the box is applied to the joined rows, and each slice's map is then fanned
-    out to the requests that asked for it. A popular slice therefore costs one
-    map, however often it is requested.
+    Identical requests are answered once. The cube is rolled up per cell at the
+    four grains a request can need, each distinct slice is expanded only over
+    the dimensions it filters, and the two meet in a null-safe equi-join on
+    (grain, dayofweek, hour); the box is applied to the joined rows. A slice
+    without day or hour filter therefore reads one row per cell, not one per
+    slot. Each slice's map is then fanned out to the requests that asked for
+    it, so a popular slice costs one map however often it is requested.
     """
     checked = requests.withColumn("error", request_error(s=s))
     invalid = checked.where(F.col("error").isNotNull()).select("request_id", "error")
     valid = checked.where(F.col("error").isNull()).withColumn("slice", slice_key())
     slices = valid.select("slice", *SLICE_COLUMNS).dropDuplicates(["slice"])
     slots = request_slots(slices)
-    cube_slots = (cube.where(F.col("direction") == direction)
-                  .groupBy("dayofweek", "hour", "longitude", "latitude")
-                  .agg(F.sum("speed_sum").alias("speed_sum"), F.sum("speed_count").alias("speed_count")))
-    joined = cube_slots.join(
+    rolled = cube_rollups(cube.where(F.col("direction") == direction))
+    joined = rolled.join(
         slots,
-        cube_slots["dayofweek"].eqNullSafe(slots["dayofweek"]) & cube_slots["hour"].eqNullSafe(slots["hour"]))
+        (rolled["grain"] == slots["grain"]) & rolled["dayofweek"].eqNullSafe(slots["dayofweek"])
+        & rolled["hour"].eqNullSafe(slots["hour"]))
     in_box = (F.col("lonmin").isNull()
               | (F.col("longitude").between(F.col("lonmin"), F.col("lonmax"))
                  & F.col("latitude").between(F.col("latmin"), F.col("latmax"))))
