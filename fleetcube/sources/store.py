@@ -81,6 +81,27 @@ class TableStore:
     def tags(self) -> set[str]:
         return {v.tag for v in self.versions()}
 
+    def _tag_folder(self, tag: str) -> str:
+        return f"{self.root}/_tags/{uuid.uuid5(uuid.NAMESPACE_URL, tag).hex}"
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a committed version carries ``tag``, without listing every version.
+
+        Each attempt to commit a tagged version first leaves a pointer named
+        after its version in the tag's own folder. A pointer only counts when
+        the version it names carries the marker, so an attempt stopped before
+        publishing is retried.
+        """
+        jvm, fs = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(self._tag_folder(tag))
+        if not fs.exists(folder):
+            return False
+        for status in fs.listStatus(folder):
+            version = status.getPath().getName()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{version}/{MARKER}")):
+                return True
+        return False
+
     def read(self, name: str, schema: T.StructType, version: Version | None = None) -> DataFrame | None:
         """Dataset ``name`` of the latest (or the given) committed version, or None."""
         version = version or self.latest()
@@ -116,6 +137,8 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by)
             writer.save(f"{path}/{name}")
         jvm, fs = self._fs()
+        if tag:
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self._tag_folder(tag)}/v={number:08d}"), False).close()
         pending = jvm.org.apache.hadoop.fs.Path(f"{path}/_pending-{uuid.uuid4().hex}")
         out = fs.create(pending, False)
         try:

@@ -32,7 +32,7 @@ def run_folding_stream(stream: DataFrame, store: TableStore, checkpoint: str, fo
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        if tag in store.tags():
+        if store.has_tag(tag):
             return
         datasets = fold(batch, batch_id, store)
         store.commit(datasets, tag=tag)
