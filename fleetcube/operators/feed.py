@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcube.functions.speed import seconds_between
@@ -17,12 +17,19 @@ def first_deliveries(pings: DataFrame) -> DataFrame:
     """One row per ping_id: its delivery with the earliest received_at.
 
     Re-delivered reports keep their id. Ties on received_at keep one row,
-    chosen by the other columns so the choice is repeatable. The window is
-    keyed by ping_id, which has at most a few rows per key, so it never skews.
+    chosen by the other columns (nulls last) so the choice is repeatable. The
+    earliest delivery is the minimum of an ordering struct, an aggregate whose
+    partial step runs before the shuffle: however many copies of one report
+    exist, each task sends at most one of them on.
     """
-    w = Window.partitionBy("ping_id").orderBy(*[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER])
-    return (pings.withColumn("_n", F.row_number().over(w))
-                 .where(F.col("_n") == 1).drop("_n"))
+    order = []
+    for c in DELIVERY_ORDER:
+        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    rest = [c for c in pings.columns if c not in DELIVERY_ORDER and c != "ping_id"]
+    best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("d")
+    return (pings.groupBy("ping_id").agg(best)
+                 .select("ping_id", *[F.col(f"d.{c}").alias(c) for c in pings.columns if c != "ping_id"])
+                 .select(*pings.columns))
 
 
 def delivery_delay_seconds() -> F.Column:
