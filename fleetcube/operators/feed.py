@@ -13,23 +13,31 @@ DELIVERY_ORDER = ["received_at", "report_time", "speed", "longitude", "latitude"
                   "vehicle_tag", "rev", "train_assignment", "predictable"]
 
 
+def first_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the row that sorts first by ``order`` (nulls last), then by
+    the remaining columns.
+
+    The first row is the minimum of an ordering struct, an aggregate whose
+    partial step runs before the shuffle: however many copies share a key,
+    each task sends at most one of them on.
+    """
+    sort_key = []
+    for c in order:
+        sort_key += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    rest = [c for c in df.columns if c not in order and c not in keys]
+    best = F.min(F.struct(*sort_key, *[F.col(c) for c in rest])).alias("_first")
+    return (df.groupBy(*keys).agg(best)
+              .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in df.columns if c not in keys])
+              .select(*df.columns))
+
+
 def first_deliveries(pings: DataFrame) -> DataFrame:
     """One row per ping_id: its delivery with the earliest received_at.
 
     Re-delivered reports keep their id. Ties on received_at keep one row,
-    chosen by the other columns (nulls last) so the choice is repeatable. The
-    earliest delivery is the minimum of an ordering struct, an aggregate whose
-    partial step runs before the shuffle: however many copies of one report
-    exist, each task sends at most one of them on.
+    chosen by the other columns (nulls last) so the choice is repeatable.
     """
-    order = []
-    for c in DELIVERY_ORDER:
-        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    rest = [c for c in pings.columns if c not in DELIVERY_ORDER and c != "ping_id"]
-    best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("d")
-    return (pings.groupBy("ping_id").agg(best)
-                 .select("ping_id", *[F.col(f"d.{c}").alias(c) for c in pings.columns if c != "ping_id"])
-                 .select(*pings.columns))
+    return first_rows(pings, ["ping_id"], DELIVERY_ORDER)
 
 
 def delivery_delay_seconds() -> F.Column:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from fleetcube.functions.speed import seconds_between
 from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
 from fleetcube.operators.cube import current_cube_rows
-from fleetcube.operators.feed import DELIVERY_ORDER
+from fleetcube.operators.feed import DELIVERY_ORDER, first_rows
 from fleetcube.operators.observations import observations_from_lines, observations_from_reports
 from fleetcube.plans.serving import maps_for_requests
 from fleetcube.session import job_folder, use_utc
@@ -212,10 +212,8 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
 
     def fold(batch, batch_id, st):
         seen = latest_or_empty(spark, st, "seen", SEEN_SCHEMA)
-        same_arrival = Window.partitionBy("ping_id", "received_at").orderBy(
-            *[F.col(c).asc_nulls_last() for c in DELIVERY_ORDER[1:]])
-        fresh = (batch.withColumn("_r", F.row_number().over(same_arrival)).where(F.col("_r") == 1)
-                 .drop("_r").withColumn("_new", F.lit(True)))
+        fresh = (first_rows(batch, ["ping_id", "received_at"], DELIVERY_ORDER[1:])
+                 .withColumn("_new", F.lit(True)))
         old = seen.select("ping_id", "received_at", F.lit(False).alias("_new"))
         both = fresh.unionByName(old, allowMissingColumns=True)
         w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
