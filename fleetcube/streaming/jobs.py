@@ -27,6 +27,10 @@ from fleetcube.streaming.sources import log_file_stream, ping_stream, request_st
 from fleetcube.streaming.state import latest_or_empty, run_folding_stream
 
 
+# Files of the report feed in a folder of tables; None takes every Parquet file under it.
+FEED_FILES = "pings*.parquet"
+
+
 def _paths(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]:
     use_utc(spark)
     root = job_folder(spark, job, source)
@@ -53,10 +57,10 @@ def fold_pings_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
 
 
 def stream_cube_from_pings(spark: SparkSession, folder: str, max_files: int | None = None,
-                           s: CitySettings = DEFAULT) -> DataFrame:
+                           s: CitySettings = DEFAULT, pattern: str | None = FEED_FILES) -> DataFrame:
     """The stored weekly speed cube kept current from the report feed read as a stream."""
     store, checkpoint = _paths(spark, "stream_cube", folder)
-    return fold_pings_into_cube(ping_stream(spark, folder, max_files), store, checkpoint, s)
+    return fold_pings_into_cube(ping_stream(spark, folder, max_files, pattern), store, checkpoint, s)
 
 
 def fold_log_files_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
@@ -142,25 +146,25 @@ def _hourly_paths(spark: SparkSession, folder: str) -> tuple[TableStore, str]:
 
 
 def run_hourly(spark: SparkSession, folder: str, max_files: int | None = None,
-               lateness_hours: float = 2.0) -> TableStore:
+               lateness_hours: float = 2.0, pattern: str | None = FEED_FILES) -> TableStore:
     store, checkpoint = _hourly_paths(spark, folder)
-    fold_hourly_cell_speed(ping_stream(spark, folder, max_files), store, checkpoint, lateness_hours)
+    fold_hourly_cell_speed(ping_stream(spark, folder, max_files, pattern), store, checkpoint, lateness_hours)
     return store
 
 
 def stream_hourly_cell_speed(spark: SparkSession, folder: str, max_files: int | None = None,
-                             lateness_hours: float = 2.0) -> DataFrame:
+                             lateness_hours: float = 2.0, pattern: str | None = FEED_FILES) -> DataFrame:
     """Hourly speed sums per cell and direction from the streamed feed: the emitted windows
     plus the windows still open when the input ends."""
-    store = run_hourly(spark, folder, max_files, lateness_hours)
+    store = run_hourly(spark, folder, max_files, lateness_hours, pattern)
     closed = store.read_all("closed", HOURLY_SCHEMA)
     return closed.unionByName(latest_or_empty(spark, store, "open", HOURLY_SCHEMA))
 
 
 def stream_late_pings(spark: SparkSession, folder: str, max_files: int | None = None,
-                      lateness_hours: float = 2.0) -> DataFrame:
+                      lateness_hours: float = 2.0, pattern: str | None = FEED_FILES) -> DataFrame:
     """Side output of the hourly stream: moving in-region deliveries too late for their hour."""
-    store = run_hourly(spark, folder, max_files, lateness_hours)
+    store = run_hourly(spark, folder, max_files, lateness_hours, pattern)
     return store.read_all("late", LATE_SCHEMA)
 
 
@@ -179,7 +183,8 @@ def latest_per_vehicle(rows: DataFrame) -> DataFrame:
                     "b.heading", "b.received_at"))
 
 
-def stream_vehicle_last_position(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_vehicle_last_position(spark: SparkSession, folder: str, max_files: int | None = None,
+                                 pattern: str | None = FEED_FILES) -> DataFrame:
     """A table of each vehicle's latest reported position, upserted from the streamed feed.
 
     A late delivery with an older report time never replaces a newer one.
@@ -191,7 +196,7 @@ def stream_vehicle_last_position(spark: SparkSession, folder: str, max_files: in
         state = latest_or_empty(spark, st, "positions", POSITION_SCHEMA)
         return {"positions": (latest_per_vehicle(state.unionByName(fresh)), [])}
 
-    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
     return latest_or_empty(spark, store, "positions", POSITION_SCHEMA)
 
 
@@ -199,7 +204,7 @@ SEEN_SCHEMA = T.StructType([T.StructField("ping_id", T.LongType()), T.StructFiel
 
 
 def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None = None,
-                        memory_days: int = 3) -> DataFrame:
+                        memory_days: int = 3, pattern: str | None = FEED_FILES) -> DataFrame:
     """The streamed feed without repeated deliveries, remembering each id for ``memory_days``.
 
     A delivery is dropped when the previous delivery of its ping_id arrived at
@@ -227,7 +232,7 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
         return {"kept": (kept, []), "seen": (last, []),
                 "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
 
-    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
     return store.read_all("kept", PINGS_SCHEMA)
 
 
@@ -251,7 +256,7 @@ def _health_rows(parts: DataFrame) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None = None,
-                       late_seconds: int = 600) -> DataFrame:
+                       late_seconds: int = 600, pattern: str | None = FEED_FILES) -> DataFrame:
     """Feed health per arrival hour from the streamed feed: deliveries, distinct vehicles,
     late, early and timeless reports.
 
@@ -279,7 +284,7 @@ def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None =
                 "closed": (_health_rows(merged.where(closed)).select(*HEALTH_SCHEMA.names), []),
                 "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
 
-    run_folding_stream(ping_stream(spark, folder, max_files), store, checkpoint, fold)
+    run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
     emitted = store.read_all("closed", HEALTH_SCHEMA)
     still_open = _health_rows(latest_or_empty(spark, store, "open", HEALTH_PART_SCHEMA))
     return emitted.unionByName(still_open.select(*HEALTH_SCHEMA.names))
