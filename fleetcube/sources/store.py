@@ -58,25 +58,41 @@ class TableStore:
                     continue
         return sorted(out)
 
-    def versions(self) -> list[Version]:
-        """Committed versions, oldest first."""
+    def _tag_of(self, jvm, fs, marker) -> str:
+        stream = fs.open(marker)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine() or ""
+        finally:
+            stream.close()
+
+    def _committed(self, newest_first: bool = False):
         jvm, fs = self._fs()
-        found = []
-        for number, path in self._version_dirs():
+        dirs = self._version_dirs()
+        for number, path in (reversed(dirs) if newest_first else dirs):
             marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")
             if fs.exists(marker):
-                stream = fs.open(marker)
-                try:
-                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    tag = reader.readLine() or ""
-                finally:
-                    stream.close()
-                found.append(Version(number, tag, path))
-        return found
+                yield Version(number, self._tag_of(jvm, fs, marker), path)
+
+    def versions(self) -> list[Version]:
+        """Committed versions, oldest first."""
+        return list(self._committed())
 
     def latest(self) -> Version | None:
-        committed = self.versions()
-        return committed[-1] if committed else None
+        """The newest committed version; only versions newer than it are looked at."""
+        return next(self._committed(newest_first=True), None)
+
+    def snapshot_and_deltas(self, snapshot: str, delta: str) -> tuple[Version | None, list[Version]]:
+        """The newest committed version holding dataset ``snapshot``, and the committed
+        versions after it holding ``delta``, oldest first. Older versions are not looked at."""
+        jvm, fs = self._fs()
+        deltas = []
+        for version in self._committed(newest_first=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{version.path}/{snapshot}")):
+                return version, deltas[::-1]
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{version.path}/{delta}")):
+                deltas.append(version)
+        return None, deltas[::-1]
 
     def tags(self) -> set[str]:
         return {v.tag for v in self.versions()}

@@ -39,21 +39,44 @@ def _paths(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]
 
 # The stored cube ---------------------------------------------------------------
 
-def cube_folder(batch_cube: DataFrame, store: TableStore) -> dict[str, tuple]:
-    """Add a batch's partial cube to the stored cube by key."""
-    previous = store.read("cube", CUBE_SCHEMA)
-    merged = batch_cube if previous is None else merge_cubes(previous, batch_cube)
-    return {"cube": (cube_layout(merged), CUBE_PARTITIONS)}
+# Micro-batches between full rewrites of a streamed cube; in between, each batch
+# writes only its own partial cube.
+CUBE_COMPACT_EVERY = 16
+
+
+def _cube_parts(store: TableStore) -> list[DataFrame]:
+    snapshot, deltas = store.snapshot_and_deltas("cube", "delta")
+    parts = [store.read("cube", CUBE_SCHEMA, snapshot)] if snapshot else []
+    return parts + [store.read("delta", CUBE_SCHEMA, d) for d in deltas]
+
+
+def stored_stream_cube(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The cube a stream keeps: its last full snapshot plus the batch deltas after it."""
+    parts = _cube_parts(store)
+    if not parts:
+        return spark.createDataFrame([], CUBE_SCHEMA)
+    return parts[0] if len(parts) == 1 else merge_cubes(*parts)
+
+
+def cube_folder(batch_cube: DataFrame, store: TableStore,
+                compact_every: int = CUBE_COMPACT_EVERY) -> dict[str, tuple]:
+    """A batch's partial cube as a delta; every ``compact_every`` batches, a new full
+    snapshot that adds the deltas since the last one, so each batch writes in
+    proportion to its own size and readers merge a bounded number of deltas."""
+    parts = _cube_parts(store)
+    if len(parts) + 1 >= compact_every:
+        return {"cube": (cube_layout(merge_cubes(*parts, batch_cube)), CUBE_PARTITIONS)}
+    return {"delta": (batch_cube, [])}
 
 
 def fold_pings_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
-                         s: CitySettings = DEFAULT) -> DataFrame:
+                         s: CitySettings = DEFAULT, compact_every: int = CUBE_COMPACT_EVERY) -> DataFrame:
     """Keep a stored cube current from a stream of reports; every delivery counts once."""
     def fold(batch, batch_id, st):
-        return cube_folder(aggregate_cube(observations_from_reports(batch, s)), st)
+        return cube_folder(aggregate_cube(observations_from_reports(batch, s)), st, compact_every)
 
     run_folding_stream(stream, store, checkpoint, fold)
-    return latest_or_empty(stream.sparkSession, store, "cube", CUBE_SCHEMA)
+    return stored_stream_cube(stream.sparkSession, store)
 
 
 def stream_cube_from_pings(spark: SparkSession, folder: str, max_files: int | None = None,
@@ -70,7 +93,7 @@ def fold_log_files_into_cube(stream: DataFrame, store: TableStore, checkpoint: s
         return cube_folder(aggregate_cube(observations_from_lines(batch, s)), st)
 
     run_folding_stream(stream, store, checkpoint, fold)
-    return latest_or_empty(stream.sparkSession, store, "cube", CUBE_SCHEMA)
+    return stored_stream_cube(stream.sparkSession, store)
 
 
 def stream_log_folder_to_cube(spark: SparkSession, log_folder: str, max_files: int | None = None,

@@ -85,3 +85,17 @@ def test_stream_restart_counts_each_delivery_once(spark, data_root, scratch):
     assert rows(fold_pings_into_cube(ping_stream(spark, feed, pattern=None), store, checkpoint)) == rows(result)
     assert len(store.versions()) >= 2
     assert os.path.isdir(checkpoint)
+
+
+def test_stream_cube_compaction_keeps_totals(spark, data_root, scratch):
+    pings = read_pings(spark, f"{data_root}/sf0.001")
+    feed = f"{scratch}/feed"
+    parts = pings.withColumn("part", F.pmod(F.col("ping_id"), F.lit(5)))
+    for part in range(5):
+        parts.where(F.col("part") == part).drop("part").write.parquet(f"{feed}/pings-{part}")
+    store = TableStore(spark, f"{scratch}/store")
+    result = fold_pings_into_cube(ping_stream(spark, feed, max_files=1, pattern=None), store,
+                                  f"{scratch}/checkpoint", compact_every=2)
+    assert rows(result) == rows(aggregate_cube(observations_from_reports(pings)))
+    snapshot, deltas = store.snapshot_and_deltas("cube", "delta")
+    assert snapshot is not None and len(deltas) <= 1
