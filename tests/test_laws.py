@@ -39,3 +39,27 @@ def test_batched_requests_equal_single_maps(spark, data_root):
         single = serving.speed_map_for(spark, folder, request)
         mine = answers.where(F.col("request_id") == r.request_id).select(*MAP_COLUMNS)
         assert sorted(mine.collect()) == sorted(single.collect())
+
+
+def test_cube_does_not_depend_on_partitioning(spark, data_root):
+    from fleetcube.plans.logs import cube_from_lines
+    from fleetcube.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/sf0.01", "log_lines")
+    def key(row):
+        return tuple((x is None, str(x)) for x in row)
+
+    one = sorted(cube_from_lines(lines.coalesce(1)).collect(), key=key)
+    many = sorted(cube_from_lines(lines.repartition(13)).collect(), key=key)
+    assert one == many
+
+
+def test_cube_counts_add_up_to_counted_reports(spark, data_root):
+    from fleetcube.operators.cube import aggregate_cube
+    from fleetcube.operators.observations import observations_from_reports
+    from fleetcube.sources.tables import read_pings
+
+    obs = observations_from_reports(read_pings(spark, f"{data_root}/odd"))
+    cube = aggregate_cube(obs).agg(F.sum("speed_count"), F.sum("speed_sum")).first()
+    assert cube[0] == obs.count()
+    assert cube[1] == obs.agg(F.sum("speed_milli")).first()[0]
