@@ -125,13 +125,21 @@ class TableStore:
             return None
         return self.spark.read.schema(schema).parquet(f"{version.path}/{name}").select(*schema.names)
 
-    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        """Union of dataset ``name`` over every committed version that has it."""
+    def _glob_parents(self, pattern: str) -> set[str]:
         jvm, fs = self._fs()
-        paths = [f"{v.path}/{name}" for v in self.versions()
-                 if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{v.path}/{name}"))]
-        if not paths:
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}"))
+        return {status.getPath().getParent().getName() for status in (found or [])}
+
+    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
+        """Union of dataset ``name`` over every committed version that has it.
+
+        Two listings (committed markers and dataset folders) find the versions,
+        however many there are.
+        """
+        versions = sorted(self._glob_parents(f"v=*/{MARKER}") & self._glob_parents(f"v=*/{name}"))
+        if not versions:
             return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{v}/{name}" for v in versions]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def commit(self, datasets: dict[str, tuple], tag: str = "") -> Version:
