@@ -23,11 +23,6 @@ def map_json_lines(points: DataFrame) -> DataFrame:
     return points.select(F.to_json(body).alias("json"))
 
 
-def write_json_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame of JSON text as text files in ``path``."""
-    lines.write.mode("overwrite").text(path)
-
-
 # Column types of the cube in a relational database; coordinates and sums keep three decimals.
 JDBC_CUBE_COLUMN_TYPES = ("dayofweek INTEGER, hour INTEGER, direction BIGINT, latitude DECIMAL(9,3), "
                           "longitude DECIMAL(9,3), speed_sum DECIMAL(18,3), speed_count BIGINT")

@@ -94,9 +94,6 @@ class TableStore:
                 deltas.append(version)
         return None, deltas[::-1]
 
-    def tags(self) -> set[str]:
-        return {v.tag for v in self.versions()}
-
     def _tag_folder(self, tag: str) -> str:
         return f"{self.root}/_tags/{uuid.uuid5(uuid.NAMESPACE_URL, tag).hex}"
 

@@ -72,6 +72,12 @@ def test_viewport(spark):
     assert got == [(0.0, 910.0), (1000.0, 0.0), (500.0, 455.0)]
 
 
+def test_grid_decimals_from_cell_size():
+    from fleetcube.functions.geo import grid_decimals_for
+
+    assert [grid_decimals_for(m) for m in (1000, 100, 10)] == [2, 3, 4]
+
+
 def test_upcoming_hours():
     assert upcoming_hours(datetime(2016, 3, 7, 7, 30)) == MapRequest(day=1, hourmin=7, hourmax=11)
     assert upcoming_hours(datetime(2016, 3, 12, 22, 0)) == MapRequest(day=6, hourmin=22, hourmax=23)
