@@ -116,3 +116,14 @@ def test_display_map_reads_display_cube(spark, data_root):
     plain = sorted(display_map(spark, folder).collect())
     via_display_cube = sorted(display_map(spark, folder, display_cube=build_display_cube(spark, folder)).collect())
     assert plain == via_display_cube and plain
+
+
+def test_empty_cube_publishes_and_reads_back(spark, scratch):
+    from fleetcube.plans.logs import publish_cube
+
+    # Made up for the test: only a header and a line too slow to count.
+    lines = spark.createDataFrame([("h.csv", 1, EDGE_LINES[0]), ("h.csv", 2, EDGE_LINES[13])],
+                                  "file_name string, line_no long, value string")
+    stored = publish_cube(spark, cube_from_lines(lines), f"{scratch}/empty")
+    assert stored.count() == 0
+    assert stored.columns == ["dayofweek", "hour", "direction", "latitude", "longitude", "speed_sum", "speed_count"]
