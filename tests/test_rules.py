@@ -81,3 +81,23 @@ def test_grid_decimals_from_cell_size():
 def test_upcoming_hours():
     assert upcoming_hours(datetime(2016, 3, 7, 7, 30)) == MapRequest(day=1, hourmin=7, hourmax=11)
     assert upcoming_hours(datetime(2016, 3, 12, 22, 0)) == MapRequest(day=6, hourmin=22, hourmax=23)
+
+
+def test_command_line_map(spark, data_root, scratch):
+    from fleetcube.cli import main
+
+    out = f"{scratch}/monday"
+    main(["speed-map", "--tables", f"{data_root}/sf0.001", "--day", "1", "--hourmin", "7", "--hourmax", "11",
+          "--out", out])
+    from fleetcube.plans.serving import speed_map_for
+
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == speed_map_for(spark, f"{data_root}/sf0.001").count() > 0
+    assert all(line.startswith('{"x":"') for line in lines)
+
+
+def test_command_line_rejects_bad_requests():
+    from fleetcube.cli import main
+
+    with pytest.raises(ValueError):
+        main(["speed-map", "--tables", "/nonexistent", "--day", "9", "--out", "/nonexistent/out"])
