@@ -1,8 +1,10 @@
-"""Command line for the main jobs, for use with spark-submit.
+"""Command line for the main jobs.
 
-    spark-submit -m fleetcube.cli build-cube --logs 's3a://fleet/avl/*/*/*/*.csv' --store s3a://fleet/cube
-    spark-submit -m fleetcube.cli speed-map --tables /data/fleet --day 1 --hourmin 7 --hourmax 11 --out /maps/mon
-    spark-submit -m fleetcube.cli answer-requests --tables /data/fleet --out /maps/requests
+    python -m fleetcube.cli build-cube --logs 's3a://fleet/avl/*/*/*/*.csv' --store s3a://fleet/cube
+    python -m fleetcube.cli speed-map --tables /data/fleet --day 1 --hourmin 7 --hourmax 11 --out /maps/mon
+    python -m fleetcube.cli answer-requests --tables /data/fleet --out /maps/requests
+
+On a cluster, ship the package with ``spark-submit --py-files fleetcube.zip fleetcube/cli.py ...``.
 """
 
 from __future__ import annotations
