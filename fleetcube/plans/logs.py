@@ -45,19 +45,41 @@ def classify_lines(lines: DataFrame, s: CitySettings = DEFAULT) -> DataFrame:
     return records.withColumn("well_formed", F.col("n_fields") == len(LOG_FIELDS))
 
 
+LINE_RECORD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("rev", T.StringType()), T.StructField("report_time", T.TimestampType()),
+    T.StructField("vehicle_tag", T.StringType()), T.StructField("longitude", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()), T.StructField("speed", T.DoubleType()),
+    T.StructField("heading", T.DoubleType()), T.StructField("train_assignment", T.StringType()),
+    T.StructField("predictable", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("n_fields", T.IntegerType()), T.StructField("well_formed", T.BooleanType()),
+])
+
+
 def parse_log_lines(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Typed reports of every well-formed log line, keyed by file and line number.
 
-    Lines without nine fields are written to the job's quarantine table with
-    their text and field count; everything else is returned, headers and
-    repeated lines included, with unparseable values as nulls.
+    Every line is parsed once and stored in one table partitioned by
+    ``well_formed``: well-formed lines as typed reports, lines without nine
+    fields with their text and field count (the quarantine, see
+    ``quarantined_lines``). The returned rows are the well-formed partition,
+    headers and repeated lines included, unparseable values as nulls.
     """
     use_utc(spark)
     lines = classify_lines(read_log_lines(spark, folder), s)
-    malformed = lines.where(~F.col("well_formed")).select(*MALFORMED_SCHEMA.names)
-    TableStore(spark, job_folder(spark, "parse_log_lines", folder)).commit(
-        {"quarantine": (malformed, [])})
-    return lines.where(F.col("well_formed")).select(*PARSED_COLUMNS)
+    record = lines.select(*PARSED_COLUMNS, F.when(~F.col("well_formed"), F.col("value")).alias("value"),
+                          "n_fields", "well_formed")
+    store = TableStore(spark, job_folder(spark, "parse_log_lines", folder))
+    version = store.commit({"lines": (record, ["well_formed"])})
+    return store.read("lines", LINE_RECORD_SCHEMA, version).where(F.col("well_formed")).select(*PARSED_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines the last parse of ``folder`` set aside: file, line number, text and field count."""
+    stored = TableStore(spark, job_folder(spark, "parse_log_lines", folder)).read("lines", LINE_RECORD_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], MALFORMED_SCHEMA)
+    return stored.where(~F.col("well_formed")).select(*MALFORMED_SCHEMA.names)
 
 
 def reject_reason(s: CitySettings = DEFAULT):
@@ -71,16 +93,17 @@ def reject_reason(s: CitySettings = DEFAULT):
 def reject_log_lines(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Every line the cube build drops, with the first reason: fields, speed or region.
 
-    The rejected lines are also written with their text to a quarantine table
-    for follow-up.
+    The rejected lines are written once, with their text, to a quarantine
+    table for follow-up; the returned rows are read back from it, so the text
+    is parsed only once.
     """
     use_utc(spark)
     rejects = (classify_lines(read_log_lines(spark, folder), s)
                .select("file_name", "line_no", "value", reject_reason(s).alias("reason"))
                .where(F.col("reason").isNotNull()))
-    TableStore(spark, job_folder(spark, "reject_log_lines", folder)).commit(
-        {"rejects": (rejects.select(*REJECT_SCHEMA.names), [])})
-    return rejects.select("file_name", "line_no", "reason")
+    store = TableStore(spark, job_folder(spark, "reject_log_lines", folder))
+    version = store.commit({"rejects": (rejects.select(*REJECT_SCHEMA.names), [])})
+    return store.read("rejects", REJECT_SCHEMA, version).select("file_name", "line_no", "reason")
 
 
 def log_quality_report(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:

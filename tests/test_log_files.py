@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetcube.plans import logs
-from fleetcube.plans.logs import MALFORMED_SCHEMA, REJECT_SCHEMA
+from fleetcube.plans.logs import REJECT_SCHEMA
 from fleetcube.session import job_folder
 from fleetcube.sources.store import TableStore
 
@@ -44,9 +44,10 @@ def test_quarantines_hold_the_set_aside_lines(spark, data_root):
     parsed = logs.parse_log_lines(spark, folder)
     rejects = logs.reject_log_lines(spark, folder)
     total = spark.read.parquet(f"{folder}/log_lines.parquet").count()
-    quarantine = TableStore(spark, job_folder(spark, "parse_log_lines", folder)).read("quarantine", MALFORMED_SCHEMA)
+    quarantine = logs.quarantined_lines(spark, folder)
     assert parsed.count() + quarantine.count() == total
     assert quarantine.where(F.col("n_fields") == 9).count() == 0
+    assert quarantine.where(F.col("value").isNull()).count() == 0
     stored = TableStore(spark, job_folder(spark, "reject_log_lines", folder)).read("rejects", REJECT_SCHEMA)
     assert sorted(stored.select("file_name", "line_no", "reason").collect()) == sorted(rejects.collect())
     assert stored.where(F.col("reason") == "fields").count() == quarantine.count()
