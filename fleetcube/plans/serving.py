@@ -130,7 +130,7 @@ def request_slots(slices: DataFrame) -> DataFrame:
 
 
 def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEFAULT.direction,
-                      s: CitySettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+                      s: CitySettings = DEFAULT, rolled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Answer a table of map requests in one job: (map rows by request_id, invalid requests).
 
     Identical requests are answered once. The cube is rolled up per cell at the
@@ -140,13 +140,15 @@ def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEF
     without day or hour filter therefore reads one row per cell, not one per
     slot. Each slice's map is then fanned out to the requests that asked for
     it, so a popular slice costs one map however often it is requested.
+    ``rolled`` may pass the cube's rollups computed once, for repeated calls.
     """
     checked = requests.withColumn("error", request_error(s=s))
     invalid = checked.where(F.col("error").isNotNull()).select("request_id", "error")
     valid = checked.where(F.col("error").isNull()).withColumn("slice", slice_key())
     slices = valid.select("slice", *SLICE_COLUMNS).dropDuplicates(["slice"])
     slots = request_slots(slices)
-    rolled = cube_rollups(cube.where(F.col("direction") == direction))
+    if rolled is None:
+        rolled = cube_rollups(cube.where(F.col("direction") == direction))
     joined = rolled.join(
         slots,
         (rolled["grain"] == slots["grain"]) & rolled["dayofweek"].eqNullSafe(slots["dayofweek"])
