@@ -30,6 +30,7 @@ class Version:
     number: int
     tag: str
     path: str
+    note: str = ""
 
 
 class TableStore:
@@ -58,11 +59,11 @@ class TableStore:
                     continue
         return sorted(out)
 
-    def _tag_of(self, jvm, fs, marker) -> str:
+    def _marker_lines(self, jvm, fs, marker) -> tuple[str, str]:
         stream = fs.open(marker)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine() or ""
+            return reader.readLine() or "", reader.readLine() or ""
         finally:
             stream.close()
 
@@ -72,7 +73,12 @@ class TableStore:
         for number, path in (reversed(dirs) if newest_first else dirs):
             marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")
             if fs.exists(marker):
-                yield Version(number, self._tag_of(jvm, fs, marker), path)
+                tag, note = self._marker_lines(jvm, fs, marker)
+                yield Version(number, tag, path, note)
+
+    def committed_newest_first(self):
+        """Committed versions from the newest back; stop iterating to avoid looking at old ones."""
+        return self._committed(newest_first=True)
 
     def versions(self) -> list[Version]:
         """Committed versions, oldest first."""
@@ -139,13 +145,14 @@ class TableStore:
         paths = [f"{self.root}/{v}/{name}" for v in versions]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def commit(self, datasets: dict[str, tuple], tag: str = "") -> Version:
+    def commit(self, datasets: dict[str, tuple], tag: str = "", note: str = "") -> Version:
         """Write every dataset into a new version, then publish it with the marker.
 
         ``datasets`` maps a name to (DataFrame, partition columns) or to
         (DataFrame, partition columns, format), Parquet by default. The marker is
         written to a unique name and renamed into place, which is one atomic
         step on HDFS-like file systems and one object write on object stores.
+        ``note`` is a short text kept in the marker (a batch's arrival clock, for example).
         """
         existing = self._version_dirs()
         number = (existing[-1][0] + 1) if existing else 1
@@ -163,10 +170,10 @@ class TableStore:
         pending = jvm.org.apache.hadoop.fs.Path(f"{path}/_pending-{uuid.uuid4().hex}")
         out = fs.create(pending, False)
         try:
-            out.write(bytearray((tag + "\n").encode("utf-8")))
+            out.write(bytearray((tag + "\n" + note + "\n").encode("utf-8")))
         finally:
             out.close()
         marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}")
         if not fs.rename(pending, marker):
             raise RuntimeError(f"could not publish version {path}")
-        return Version(number, tag, path)
+        return Version(number, tag, path, note)

@@ -9,6 +9,8 @@ folder, so a restarted job resumes where the last one stopped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,29 +233,43 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
     """The streamed feed without repeated deliveries, remembering each id for ``memory_days``.
 
     A delivery is dropped when the previous delivery of its ping_id arrived at
-    most ``memory_days`` before it (equal arrival times count as one). Ids are
-    forgotten once the arrival clock is more than ``memory_days`` past their
-    last delivery, so the remembered set covers only the recent feed.
+    most ``memory_days`` before it (equal arrival times count as one). Each
+    micro-batch writes only the ids it saw, with their last arrival, and keeps
+    its arrival clock in its marker; a batch reads back only the batches whose
+    clock lies within ``memory_days`` of its own earliest arrival, so older ids
+    are forgotten without ever being rewritten.
     """
     store, checkpoint = _paths(spark, "stream_dedupe", folder)
     memory = F.expr(f"INTERVAL {memory_days} DAYS")
 
+    def remembered(st: TableStore, earliest_micros: int) -> DataFrame:
+        horizon = earliest_micros - memory_days * 86_400_000_000
+        recent = []
+        for version in st.committed_newest_first():
+            if version.note and int(version.note) < horizon:
+                break
+            recent.append(st.read("seen", SEEN_SCHEMA, version))
+        if not recent:
+            return spark.createDataFrame([], SEEN_SCHEMA)
+        return reduce(DataFrame.unionByName, recent)
+
     def fold(batch, batch_id, st):
-        seen = latest_or_empty(spark, st, "seen", SEEN_SCHEMA)
+        span = batch.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                         F.max(F.unix_micros("received_at")).alias("hi")).first()
+        if span.lo is None:
+            return {"kept": (batch.select(*PINGS_SCHEMA.names).limit(0), []),
+                    "seen": (spark.createDataFrame([], SEEN_SCHEMA), [])}, ""
         fresh = (first_rows(batch, ["ping_id", "received_at"], DELIVERY_ORDER[1:])
                  .withColumn("_new", F.lit(True)))
-        old = seen.select("ping_id", "received_at", F.lit(False).alias("_new"))
+        old = (remembered(st, span.lo).join(fresh.select("ping_id").distinct(), "ping_id", "left_semi")
+               .select("ping_id", "received_at", F.lit(False).alias("_new")))
         both = fresh.unionByName(old, allowMissingColumns=True)
         w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
         prev = F.lag("received_at").over(w)
         marked = both.withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory))
         kept = marked.where(F.col("_new") & ~F.col("_drop")).select(*PINGS_SCHEMA.names)
-        clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
-        last = both.groupBy("ping_id").agg(F.max("received_at").alias("received_at"))
-        if clock is not None:
-            last = last.where(F.col("received_at") + memory >= F.lit(clock))
-        return {"kept": (kept, []), "seen": (last, []),
-                "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
+        seen = fresh.groupBy("ping_id").agg(F.max("received_at").alias("received_at"))
+        return {"kept": (kept, []), "seen": (seen, [])}, str(span.hi)
 
     run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
     return store.read_all("kept", PINGS_SCHEMA)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from fleetcube.sources.store import TableStore
 
-Fold = Callable[[DataFrame, int, TableStore], dict[str, tuple]]
+# A fold returns the datasets to commit, or (datasets, note) to keep a note in the marker.
+Fold = Callable[[DataFrame, int, TableStore], dict[str, tuple] | tuple[dict[str, tuple], str]]
 
 
 def batch_tag(batch_id: int) -> str:
@@ -34,8 +35,9 @@ def run_folding_stream(stream: DataFrame, store: TableStore, checkpoint: str, fo
         tag = batch_tag(batch_id)
         if store.has_tag(tag):
             return
-        datasets = fold(batch, batch_id, store)
-        store.commit(datasets, tag=tag)
+        result = fold(batch, batch_id, store)
+        datasets, note = result if isinstance(result, tuple) else (result, "")
+        store.commit(datasets, tag=tag, note=note)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:

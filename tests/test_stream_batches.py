@@ -31,3 +31,21 @@ def test_stream_in_four_batches(spark, data_root, feed, name):
     cols, expected = duck_rows(f"{data_root}/sf0.01", REFERENCE_SQL[name])
     err = compare(df.collect(), df.columns, cols, expected)
     assert err is None, err
+
+
+def test_dedupe_stream_forgets_after_three_days(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from fleetcube.settings import PINGS_SCHEMA
+
+    t0 = datetime(2015, 3, 1, 12, 0, 0)
+    # Made up for the test: report 1 re-sent after 2 and 4 days (a chain), report 2 after 5 days,
+    # report 3 twice at the same instant; one file per delivery, read one per batch.
+    deliveries = [(1, t0), (2, t0), (3, t0 + timedelta(hours=1)), (3, t0 + timedelta(hours=1)),
+                  (1, t0 + timedelta(days=2)), (1, t0 + timedelta(days=4)), (2, t0 + timedelta(days=5))]
+    for i, (ping_id, at) in enumerate(deliveries):
+        row = [(ping_id, "1", at, "7312", -122.4, 37.75, 20.0, 10.0, "T1", "1", at)]
+        spark.createDataFrame(row, PINGS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/d{i:02d}")
+    kept = jobs.stream_dedupe_pings(spark, f"{scratch}/feed", max_files=1, pattern=None)
+    got = sorted((r.ping_id, r.received_at) for r in kept.collect())
+    assert got == [(1, t0), (2, t0), (2, t0 + timedelta(days=5)), (3, t0 + timedelta(hours=1))]
