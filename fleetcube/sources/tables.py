@@ -29,10 +29,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     would otherwise be parsed by one task. Large inputs already have many more
     splits than slots and are left as they are, so no text is shuffled at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
