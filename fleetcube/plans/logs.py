@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -228,9 +228,12 @@ def duplicate_log_files(spark: SparkSession, folder: str) -> DataFrame:
               .where(F.col("n_group") > 1))
     candidates = prints.join(groups, ["n_lines", "h1", "h2"])
     mine = lines.join(candidates.select("file_name", "original"), "file_name")
-    theirs = lines.select(F.col("file_name").alias("original"), "line_no", F.col("value").alias("orig_value"))
-    mismatched = (mine.join(theirs, ["original", "line_no"], "left")
-                  .where(~F.col("value").eqNullSafe(F.col("orig_value")))
+    same_line = Window.partitionBy("original", "line_no")
+    is_original = F.col("file_name") == F.col("original")
+    original_value = F.max(F.when(is_original, F.col("value"))).over(same_line)
+    original_has_line = F.max(F.when(is_original, F.lit(True))).over(same_line)
+    mismatched = (mine.withColumn("_ov", original_value).withColumn("_oh", original_has_line)
+                  .where(F.col("_oh").isNull() | ~F.col("value").eqNullSafe(F.col("_ov")))
                   .select("file_name").distinct())
     confirmed = candidates.join(mismatched, "file_name", "left_anti")
     return (confirmed.groupBy("original").agg(F.count(F.lit(1)).alias("n_copies"))
