@@ -83,3 +83,47 @@ def test_delay_quantiles_rank_error(spark, data_root):
             assert v in values
             assert sum(d <= v for d in values) / len(values) >= q - 0.01
             assert sum(d < v for d in values) / len(values) <= q + 0.01
+
+
+def test_hotspots_assign_each_cell_to_its_nearest_centre(spark, data_root):
+    rows = spatial.hotspot_kmeans(spark, f"{data_root}/sf0.1").collect()
+    centres = {r.hotspot: (r.center_lon, r.center_lat) for r in rows}
+    assert rows and len(centres) <= 5
+    for r in rows:
+        dist = {h: (r.longitude - c[0]) ** 2 + (r.latitude - c[1]) ** 2 for h, c in centres.items()}
+        assert dist[r.hotspot] <= min(dist.values()) + 1e-12
+
+
+def test_stop_clusters_by_search(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    firsts = feed.dedupe_pings(spark, folder)
+    idle = firsts.where((F.col("speed") >= 0) & (F.col("speed") <= 1.0)
+                        & (F.col("longitude") > -122.513) & (F.col("longitude") < -122.358)
+                        & (F.col("latitude") > 37.709) & (F.col("latitude") < 37.807)).collect()
+    def fine_cell(coord):
+        # Half away from zero on the decimal text of the scaled value, as Spark's round does.
+        return int(Decimal(repr(coord * 10_000)).quantize(Decimal(1), rounding="ROUND_HALF_UP"))
+
+    counts = defaultdict(int)
+    for r in idle:
+        counts[(fine_cell(r.longitude), fine_cell(r.latitude))] += 1
+    dense = {c: n for c, n in counts.items() if n >= 5}
+    labels = _bfs_regions(list(dense))
+    expected = defaultdict(lambda: [0, 0])
+    for c, root in labels.items():
+        expected[root][0] += 1
+        expected[root][1] += dense[c]
+    got = {(round(r.cluster_lon * 10_000), round(r.cluster_lat * 10_000)): [r.n_cells, r.n_reports]
+           for r in spatial.vehicle_stop_clusters(spark, folder).collect()}
+    assert got == dict(expected)
+
+
+def test_sampled_map_is_the_map_of_the_sample(spark, data_root):
+    from fleetcube.operators.observations import observations_from_reports
+    from fleetcube.plans.feed import observation_map
+
+    folder = f"{data_root}/sf0.01"
+    preview = feed.approx_map_from_sample(spark, folder, fraction=0.2, seed=3)
+    direct = observation_map(observations_from_reports(feed.sample_pings(spark, folder, 0.2, seed=3)),
+                             extra=("speed_count",))
+    assert sorted(preview.collect()) == sorted(direct.collect())
