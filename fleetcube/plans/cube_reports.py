@@ -223,3 +223,28 @@ def cell_monthly_speed(spark: SparkSession, folder: str) -> DataFrame:
            .select("period_start", *CELL, _rounded("total", "speed_count").alias("speed"), "speed_count"))
     w = Window.partitionBy(*CELL).orderBy("period_start")
     return agg.withColumn("prev_speed", F.lag("speed").over(w))
+
+
+def monthly_speed_anomalies(spark: SparkSession, folder: str, min_months: int = 3,
+                            threshold: float = 2.0) -> DataFrame:
+    """Direction-0 cells whose speed in their latest month departs from their own history.
+
+    For each cell, the baseline is the mean and sample standard deviation of its
+    monthly speeds before its latest month (at least ``min_months`` of them);
+    ``z`` is (latest - baseline) / deviation. Cells with |z| >= ``threshold`` are
+    returned, slowest change first. Windows run per cell over its months only.
+    """
+    monthly = cell_monthly_speed(spark, folder).select("period_start", *CELL, "speed")
+    w = Window.partitionBy(*CELL).orderBy("period_start")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    scored = (monthly
+              .withColumn("n_months", F.count(F.lit(1)).over(before))
+              .withColumn("baseline_speed", F.avg("speed").over(before))
+              .withColumn("baseline_sd", F.stddev_samp("speed").over(before))
+              .withColumn("_last", F.max("period_start").over(Window.partitionBy(*CELL))))
+    latest = scored.where((F.col("period_start") == F.col("_last")) & (F.col("n_months") >= min_months)
+                          & (F.col("baseline_sd") > 0))
+    z = (F.col("speed") - F.col("baseline_speed")) / F.col("baseline_sd")
+    return (latest.withColumn("z", z).where(F.abs(F.col("z")) >= threshold)
+            .select(*CELL, "period_start", "speed", "baseline_speed", "baseline_sd",
+                    F.col("n_months").cast("long"), "z"))

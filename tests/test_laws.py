@@ -63,3 +63,41 @@ def test_cube_counts_add_up_to_counted_reports(spark, data_root):
     cube = aggregate_cube(obs).agg(F.sum("speed_count"), F.sum("speed_sum")).first()
     assert cube[0] == obs.count()
     assert cube[1] == obs.agg(F.sum("speed_milli")).first()[0]
+
+
+def test_monthly_anomalies_by_loop(spark, data_root):
+    import statistics
+    from collections import defaultdict
+
+    folder = f"{data_root}/sf0.1"
+    series = defaultdict(list)
+    for r in cube_reports.cell_monthly_speed(spark, folder).collect():
+        series[(r.longitude, r.latitude)].append((r.period_start, r.speed))
+    expected = {}
+    for cell, points in series.items():
+        points.sort()
+        history = [v for _, v in points[:-1]]
+        if len(history) >= 2 and statistics.stdev(history) > 0:
+            expected[cell] = (points[-1][1] - statistics.mean(history)) / statistics.stdev(history)
+    got = {(r.longitude, r.latitude): r.z
+           for r in cube_reports.monthly_speed_anomalies(spark, folder, min_months=2, threshold=0.0).collect()}
+    assert expected and got.keys() == expected.keys()
+    assert all(abs(got[c] - expected[c]) < 1e-6 for c in got)
+
+
+def test_monthly_anomaly_flags_a_sudden_slowdown(spark, scratch):
+    import datetime as dt
+
+    # Made up for the test: two cells over five months; the second slows sharply in the last one.
+    rows = []
+    for i, (speed_a, speed_b) in enumerate([(20, 25), (21, 24), (19, 26), (20, 25), (20, 12)]):
+        period = dt.date(2015, 1 + i, 1)
+        loaded = dt.datetime(2015, 2 + i, 5)
+        for lon, speed in ((-122.41, speed_a), (-122.42, speed_b)):
+            rows.append((i + 1, period, loaded, 2, 8, 0, 37.75, lon, float(speed * 10), 10))
+    schema = ("batch_id long, period_start date, loaded_at timestamp, dayofweek int, hour int, direction long, "
+              "latitude double, longitude double, speed_sum double, speed_count long")
+    df = spark.createDataFrame(rows, schema).withColumn("speed_sum", F.col("speed_sum").cast("decimal(18,3)"))
+    df.coalesce(1).write.parquet(f"{scratch}/cube_batches.parquet")
+    got = [(r.longitude, r.speed, r.n_months) for r in cube_reports.monthly_speed_anomalies(spark, scratch).collect()]
+    assert got == [(-122.42, 12.0, 4)]
