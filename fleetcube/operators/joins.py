@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is sent whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side, in rows, that is sent whole to every task. Sides broadcast here are narrow
+# (an id and a short key, under 200 bytes a row), so this keeps a broadcast under about 50 MB.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
