@@ -11,6 +11,9 @@ restarted writer recognises work it already committed and does not repeat it.
 Datasets written as deltas are read back as the union over all committed
 versions; snapshots are read from the latest committed version.
 
+File checks go through Hadoop's FileSystem API, the one Spark itself uses for
+its files, so the store works on any storage Spark can read and write.
+
 Nothing here deletes: earlier versions stay until an operator expires them.
 """
 

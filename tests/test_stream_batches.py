@@ -13,22 +13,23 @@ STREAMS = ["stream_cube_from_pings", "stream_hourly_cell_speed", "stream_late_pi
            "stream_dedupe_pings", "stream_feed_health", "stream_vehicle_last_position"]
 
 
-@pytest.fixture(scope="module")
-def feed(spark, data_root, tmp_path_factory):
-    """The sf0.01 feed cut into four files by arrival order, written oldest first."""
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def feed(request, spark, data_root, tmp_path_factory):
+    """A feed cut into four files by arrival order, written oldest first, with its scale."""
     folder = str(tmp_path_factory.mktemp("feed"))
-    pings = read_pings(spark, f"{data_root}/sf0.01")
+    pings = read_pings(spark, f"{data_root}/{request.param}")
     quarter = F.ntile(4).over(Window.orderBy("received_at", "ping_id"))
     parts = pings.withColumn("part", quarter).cache()
     for part in range(1, 5):
         parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{folder}/arrivals-{part}")
-    return folder
+    return folder, request.param
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_in_four_batches(spark, data_root, feed, name):
-    df = getattr(jobs, name)(spark, feed, max_files=1, pattern=None)
-    cols, expected = duck_rows(f"{data_root}/sf0.01", REFERENCE_SQL[name])
+    folder, scale = feed
+    df = getattr(jobs, name)(spark, folder, max_files=1, pattern=None)
+    cols, expected = duck_rows(f"{data_root}/{scale}", REFERENCE_SQL[name])
     err = compare(df.collect(), df.columns, cols, expected)
     assert err is None, err
 
