@@ -99,3 +99,28 @@ def test_stream_cube_compaction_keeps_totals(spark, data_root, scratch):
     assert rows(result) == rows(aggregate_cube(observations_from_reports(pings)))
     snapshot, deltas = store.snapshot_and_deltas("cube", "delta")
     assert snapshot is not None and len(deltas) <= 1
+
+
+def test_stream_batch_replayed_after_a_crash_counts_once(spark, data_root, scratch, monkeypatch):
+    pings = read_pings(spark, f"{data_root}/sf0.001")
+    feed = f"{scratch}/feed"
+    parts = pings.withColumn("part", F.pmod(F.col("ping_id"), F.lit(3)))
+    for part in range(3):
+        parts.where(F.col("part") == part).drop("part").write.parquet(f"{feed}/pings-{part}")
+    store = TableStore(spark, f"{scratch}/store")
+    checkpoint = f"{scratch}/checkpoint"
+    real_commit = TableStore.commit
+
+    def commit_then_crash(self, datasets, tag="", note=""):
+        version = real_commit(self, datasets, tag=tag, note=note)
+        if tag == "batch=1":
+            raise RuntimeError("stopped after publishing, before the batch was marked done")
+        return version
+
+    monkeypatch.setattr(TableStore, "commit", commit_then_crash)
+    with pytest.raises(Exception):
+        fold_pings_into_cube(ping_stream(spark, feed, max_files=1, pattern=None), store, checkpoint)
+    monkeypatch.setattr(TableStore, "commit", real_commit)
+    result = fold_pings_into_cube(ping_stream(spark, feed, max_files=1, pattern=None), store, checkpoint)
+    assert rows(result) == rows(aggregate_cube(observations_from_reports(pings)))
+    assert sorted(v.tag for v in store.versions()) == ["batch=0", "batch=1", "batch=2"]
