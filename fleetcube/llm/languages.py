@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import keep_rows
+
 UNDETERMINED = "und"
 BITS = 16
 SWITCH_PENALTY = 12.0
@@ -254,3 +256,14 @@ def document_languages(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = identify(docs, train(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
+    """The rows of ``docs`` of which one language covers at least the share ``least``, with all columns as they were.
+
+    ``docs`` must be a written table, whose rows are numbered alike each time it is read.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    found = identify(numbered, model)
+    kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
+    return keep_rows(docs, found.select(F.col("doc_id").alias("row"), kept.alias("kept")))
