@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 _SPLIT = re.compile(r"(?<=\S) ")
 
 
@@ -22,20 +22,29 @@ class _Uneven(Exception):
 
 
 class _Words(dict):
-    """The ids, as little-endian 32-bit integers, of a space and what follows it up to the next space."""
+    """The ids, as little-endian 32-bit integers, of a space and what follows it up to the next space.
 
-    def __init__(self, encode):
-        self.encode = encode
+    ``lead`` is what stands before each word: a space, or a line break for words that open a line.
+    """
+
+    def __init__(self, encode, lead: str = " "):
+        self.encode, self.lead = encode, lead
+        self.openers = _Words(encode, "\n") if lead == " " else self
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[-1].isspace():
             raise _Uneven
+        line, broken, rest = part.partition("\n")
+        if broken:
+            if not line or line[-1].isspace() or rest[0].isspace():
+                return self.encode(self.lead + part)
+            return self[line] + self.openers[rest]
         if part[-1] in ".," and part[-2:-1].isalpha():
             ids = self[part[:-1]] + self.encode(part[-1])
         elif part.isalpha():
-            ids = self.encode(" " + part)
+            ids = self.encode(self.lead + part)
         else:
-            return self.encode(" " + part)
+            return self.encode(self.lead + part)
         if len(self) >= REMEMBERED:
             self.clear()
         self[part] = ids
