@@ -92,7 +92,7 @@ def _first_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarr
             pattern[k], room = take, room - take * sizes[k]
         demand -= pattern
         found.append(pattern)
-    return np.array(found, np.int64).reshape(-1, len(sizes))
+    return np.array(found, np.int64).reshape(len(found), len(sizes))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
