@@ -24,7 +24,7 @@ def shifted(cells: DataFrame, offsets: list[tuple[int, int]], value: str, includ
                  .select(F.col("t.gx").alias("gx"), F.col("t.gy").alias("gy"), "v"))
 
 
-def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_regions(cells: DataFrame) -> DataFrame:
     """Label 8-connected cells with their region's smallest cell (by gx, then gy).
 
     ``cells`` has distinct integer columns gx, gy. Each round every cell takes
@@ -34,7 +34,7 @@ def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     keys = cells.select("gx", "gy").distinct()
     labels = keys.select("gx", "gy", F.struct("gx", "gy").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         offered = shifted(labels, EIGHT, "label", include_self=True)
         spread = (offered.join(keys, ["gx", "gy"])
                   .groupBy("gx", "gy").agg(F.min("v").alias("label")))

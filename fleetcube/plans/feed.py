@@ -73,8 +73,14 @@ def coarse_grid_map(spark: SparkSession, folder: str, decimals: int = 2, s: City
 
 
 def sample_pings(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of the feed: each delivery kept independently."""
-    return _pings(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample of the feed: each delivery kept independently.
+
+    The draw hashes a delivery's place in its file, so the same seed gives the same
+    rows however the files are split over tasks.
+    """
+    pings = _pings(spark, folder)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return pings.where(F.shiftrightunsigned(place, 11) < F.lit(int(fraction * (1 << 53)))).select(*pings.columns)
 
 
 def approx_map_from_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,26 +43,23 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered.
+    It is read from the session: ``spark.checkpoint.dir``, or the context's
+    checkpoint directory. Only a session on one machine gets a fresh local folder
+    where neither is set; on a cluster that would scatter tables over its disks.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="fleetcube-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcube-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 # Layout version of the tables and stream checkpoints jobs keep. A change in what a
 # stored state means gets a new number, so a restarted job never resumes from state
 # written under other rules.
-STATE_VERSION = 8
+STATE_VERSION = 9
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

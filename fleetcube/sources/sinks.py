@@ -31,12 +31,11 @@ JDBC_CUBE_COLUMN_TYPES = ("dayofweek INTEGER, hour INTEGER, direction BIGINT, la
 def write_cube_jdbc(cube: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a database table with the cube, whatever it held before.
 
-    The write truncates the table when it exists, so its grants and indexes
-    stay; otherwise it creates it with three-decimal coordinate columns.
+    The table is made anew with three-decimal coordinate columns, as an existing
+    one may hold fewer decimals or refuse the null keys of unreadable times.
     """
     props = dict(properties or {})
     (cube.write.mode("overwrite")
-         .option("truncate", "true")
          .option("createTableColumnTypes", JDBC_CUBE_COLUMN_TYPES)
          .jdbc(url, table, properties=props))
 

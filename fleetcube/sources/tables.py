@@ -22,25 +22,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has task slots over all of them.
-
-    Parsing log text is CPU-bound; a small input stored as one large row group
-    would otherwise be parsed by one task. Large inputs already have many more
-    splits than slots and are left as they are, so no text is shuffled at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The log_lines table, spread over all task slots when it has fewer splits than slots."""
-    return spread_small_scan(read_table(spark, folder, "log_lines"))
+    """The log_lines table."""
+    return read_table(spark, folder, "log_lines")
 
 
 def read_pings(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,17 +25,18 @@ from fleetcube.session import checkpoint_folder, job_folder, use_utc
 from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_cube_batches
-from fleetcube.streaming.sources import log_file_stream, ping_stream, request_stream
+from fleetcube.streaming.sources import PINGS_TABLE, log_file_stream, ping_stream, request_stream
 from fleetcube.streaming.state import latest_or_empty, run_folding_stream
 
 
-# Files of the report feed in a folder of tables; None takes every Parquet file under it.
-FEED_FILES = "pings*.parquet"
+# The report feed in a folder of tables; None takes every Parquet file under the folder.
+FEED_FILES = PINGS_TABLE
 
 
-def _paths(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]:
+def _paths(spark: SparkSession, job: str, source: str, *rules) -> tuple[TableStore, str]:
+    """Where a job keeps its state for one input; other ``rules`` never resume from the same state."""
     use_utc(spark)
-    root = job_folder(spark, job, source)
+    root = job_folder(spark, job, "|".join([source, *map(str, rules)]))
     return TableStore(spark, f"{root}/store"), f"{root}/checkpoint"
 
 
@@ -84,7 +85,7 @@ def fold_pings_into_cube(stream: DataFrame, store: TableStore, checkpoint: str,
 def stream_cube_from_pings(spark: SparkSession, folder: str, max_files: int | None = None,
                            s: CitySettings = DEFAULT, pattern: str | None = FEED_FILES) -> DataFrame:
     """The stored weekly speed cube kept current from the report feed read as a stream."""
-    store, checkpoint = _paths(spark, "stream_cube", folder)
+    store, checkpoint = _paths(spark, "stream_cube", folder, s)
     return fold_pings_into_cube(ping_stream(spark, folder, max_files, pattern), store, checkpoint, s)
 
 
@@ -166,13 +167,13 @@ def fold_hourly_cell_speed(stream: DataFrame, store: TableStore, checkpoint: str
     run_folding_stream(stream, store, checkpoint, fold)
 
 
-def _hourly_paths(spark: SparkSession, folder: str) -> tuple[TableStore, str]:
-    return _paths(spark, "stream_hourly", folder)
+def _hourly_paths(spark: SparkSession, folder: str, lateness_hours: float) -> tuple[TableStore, str]:
+    return _paths(spark, "stream_hourly", folder, float(lateness_hours))
 
 
 def run_hourly(spark: SparkSession, folder: str, max_files: int | None = None,
                lateness_hours: float = 2.0, pattern: str | None = FEED_FILES) -> TableStore:
-    store, checkpoint = _hourly_paths(spark, folder)
+    store, checkpoint = _hourly_paths(spark, folder, lateness_hours)
     fold_hourly_cell_speed(ping_stream(spark, folder, max_files, pattern), store, checkpoint, lateness_hours)
     return store
 
@@ -239,7 +240,7 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
     clock lies within ``memory_days`` of its own earliest arrival, so older ids
     are forgotten without ever being rewritten.
     """
-    store, checkpoint = _paths(spark, "stream_dedupe", folder)
+    store, checkpoint = _paths(spark, "stream_dedupe", folder, memory_days)
     memory = F.expr(f"INTERVAL {memory_days} DAYS")
 
     def remembered(st: TableStore, earliest_micros: int) -> DataFrame:
@@ -303,7 +304,7 @@ def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None =
     emitted once the arrival clock passes its end, and the vehicles counted
     then are exact.
     """
-    store, checkpoint = _paths(spark, "stream_health", folder)
+    store, checkpoint = _paths(spark, "stream_health", folder, late_seconds)
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
