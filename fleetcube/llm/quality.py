@@ -196,7 +196,8 @@ def judge(docs: DataFrame) -> DataFrame:
         F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     within = F.abs(F.col("log_perplexity") - F.col("middle")) <= BAND + SHORT / F.sqrt(F.greatest("n_chars", F.lit(1)))
-    return scored.join(middle, "lang", "left").select(
+    # A row for each language, as in the models.
+    return scored.join(F.broadcast(middle), "lang", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(False))).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"))
 
