@@ -42,3 +42,11 @@ def test_sample_does_not_depend_on_splits(spark, data_root):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert drawn[0] == drawn[1] and drawn[0]
+
+
+def test_single_slow_cell_is_its_own_hotspot(spark, data_root, monkeypatch):
+    whole_map = spatial.map_points
+    monkeypatch.setattr(spatial, "map_points",
+                        lambda *a, **k: whole_map(*a, **k).where(F.col("bucket").isin(1, 2)).limit(1))
+    (row,) = spatial.hotspot_kmeans(spark, f"{data_root}/sf0.001").collect()
+    assert (row.center_lon, row.center_lat) == (row.longitude, row.latitude)
