@@ -14,6 +14,7 @@ from functools import cache
 import numpy as np
 
 REMEMBERED = 800_000
+LONGEST = 32  # characters of a word with digits or symbols that is worth remembering
 _SPLIT = re.compile(r"(?<=\S) ")
 
 
@@ -27,9 +28,11 @@ class _Words(dict):
     ``lead`` is what stands before each word: a space, or a line break for words that open a line.
     """
 
-    def __init__(self, encode, lead: str = " "):
-        self.encode, self.lead = encode, lead
-        self.openers = _Words(encode, "\n") if lead == " " else self
+    def __init__(self, encoder: TextEncoder, lead: str = " "):
+        self.encoder, self.lead = encoder, lead
+        self.before, self.joined = encoder.opening(lead)
+        self.marks = {mark: encoder.plain(mark) for mark in ".,"}
+        self.openers = _Words(encoder, "\n") if lead == " " else self
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[-1].isspace():
@@ -37,14 +40,18 @@ class _Words(dict):
         line, broken, rest = part.partition("\n")
         if broken:
             if not line or line[-1].isspace() or rest[0].isspace():
-                return self.encode(self.lead + part)
+                return self.encoder.plain(self.lead + part)
             return self[line] + self.openers[rest]
-        if part[-1] in ".," and part[-2:-1].isalpha():
-            ids = self[part[:-1]] + self.encode(part[-1])
+        last = part[-2:-1]
+        if part[-1] in self.marks and last.isalpha() and (last.isascii() or self.encoder.normal(last)[-1].isalpha()):
+            ids = self[part[:-1]] + self.marks[part[-1]]
         elif part.isalpha():
-            ids = self.encode(self.lead + part)
+            letters = self.encoder.letters(self.joined, part)
+            ids = self.encoder.plain(self.lead + part) if letters is None else self.before + letters
         else:
-            return self.encode(self.lead + part)
+            ids = self.encoder.plain(self.lead + part)
+            if len(part) > LONGEST:
+                return ids
         if len(self) >= REMEMBERED:
             self.clear()
         self[part] = ids
@@ -52,18 +59,49 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file whose first step splits words at white space."""
+    """Encodes texts with a byte-level tokenizer file whose first step splits words at white space."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = _Words(self._plain)
-
-    def _plain(self, text: str) -> bytes:
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        # Byte-level models spell a byte as the character of that number; bytes that do not print follow from 256 on.
+        printing = set(ByteLevel.alphabet())
+        self.spelling = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if chr(b) not in printing)}
+        self.words = _Words(self)
+
+    def plain(self, text: str) -> bytes:
+        """The ids of ``text`` as the tokenizer gives them."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def normal(self, text: str) -> str:
+        """``text`` as the tokenizer normalises it before splitting."""
+        return self.normalizer.normalize_str(text) if self.normalizer else text
+
+    def opening(self, lead: str) -> tuple[bytes, str]:
+        """What the white space ``lead`` becomes before a word: ids of its own, and characters joined to the word."""
+        *own, (word, _) = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normal(lead + "a"))
+        return b"".join(self._merged(piece) for piece, _ in own), word[:-1]
+
+    def letters(self, joined: str, word: str) -> bytes | None:
+        """The ids of a word of letters behind ``joined``; None if normalising leaves more than letters.
+
+        Such a word is never split before merging, so it goes straight to the
+        model, which saves most of the time of a whole call.
+        """
+        word = self.normal(word)
+        if not word.isalpha():
+            return None
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.spelling)
+        return self._merged(joined + word)
+
+    def _merged(self, piece: str) -> bytes:
+        return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; null has none."""
         if not text:
@@ -71,11 +109,11 @@ class TextEncoder:
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             try:
-                return self._plain(first) + b"".join(map(self.words.__getitem__, rest))
+                return self.plain(first) + b"".join(map(self.words.__getitem__, rest))
             except _Uneven:
                 pass
         first, *rest = _SPLIT.split(text)
-        return b"".join([self._plain(first), *(self._plain(" " + part) for part in rest)])
+        return b"".join([self.plain(first), *(self.plain(" " + part) for part in rest)])
 
 
 @cache
