@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 from functools import cache
 
 import numpy as np
@@ -26,6 +28,8 @@ class _Words(dict):
     """The ids, as little-endian 32-bit integers, of a space and what follows it up to the next space.
 
     ``lead`` is what stands before each word: a space, or a line break for words that open a line.
+    When ``REMEMBERED`` words are held they become the older ones, which are forgotten at the next
+    such time unless they are met again. So common words stay, and words met once do not.
     """
 
     def __init__(self, encoder: TextEncoder, lead: str = " "):
@@ -33,8 +37,11 @@ class _Words(dict):
         self.before, self.joined = encoder.opening(lead)
         self.marks = {mark: encoder.plain(mark) for mark in ".,"}
         self.openers = _Words(encoder, "\n") if lead == " " else self
+        self.older = {}
 
     def __missing__(self, part: str) -> bytes:
+        if ids := self.older.get(part):
+            return self._remember(part, ids)
         if not part or part[-1].isspace():
             raise _Uneven
         line, broken, rest = part.partition("\n")
@@ -52,7 +59,11 @@ class _Words(dict):
             ids = self.encoder.plain(self.lead + part)
             if len(part) > LONGEST:
                 return ids
+        return self._remember(part, ids)
+
+    def _remember(self, part: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[part] = ids
         return ids
@@ -71,6 +82,7 @@ class TextEncoder:
         # Byte-level models spell a byte as the character of that number; bytes that do not print follow from 256 on.
         printing = set(ByteLevel.alphabet())
         self.spelling = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if chr(b) not in printing)}
+        self.ascii_letters = {ord(letter): self.normal(letter) for letter in string.ascii_letters}
         self.words = _Words(self)
 
     def plain(self, text: str) -> bytes:
@@ -92,15 +104,17 @@ class TextEncoder:
         Such a word is never split before merging, so it goes straight to the
         model, which saves most of the time of a whole call.
         """
+        if word.isascii():
+            return self._merged(joined + word.translate(self.ascii_letters))
         word = self.normal(word)
         if not word.isalpha():
             return None
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.spelling)
+        word = word.encode().decode("latin-1").translate(self.spelling)
         return self._merged(joined + word)
 
     def _merged(self, piece: str) -> bytes:
-        return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+        ids = [token.id for token in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; null has none."""
