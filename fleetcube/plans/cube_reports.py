@@ -232,7 +232,7 @@ def monthly_speed_anomalies(spark: SparkSession, folder: str, min_months: int =
     For each cell, the baseline is the mean and sample standard deviation of its
     monthly speeds before its latest month (at least ``min_months`` of them);
     ``z`` is (latest - baseline) / deviation. Cells with |z| >= ``threshold`` are
-    returned, slowest change first. Windows run per cell over its months only.
+    returned, in no set order. Windows run per cell over its months only.
     """
     monthly = cell_monthly_speed(spark, folder).select("period_start", *CELL, "speed")
     w = Window.partitionBy(*CELL).orderBy("period_start")
