@@ -129,6 +129,12 @@ def _advance_clock(spark: SparkSession, store: TableStore, batch: DataFrame, col
     return old.unionByName(new).agg(F.max("clock").alias("clock"))
 
 
+def _hourly_sums(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy(*HOURLY_KEY)
+            .agg(F.sum("speed_sum").cast("decimal(18,3)").alias("speed_sum"),
+                 F.sum("speed_count").alias("speed_count")))
+
+
 def fold_hourly_cell_speed(stream: DataFrame, store: TableStore, checkpoint: str, lateness_hours: float = 2.0,
                            s: CitySettings = DEFAULT) -> None:
     """Hourly sums per cell and direction by report time, accepting deliveries until
@@ -136,8 +142,9 @@ def fold_hourly_cell_speed(stream: DataFrame, store: TableStore, checkpoint: str
 
     The arrival clock is the latest received_at seen; a window is emitted to the
     ``closed`` output once the clock is past its end plus the lateness, when no
-    later delivery can count in it any more. Deliveries past the lateness go to
-    the ``late`` output.
+    later delivery can count in it any more. Where files overlap in arrival time, a
+    delivery that is on time may still follow; it makes a further part of its window,
+    and readers add the parts. Deliveries past the lateness go to the ``late`` output.
     """
     spark = stream.sparkSession
     allowed = F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS") + F.expr("INTERVAL 1 HOUR")
@@ -154,9 +161,7 @@ def fold_hourly_cell_speed(stream: DataFrame, store: TableStore, checkpoint: str
                    .agg(F.sum("speed_milli").cast("decimal(18,3)").alias("speed_sum"),
                         F.count(F.lit(1)).alias("speed_count")))
         open_before = latest_or_empty(spark, st, "open", HOURLY_SCHEMA)
-        merged = (open_before.unionByName(partial).groupBy(*HOURLY_KEY)
-                  .agg(F.sum("speed_sum").cast("decimal(18,3)").alias("speed_sum"),
-                       F.sum("speed_count").alias("speed_count")))
+        merged = _hourly_sums(open_before.unionByName(partial))
         clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
         closed_cond = (F.col("window_start") + allowed < F.lit(clock)) if clock is not None else F.lit(False)
         return {"open": (merged.where(~closed_cond), []),
@@ -184,7 +189,7 @@ def stream_hourly_cell_speed(spark: SparkSession, folder: str, max_files: int |
     plus the windows still open when the input ends."""
     store = run_hourly(spark, folder, max_files, lateness_hours, pattern)
     closed = store.read_all("closed", HOURLY_SCHEMA)
-    return closed.unionByName(latest_or_empty(spark, store, "open", HOURLY_SCHEMA))
+    return _hourly_sums(closed.unionByName(latest_or_empty(spark, store, "open", HOURLY_SCHEMA)))
 
 
 def stream_late_pings(spark: SparkSession, folder: str, max_files: int | None = None,
@@ -226,6 +231,7 @@ def stream_vehicle_last_position(spark: SparkSession, folder: str, max_files: in
     return latest_or_empty(spark, store, "positions", POSITION_SCHEMA)
 
 
+# An arrival of a report; also an arrival once kept that an earlier one, read later, makes a repeat.
 SEEN_SCHEMA = T.StructType([T.StructField("ping_id", T.LongType()), T.StructField("received_at", T.TimestampType())])
 
 
@@ -235,10 +241,11 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
 
     A delivery is dropped when the previous delivery of its ping_id arrived at
     most ``memory_days`` before it (equal arrival times count as one). Each
-    micro-batch writes only the ids it saw, with their last arrival, and keeps
-    its arrival clock in its marker; a batch reads back only the batches whose
-    clock lies within ``memory_days`` of its own earliest arrival, so older ids
-    are forgotten without ever being rewritten.
+    micro-batch writes only the arrivals it saw, and keeps the latest arrival so far
+    in its marker; a batch reads back only the batches that ended within
+    ``memory_days`` of its own earliest arrival, so older ids are forgotten without
+    ever being rewritten. Where files overlap in arrival time, a delivery may turn
+    one kept before into a repeat; that one is withdrawn.
     """
     store, checkpoint = _paths(spark, "stream_dedupe", folder, memory_days)
     memory = F.expr(f"INTERVAL {memory_days} DAYS")
@@ -252,14 +259,18 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
             recent.append(st.read("seen", SEEN_SCHEMA, version))
         if not recent:
             return spark.createDataFrame([], SEEN_SCHEMA)
-        return reduce(DataFrame.unionByName, recent)
+        return reduce(DataFrame.unionByName, recent).where(
+            F.col("received_at") >= F.timestamp_micros(F.lit(horizon)))
 
     def fold(batch, batch_id, st):
         span = batch.agg(F.min(F.unix_micros("received_at")).alias("lo"),
                          F.max(F.unix_micros("received_at")).alias("hi")).first()
+        last = st.latest()
+        clock = int(last.note) if last and last.note else None
         if span.lo is None:
-            return {"kept": (batch.select(*PINGS_SCHEMA.names).limit(0), []),
-                    "seen": (spark.createDataFrame([], SEEN_SCHEMA), [])}, ""
+            none = spark.createDataFrame([], SEEN_SCHEMA)
+            return {"kept": (batch.select(*PINGS_SCHEMA.names).limit(0), []), "seen": (none, []),
+                    "withdrawn": (none, [])}, "" if clock is None else str(clock)
         fresh = (first_rows(batch, ["ping_id", "received_at"], DELIVERY_ORDER[1:])
                  .withColumn("_new", F.lit(True)))
         old = (remembered(st, span.lo).join(fresh.select("ping_id").distinct(), "ping_id", "left_semi")
@@ -267,13 +278,16 @@ def stream_dedupe_pings(spark: SparkSession, folder: str, max_files: int | None
         both = fresh.unionByName(old, allowMissingColumns=True)
         w = Window.partitionBy("ping_id").orderBy(F.col("received_at"), F.col("_new"))
         prev = F.lag("received_at").over(w)
-        marked = both.withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory))
+        marked = (both.withColumn("_after_new", F.lag("_new").over(w))
+                  .withColumn("_drop", prev.isNotNull() & (F.col("received_at") <= prev + memory)))
         kept = marked.where(F.col("_new") & ~F.col("_drop")).select(*PINGS_SCHEMA.names)
-        seen = fresh.groupBy("ping_id").agg(F.max("received_at").alias("received_at"))
-        return {"kept": (kept, []), "seen": (seen, [])}, str(span.hi)
+        withdrawn = marked.where(~F.col("_new") & F.col("_after_new") & F.col("_drop"))
+        return {"kept": (kept, []), "seen": (fresh.select(*SEEN_SCHEMA.names), []),
+                "withdrawn": (withdrawn.select(*SEEN_SCHEMA.names), [])}, str(max(span.hi, clock or span.hi))
 
     run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
-    return store.read_all("kept", PINGS_SCHEMA)
+    return store.read_all("kept", PINGS_SCHEMA).join(
+        store.read_all("withdrawn", SEEN_SCHEMA), SEEN_SCHEMA.names, "left_anti").select(*PINGS_SCHEMA.names)
 
 
 HEALTH_PART_SCHEMA = T.StructType([
@@ -281,15 +295,15 @@ HEALTH_PART_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()), T.StructField("late", T.LongType()),
     T.StructField("early", T.LongType()), T.StructField("no_time", T.LongType()),
 ])
-HEALTH_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("n_deliveries", T.LongType()),
-    T.StructField("n_vehicles", T.LongType()), T.StructField("n_late", T.LongType()),
-    T.StructField("n_early", T.LongType()), T.StructField("n_no_time", T.LongType()),
-])
+
+
+def _vehicle_hours(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("window_start", "vehicle_tag")
+            .agg(*[F.sum(c).alias(c) for c in ["n", "late", "early", "no_time"]]))
 
 
 def _health_rows(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("window_start")
+    return (_vehicle_hours(parts).groupBy("window_start")
             .agg(F.sum("n").alias("n_deliveries"), F.count(F.lit(1)).alias("n_vehicles"),
                  F.sum("late").alias("n_late"), F.sum("early").alias("n_early"),
                  F.sum("no_time").alias("n_no_time")))
@@ -301,8 +315,9 @@ def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None =
     late, early and timeless reports.
 
     Per (hour, vehicle) partial counts are kept for open hours; an hour is
-    emitted once the arrival clock passes its end, and the vehicles counted
-    then are exact.
+    emitted once the arrival clock passes its end. Emitted hours stay counts per
+    vehicle, so that parts of an hour from files that overlap in arrival time add up
+    and vehicles are counted exactly.
     """
     store, checkpoint = _paths(spark, "stream_health", folder, late_seconds)
 
@@ -316,18 +331,16 @@ def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None =
                       n(F.col("received_at") < F.col("report_time")).alias("early"),
                       n(F.col("report_time").isNull()).alias("no_time")))
         before = latest_or_empty(spark, st, "open", HEALTH_PART_SCHEMA)
-        merged = (before.unionByName(parts).groupBy("window_start", "vehicle_tag")
-                  .agg(*[F.sum(c).alias(c) for c in ["n", "late", "early", "no_time"]]))
+        merged = _vehicle_hours(before.unionByName(parts))
         clock = _advance_clock(spark, st, batch, "received_at").first()["clock"]
         closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(clock)) if clock else F.lit(False)
         return {"open": (merged.where(~closed), []),
-                "closed": (_health_rows(merged.where(closed)).select(*HEALTH_SCHEMA.names), []),
+                "closed": (merged.where(closed), []),
                 "clock": (spark.createDataFrame([(clock,)], CLOCK_SCHEMA), [])}
 
     run_folding_stream(ping_stream(spark, folder, max_files, pattern), store, checkpoint, fold)
-    emitted = store.read_all("closed", HEALTH_SCHEMA)
-    still_open = _health_rows(latest_or_empty(spark, store, "open", HEALTH_PART_SCHEMA))
-    return emitted.unionByName(still_open.select(*HEALTH_SCHEMA.names))
+    emitted = store.read_all("closed", HEALTH_PART_SCHEMA)
+    return _health_rows(emitted.unionByName(latest_or_empty(spark, store, "open", HEALTH_PART_SCHEMA)))
 
 
 # Requests answered as they arrive ----------------------------------------------

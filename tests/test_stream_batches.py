@@ -34,6 +34,33 @@ def test_stream_in_four_batches(spark, data_root, feed, name):
     assert err is None, err
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_cell_speed", "stream_dedupe_pings", "stream_feed_health"])
+def test_files_that_overlap_in_arrival_time(spark, data_root, scratch, name):
+    pings = read_pings(spark, f"{data_root}/sf0.001")
+    for part in range(3):
+        mixed = pings.where(F.pmod(F.xxhash64("ping_id", "received_at"), F.lit(3)) == part)
+        mixed.coalesce(1).write.parquet(f"{scratch}/arrivals-{part}")
+    df = getattr(jobs, name)(spark, scratch, max_files=1, pattern=None)
+    cols, expected = duck_rows(f"{data_root}/sf0.001", REFERENCE_SQL[name])
+    err = compare(df.collect(), df.columns, cols, expected)
+    assert err is None, err
+
+
+def test_dedupe_stream_withdraws_a_repeat_read_first(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from fleetcube.settings import PINGS_SCHEMA
+
+    t0 = datetime(2015, 3, 1, 12, 0, 0)
+    # Made up for the test: one report's arrivals, read latest first.
+    for i, days in enumerate([8, 2, 0]):
+        at = t0 + timedelta(days=days)
+        row = [(1, "1", at, "7312", -122.4, 37.75, 20.0, 10.0, "T1", "1", at)]
+        spark.createDataFrame(row, PINGS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/d{i}")
+    kept = jobs.stream_dedupe_pings(spark, f"{scratch}/feed", max_files=1, pattern=None)
+    assert sorted(r.received_at for r in kept.collect()) == [t0, t0 + timedelta(days=8)]
+
+
 def test_dedupe_stream_forgets_after_three_days(spark, scratch):
     from datetime import datetime, timedelta
 
