@@ -31,13 +31,18 @@ def first_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
               .select(*df.columns))
 
 
-def first_deliveries(pings: DataFrame) -> DataFrame:
+def first_deliveries(pings: DataFrame, *columns: str) -> DataFrame:
     """One row per ping_id: its delivery with the earliest received_at.
 
+    ``columns`` names what is needed besides ping_id and received_at (all when left
+    out); nothing else is read or shuffled.
+
     Re-delivered reports keep their id. Ties on received_at keep one row,
     chosen by the other columns (nulls last) so the choice is repeatable.
     """
-    return first_rows(pings, ["ping_id"], DELIVERY_ORDER)
+    if columns:
+        pings = pings.select("ping_id", "received_at", *columns)
+    return first_rows(pings, ["ping_id"], [c for c in DELIVERY_ORDER if c in pings.columns])
 
 
 def delivery_delay_seconds() -> F.Column:

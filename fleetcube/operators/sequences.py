@@ -1,10 +1,9 @@
 """Per-vehicle sequence operators that stay balanced when one vehicle sends a large share of the feed.
 
 Ordering a vehicle's reports with a window over the vehicle alone would put
-all of a chatty vehicle's reports in one task. Instead the window runs over
-(vehicle, day) and the one row that crosses a day boundary - the previous
-report of each day's first report - comes from a small per-(vehicle, day)
-summary carried forward across days.
+all of a chatty vehicle's reports in one task. Instead reports are ordered and
+grouped within (vehicle, day), and only the few rows that this leaves of each
+day are put in order over the vehicle's days.
 """
 
 from __future__ import annotations
@@ -13,46 +12,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, entity: str, order: list[str], carry: list[str],
-                  bucket: Column) -> DataFrame:
-    """Add ``prev``: a struct of the ``order`` and ``carry`` columns of the previous row.
+def _within_day(entity: str, order: list[str]):
+    return Window.partitionBy(entity, "day").orderBy(*order)
 
-    Rows are ordered by ``order`` within ``entity``; ``bucket`` must be
-    non-decreasing along that order (a day of the first order column, for
-    example). The first row of the entity gets a null ``prev``.
+
+def with_neighbours(df: DataFrame, entity: str, order: list[str], carry: list[str]) -> DataFrame:
+    """Add ``day``, ``rec`` (the ``order`` and ``carry`` columns of a row), ``prev`` (``rec`` of the
+    row before on the same day, null for the day's first) and ``last_of_day``.
+
+    Rows are ordered by ``order``, whose first column is a time.
     """
-    fields = order + [c for c in carry if c not in order]
-    rec = F.struct(*[F.col(c) for c in fields])
-    b = df.withColumn("_bucket", bucket).withColumn("_rec", rec)
-    w = Window.partitionBy(entity, "_bucket").orderBy(*[F.col(c) for c in order])
-    inside = b.withColumn("_prev_in", F.lag("_rec").over(w))
-    last = b.groupBy(entity, "_bucket").agg(F.max("_rec").alias("_last"))
-    carried = last.withColumn(
-        "_prev_bucket_last",
-        F.lag("_last").over(Window.partitionBy(entity).orderBy("_bucket"))).drop("_last")
-    out = inside.join(carried, [entity, "_bucket"], "left")
-    return (out.withColumn("prev", F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last")))
-               .drop("_prev_in", "_prev_bucket_last", "_rec"))
-
-
-def group_starts(df: DataFrame, entity: str, order: list[str], is_start: Column) -> DataFrame:
-    """Label each row with ``group_key``: the ``order`` struct of the latest start row at or before it.
-
-    ``is_start`` marks rows that open a new group (a trip, a run); ``df`` must
-    carry ``_bucket`` from ``with_previous``. Groups may span buckets: a row
-    before the first start of its bucket belongs to the latest start of an
-    earlier bucket of the same entity.
+    w = _within_day(entity, order)
+    return (df.withColumn("day", F.to_date(order[0]))
+            .withColumn("rec", F.struct(*order, *carry))
+            .withColumn("prev", F.lag("rec").over(w))
+            .withColumn("last_of_day", F.lead("rec").over(w).isNull()))
+
+
+def number_runs(df: DataFrame, entity: str, order: list[str], starts: Column) -> DataFrame:
+    """Number the runs of each day from 1 on as ``run``; ``starts`` marks the rows that open one."""
+    return df.withColumn("run", F.sum(F.when(starts, 1).otherwise(0)).over(_within_day(entity, order)))
+
+
+def joined_over_days(pieces: DataFrame, entity: str, order: list[str], starts: Column, *sums) -> DataFrame:
+    """Aggregate ``pieces`` of runs to whole runs; ``starts`` marks pieces that continue none.
+
+    ``starts`` may look back with ``before``. There are few pieces a day, so all of one
+    entity fit a task.
     """
-    key = F.struct(*[F.col(c) for c in order])
-    flagged = df.withColumn("_start_key", F.when(is_start, key))
-    w = (Window.partitionBy(entity, "_bucket").orderBy(*[F.col(c) for c in order])
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = flagged.withColumn("_in_bucket", F.max("_start_key").over(w))
-    per_bucket = flagged.groupBy(entity, "_bucket").agg(F.max("_start_key").alias("_bucket_start"))
-    before = per_bucket.withColumn(
-        "_earlier_start",
-        F.max("_bucket_start").over(Window.partitionBy(entity).orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1))).drop("_bucket_start")
-    out = running.join(before, [entity, "_bucket"], "left")
-    return (out.withColumn("group_key", F.coalesce(F.col("_in_bucket"), F.col("_earlier_start")))
-               .drop("_start_key", "_in_bucket", "_earlier_start"))
+    w = Window.partitionBy(entity).orderBy(*order)
+    marked = pieces.withColumn("before", F.lag(F.struct(*pieces.columns)).over(w))
+    numbered = marked.withColumn("whole", F.sum(F.when(starts, 1).otherwise(0)).over(w))
+    return numbered.groupBy(entity, "whole").agg(*sums).drop("whole")

@@ -7,20 +7,22 @@ row per ping_id, its earliest delivery.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcube.functions.geo import (great_circle_miles, heading_direction, inside_region,
                                      snap_to_grid)
 from fleetcube.functions.speed import mean_speed, moving, rounded_speed, seconds_between
-from fleetcube.operators.cube import aggregate_cube
+from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
 from fleetcube.operators.feed import delivery_delay_seconds, first_deliveries
 from fleetcube.operators.maps import map_points
 from fleetcube.operators.observations import observations_from_reports
-from fleetcube.operators.sequences import group_starts, with_previous
+from fleetcube.operators.sequences import joined_over_days, number_runs, with_neighbours
 from fleetcube.plans.logs import publish_cube
 from fleetcube.session import job_folder, use_utc
-from fleetcube.settings import CELL, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
+from fleetcube.settings import CELL, CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_pings
 
@@ -52,6 +54,34 @@ def cube_from_pings(spark: SparkSession, folder: str, s: CitySettings = DEFAULT)
     return publish_cube(spark, cube, job_folder(spark, "cube_from_pings", folder))
 
 
+def cube_from_pings_incremental(spark: SparkSession, folder: str, until: datetime | None = None,
+                                s: CitySettings = DEFAULT) -> DataFrame:
+    """Fold the reports received since the last run into the stored cube, and return that cube.
+
+    A run takes what was received after the last run's cut-off and not after its own,
+    ``until`` (UTC; by default the latest arrival). The cut-off is part of the marker that
+    publishes the cube, so a stopped run changes neither and its successor takes the same reports.
+    """
+    pings = _pings(spark, folder)
+    store = TableStore(spark, job_folder(spark, "cube_by_arrival", folder))
+    last = store.latest()
+    if last is not None:
+        pings = pings.where(F.col("received_at") > F.timestamp_micros(F.lit(int(last.note))))
+    if until is None:
+        cut_off = pings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    else:
+        until = until if until.tzinfo else until.replace(tzinfo=timezone.utc)
+        cut_off = (until - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    if cut_off is None or (last is not None and cut_off <= int(last.note)):
+        return store.read("cube", CUBE_SCHEMA) if last else spark.createDataFrame([], CUBE_SCHEMA)
+    fresh = pings.where(F.col("received_at") <= F.timestamp_micros(F.lit(cut_off)))
+    cube = aggregate_cube(observations_from_reports(fresh, s))
+    if last is not None:
+        cube = merge_cubes(store.read("cube", CUBE_SCHEMA, last), cube)
+    version = store.commit({"cube": (cube_layout(cube), CUBE_PARTITIONS)}, note=str(cut_off))
+    return store.read("cube", CUBE_SCHEMA, version)
+
+
 def observation_map(obs: DataFrame, direction: int = DEFAULT.direction, s: CitySettings = DEFAULT,
                     extra: tuple[str, ...] = ()) -> DataFrame:
     """Speed map straight from observations of one direction."""
@@ -138,11 +168,11 @@ def vehicle_report_share_top_k(spark: SparkSession, folder: str, k: int = 10) ->
     per_vehicle = (p.groupBy("vehicle_tag", "ping_id").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("vehicle_tag").agg(F.sum("n").alias("n_deliveries"),
                                                F.count(F.lit(1)).alias("n_pings")))
-    total = per_vehicle.agg(F.sum("n_deliveries")).first()[0] or 0
-    top = per_vehicle.orderBy(F.col("n_deliveries").desc(), F.col("vehicle_tag").asc()).limit(k)
+    # One row for each vehicle is left by now, so the total costs no second pass.
+    top = per_vehicle.withColumn("total", F.sum("n_deliveries").over(Window.partitionBy())).orderBy(F.col("n_deliveries").desc(), F.col("vehicle_tag").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n_deliveries").desc(), F.col("vehicle_tag").asc()))
     return top.select(rank.alias("rank"), "vehicle_tag", "n_deliveries", "n_pings",
-                      (F.col("n_deliveries") / F.lit(float(total) if total else None)).alias("share"))
+                      (F.col("n_deliveries") / F.col("total")).alias("share"))
 
 
 def speed_histogram(spark: SparkSession, folder: str, width: int = 5, s: CitySettings = DEFAULT) -> DataFrame:
@@ -157,8 +187,8 @@ def speed_histogram(spark: SparkSession, folder: str, width: int = 5, s: CitySet
 
 # Reports (first deliveries) ----------------------------------------------------
 
-def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    return first_deliveries(_pings(spark, folder))
+def _reports(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return first_deliveries(_pings(spark, folder), *columns)
 
 
 def _moving_in_region(s: CitySettings = DEFAULT) -> F.Column:
@@ -168,7 +198,8 @@ def _moving_in_region(s: CitySettings = DEFAULT) -> F.Column:
 
 def vehicle_daily_summary(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Per vehicle and UTC day: reports, moving in-region reports, first and last report, moving speed."""
-    r = _reports(spark, folder).where(F.col("report_time").isNotNull())
+    r = (_reports(spark, folder, "vehicle_tag", "report_time", "speed", "longitude", "latitude")
+         .where(F.col("report_time").isNotNull()))
     mv = _moving_in_region(s)
     agg = (r.groupBy("vehicle_tag", F.to_date("report_time").alias("report_date"))
            .agg(F.count(F.lit(1)).alias("n_reports"), _count_if(mv).alias("n_moving"),
@@ -181,7 +212,8 @@ def vehicle_daily_summary(spark: SparkSession, folder: str, s: CitySettings = DE
 
 def monthly_city_speed(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """City-wide mean moving speed per report month, with report and distinct vehicle counts."""
-    r = _reports(spark, folder).where(F.col("report_time").isNotNull() & _moving_in_region(s))
+    r = (_reports(spark, folder, "vehicle_tag", "report_time", "speed", "longitude", "latitude")
+         .where(F.col("report_time").isNotNull() & _moving_in_region(s)))
     per_vehicle = (r.groupBy(month_start(F.col("report_time")).alias("month_start"), "vehicle_tag")
                    .agg(F.sum(rounded_speed(F.col("speed"), s)).alias("total"),
                         F.count(F.lit(1)).alias("n")))
@@ -193,7 +225,7 @@ def monthly_city_speed(spark: SparkSession, folder: str, s: CitySettings = DEFAU
 
 def yearly_cell_trend(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Each cell's mean direction-0 speed per year from the reports, and its change from the year before."""
-    r = _reports(spark, folder).where(
+    r = _reports(spark, folder, "report_time", "heading", "speed", "longitude", "latitude").where(
         F.col("report_time").isNotNull() & _moving_in_region(s)
         & (heading_direction(F.col("heading"), s.heading_sector) == 0))
     cells = (r.groupBy(F.year("report_time").alias("year"),
@@ -213,7 +245,7 @@ def yearly_cell_trend(spark: SparkSession, folder: str, s: CitySettings = DEFAUL
 def idle_share_by_cell(spark: SparkSession, folder: str, idle_speed: float = 9.0,
                        s: CitySettings = DEFAULT) -> DataFrame:
     """Each cell's share of reports at idle_speed mph or less, among reports at 0 to below 70 mph."""
-    r = _reports(spark, folder).where(
+    r = _reports(spark, folder, "speed", "longitude", "latitude").where(
         F.coalesce((F.col("speed") >= 0) & (F.col("speed") < s.max_speed) & ~F.isnan("speed")
                    & inside_region(F.col("longitude"), F.col("latitude"), s), F.lit(False)))
     agg = (r.groupBy(snap_to_grid(F.col("longitude"), s.grid_decimals).alias("longitude"),
@@ -225,7 +257,7 @@ def idle_share_by_cell(spark: SparkSession, folder: str, idle_speed: float = 9.0
 def route_speed_by_hour(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """Each route's mean moving speed per hour of day; the route is the assignment before its first '-'."""
     route = F.trim(F.substring_index(F.col("train_assignment"), "-", 1))
-    r = (_reports(spark, folder)
+    r = (_reports(spark, folder, "vehicle_tag", "report_time", "train_assignment", "speed", "longitude", "latitude")
          .where(F.col("report_time").isNotNull() & _moving_in_region(s))
          .withColumn("route", route)
          .where(F.col("route").isNotNull() & (F.col("route") != "")))
@@ -241,56 +273,77 @@ def route_speed_by_hour(spark: SparkSession, folder: str, s: CitySettings = DEFA
 # Vehicle sequences -----------------------------------------------------------
 
 def vehicle_trips(spark: SparkSession, folder: str, gap_seconds: int = 600, s: CitySettings = DEFAULT) -> DataFrame:
-    """Split each vehicle's reports into trips at every silence longer than gap_seconds."""
-    r = (_reports(spark, folder).where(F.col("report_time").isNotNull())
-         .select("vehicle_tag", "report_time", "speed"))
-    prev = with_previous(r, "vehicle_tag", ["report_time"], [], F.to_date("report_time"))
-    start = F.col("prev").isNull() | (
+    """Split each vehicle's reports into trips at every silence longer than gap_seconds.
+
+    Trips are formed within each day; those that run past midnight are then joined.
+    """
+    order = ["report_time"]
+    r = _reports(spark, folder, "vehicle_tag", "report_time", "speed").where(F.col("report_time").isNotNull())
+    silent = F.col("prev").isNull() | (
         seconds_between(F.col("report_time"), F.col("prev.report_time")) > gap_seconds)
-    labeled = group_starts(prev, "vehicle_tag", ["report_time"], start)
-    return (labeled.groupBy("vehicle_tag", "group_key")
-            .agg(F.min("report_time").alias("trip_start"), F.max("report_time").alias("trip_end"),
-                 F.count(F.lit(1)).alias("n_reports"),
-                 _count_if(F.coalesce(moving(F.col("speed"), s), F.lit(False))).alias("n_moving"))
-            .drop("group_key"))
+    pieces = (number_runs(with_neighbours(r, "vehicle_tag", order, []), "vehicle_tag", order, silent)
+              .groupBy("vehicle_tag", "day", "run")
+              .agg(F.min("report_time").alias("trip_start"), F.max("report_time").alias("trip_end"),
+                   F.count(F.lit(1)).alias("n_reports"),
+                   _count_if(F.coalesce(moving(F.col("speed"), s), F.lit(False))).alias("n_moving")))
+    apart = F.col("before").isNull() | (
+        seconds_between(F.col("trip_start"), F.col("before.trip_end")) > gap_seconds)
+    return joined_over_days(pieces, "vehicle_tag", ["trip_start"], apart,
+                            F.min("trip_start").alias("trip_start"), F.max("trip_end").alias("trip_end"),
+                            F.sum("n_reports").alias("n_reports"), F.sum("n_moving").alias("n_moving"))
 
 
 def _positioned_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return (_reports(spark, folder)
+    return (_reports(spark, folder, "vehicle_tag", "report_time", "longitude", "latitude")
             .where(F.col("report_time").isNotNull() & F.col("longitude").isNotNull()
-                   & F.col("latitude").isNotNull())
-            .select("vehicle_tag", "ping_id", "report_time", "longitude", "latitude"))
+                   & F.col("latitude").isNotNull()))
 
 
 def gps_jump_detection(spark: SparkSession, folder: str, max_mph: float = 100.0) -> DataFrame:
-    """Consecutive reports of a vehicle whose distance and time imply more than max_mph."""
-    r = _positioned_reports(spark, folder)
-    prev = with_previous(r, "vehicle_tag", ["report_time", "ping_id"], ["longitude", "latitude"],
-                         F.to_date("report_time"))
+    """Consecutive reports of a vehicle whose distance and time imply more than max_mph.
+
+    Pairs within a day are tested first. Only jumps and each day's first and last
+    report go on, and a day's first report then meets the last one before it.
+    """
+    order = ["report_time", "ping_id"]
     gap = seconds_between(F.col("report_time"), F.col("prev.report_time"))
     dist = great_circle_miles(F.col("prev.latitude"), F.col("prev.longitude"),
                               F.col("latitude"), F.col("longitude"))
-    out = prev.where(F.col("prev").isNotNull()).select(
-        "vehicle_tag", "ping_id", F.col("prev.ping_id").alias("prev_ping_id"),
-        gap.alias("gap_seconds"), dist.alias("distance_miles"))
-    out = out.withColumn("implied_mph", F.col("distance_miles") / (F.col("gap_seconds") / 3600.0))
-    return out.where((F.col("gap_seconds") > 0) & (F.col("implied_mph") > max_mph))
+    mph = F.try_divide(dist, gap / F.lit(3600.0))
+    jump = (gap > 0) & (mph > max_mph)
+    few = (with_neighbours(_positioned_reports(spark, folder), "vehicle_tag", order, ["longitude", "latitude"])
+           .where(F.col("prev").isNull() | F.col("last_of_day") | jump))
+    before = F.lag("rec").over(Window.partitionBy("vehicle_tag").orderBy(*order))
+    return (few.withColumn("prev", F.coalesce(F.col("prev"), before)).where(jump)
+            .select("vehicle_tag", "ping_id", F.col("prev.ping_id").alias("prev_ping_id"),
+                    gap.alias("gap_seconds"), dist.alias("distance_miles"), mph.alias("implied_mph")))
 
 
 def stuck_vehicle_detection(spark: SparkSession, folder: str, min_seconds: int = 1800) -> DataFrame:
-    """Runs of consecutive reports at exactly one position lasting at least min_seconds."""
-    r = _positioned_reports(spark, folder)
+    """Runs of consecutive reports at exactly one position lasting at least min_seconds.
+
+    Runs are formed within each day. Of these only long ones and each day's first and
+    last go on, and a day's last run is joined to an equal one that opens the next day.
+    """
     order = ["report_time", "ping_id"]
-    prev = with_previous(r, "vehicle_tag", order, ["longitude", "latitude"], F.to_date("report_time"))
-    start = (F.col("prev").isNull() | (F.col("prev.longitude") != F.col("longitude"))
+    r = with_neighbours(_positioned_reports(spark, folder), "vehicle_tag", order, ["longitude", "latitude"])
+    moved = (F.col("prev").isNull() | (F.col("prev.longitude") != F.col("longitude"))
              | (F.col("prev.latitude") != F.col("latitude")))
-    labeled = group_starts(prev, "vehicle_tag", order, start)
-    runs = (labeled.groupBy("vehicle_tag", "group_key")
-            .agg(F.min("report_time").alias("run_start"), F.max("report_time").alias("run_end"),
-                 F.first("longitude").alias("longitude"), F.first("latitude").alias("latitude"),
-                 F.count(F.lit(1)).alias("n_reports")))
-    return (runs.where(seconds_between(F.col("run_end"), F.col("run_start")) >= min_seconds)
-            .select("vehicle_tag", "run_start", "run_end", "longitude", "latitude", "n_reports"))
+    long_enough = seconds_between(F.col("run_end"), F.col("run_start")) >= min_seconds
+    pieces = (number_runs(r, "vehicle_tag", order, moved)
+              .groupBy("vehicle_tag", "day", "run")
+              .agg(F.min("report_time").alias("run_start"), F.max("report_time").alias("run_end"),
+                   F.first("longitude").alias("longitude"), F.first("latitude").alias("latitude"),
+                   F.count(F.lit(1)).alias("n_reports"), F.max("last_of_day").alias("last_of_day"))
+              .where((F.col("run") == 1) | F.col("last_of_day") | long_enough))
+    apart = (F.col("before").isNull() | (F.col("before.day") == F.col("day"))
+             | (F.col("before.longitude") != F.col("longitude"))
+             | (F.col("before.latitude") != F.col("latitude")))
+    runs = joined_over_days(pieces, "vehicle_tag", ["day", "run"], apart,
+                            F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                            F.first("longitude").alias("longitude"), F.first("latitude").alias("latitude"),
+                            F.sum("n_reports").alias("n_reports"))
+    return runs.where(long_enough)
 
 
 # Cells from the observations ---------------------------------------------------
@@ -323,13 +376,15 @@ def approx_speed_quantiles_by_cell(spark: SparkSession, folder: str, accuracy: i
     return q.select(*CELL, "n_reports", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_distinct_vehicles_by_cell(spark: SparkSession, folder: str, rsd: float = 0.01,
-                                     s: CitySettings = DEFAULT) -> DataFrame:
-    """Distinct vehicles per cell estimated with HyperLogLog++ sketches, and exact report counts."""
+def approx_distinct_vehicles_by_cell(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
+    """Distinct vehicles and reports per cell.
+
+    A fleet has few vehicles, so counting each (cell, vehicle) pair once is exact and
+    takes less memory than a sketch for each cell.
+    """
     obs = _observations(spark, folder, s, keep=("vehicle_tag",))
-    return (obs.groupBy(*CELL)
-            .agg(F.count(F.lit(1)).alias("n_reports"),
-                 F.approx_count_distinct("vehicle_tag", rsd).alias("n_vehicles")))
+    return (obs.groupBy(*CELL, "vehicle_tag").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*CELL).agg(F.sum("n").alias("n_reports"), F.count("vehicle_tag").alias("n_vehicles")))
 
 
 def approx_frequent_cells(spark: SparkSession, folder: str, share: float = 0.01,
