@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from fleetcube.functions.speed import moving
 from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layout, merge_cubes
 from fleetcube.operators.observations import (counted_by_cube, observations_from_lines,
                                               parsed_records)
-from fleetcube.session import job_folder, use_utc
+from fleetcube.session import checkpoint_folder, job_folder, use_utc
 from fleetcube.settings import CUBE_SCHEMA, DEFAULT, LOG_FIELDS, CitySettings
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_log_lines, scan_log_files
@@ -183,19 +183,29 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, store_root: str,
     (nulls matching nulls) and the names of the files it took are written in
     the same committed version, so a restarted run neither skips nor repeats
     a file. ``arrived_by`` limits the run to files whose time is not later.
+
+    Untaken files are found from names and times alone; text is read only from
+    the earliest of their times on.
     """
     store = TableStore(spark, store_root)
     taken = store.read_all("files", TAKEN_FILES_SCHEMA).select("file_name")
-    pending = lines.join(taken, "file_name", "left_anti")
     if arrived_by is not None:
-        pending = pending.where(F.col("file_time") <= F.lit(arrived_by))
-    new_files = pending.groupBy("file_name").agg(F.max("file_time").alias("file_time"))
+        lines = lines.where(F.col("file_time") <= F.lit(arrived_by))
+    checkpoint_folder(spark)
+    new_files = (lines.groupBy("file_name")
+                 .agg(F.max("file_time").alias("file_time"), F.min("file_time").alias("first_time"))
+                 .join(taken, "file_name", "left_anti").checkpoint())
     previous = store.read("cube", CUBE_SCHEMA)
-    if new_files.limit(1).count() == 0:
+    found = new_files.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("first_time")).alias("earliest")).first()
+    if found.n == 0:
         if previous is not None:
             return previous
         return spark.createDataFrame([], CUBE_SCHEMA)
-    partial = cube_from_lines(pending, s)
+    recent = lines
+    if found.earliest is not None:
+        recent = lines.where(F.col("file_time").isNull()
+                             | (F.col("file_time") >= F.timestamp_micros(F.lit(found.earliest))))
+    partial = cube_from_lines(recent.join(new_files.select("file_name"), "file_name", "left_semi"), s)
     merged = partial if previous is None else merge_cubes(previous, partial)
     version = store.commit({"cube": (cube_layout(merged), CUBE_PARTITIONS),
                             "files": (new_files.select(*TAKEN_FILES_SCHEMA.names), [])})
@@ -228,12 +238,11 @@ def duplicate_log_files(spark: SparkSession, folder: str) -> DataFrame:
               .where(F.col("n_group") > 1))
     candidates = prints.join(groups, ["n_lines", "h1", "h2"])
     mine = lines.join(candidates.select("file_name", "original"), "file_name")
-    same_line = Window.partitionBy("original", "line_no")
-    is_original = F.col("file_name") == F.col("original")
-    original_value = F.max(F.when(is_original, F.col("value"))).over(same_line)
-    original_has_line = F.max(F.when(is_original, F.lit(True))).over(same_line)
-    mismatched = (mine.withColumn("_ov", original_value).withColumn("_oh", original_has_line)
-                  .where(F.col("_oh").isNull() | ~F.col("value").eqNullSafe(F.col("_ov")))
+    # Joined, not windowed: the same line of very many copies is then no group of its own.
+    originals = (mine.where(F.col("file_name") == F.col("original"))
+                 .select("original", "line_no", F.struct("value").alias("first")))
+    mismatched = (mine.join(originals, ["original", "line_no"], "left")
+                  .where(F.col("first").isNull() | ~F.col("value").eqNullSafe(F.col("first.value")))
                   .select("file_name").distinct())
     confirmed = candidates.join(mismatched, "file_name", "left_anti")
     return (confirmed.groupBy("original").agg(F.count(F.lit(1)).alias("n_copies"))
