@@ -14,8 +14,10 @@ from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.joins import broadcast_if_small
 from fleetcube.operators.maps import (MapRequest, cell_totals, map_points, request_error,
                                       select_cube, speed_map)
+from fleetcube.plans.cube_reports import MERGED_SCHEMA, build_display_cube, merge_cube_batches
+from fleetcube.plans.logs import build_cube
 from fleetcube.session import job_folder, use_utc
-from fleetcube.settings import DEFAULT, MAP_COLUMNS, CitySettings
+from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, CitySettings
 from fleetcube.sources.sinks import map_json_lines
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_cube_batches, read_map_requests
@@ -25,6 +27,9 @@ MONDAY_MORNING = MapRequest(day=1, hourmin=7, hourmax=11)
 # A Monday morning within the fleet's years, for the home-page map.
 HOME_PAGE_MOMENT = datetime(2016, 3, 7, 7, 30, tzinfo=timezone.utc)
 
+# Weekdays in the inner city, over all hours.
+INNER_CITY_WEEKDAYS = MapRequest(daymin=1, daymax=5, lonmin=-122.46, lonmax=-122.39, latmin=37.74, latmax=37.8)
+
 SLICE_COLUMNS = ["day", "daymin", "daymax", "hourmin", "hourmax", "lonmin", "lonmax", "latmin", "latmax"]
 
 
@@ -79,6 +84,59 @@ def display_map(spark: SparkSession, folder: str, at: datetime = HOME_PAGE_MOMEN
     return styled_map(points, width, s)
 
 
+def map_from_stored_cube(spark: SparkSession, folder: str, request: MapRequest = INNER_CITY_WEEKDAYS,
+                         direction: int = DEFAULT.direction, s: CitySettings = DEFAULT) -> DataFrame:
+    """Answer one map request from the merged cube as stored, without merging the monthly loads again.
+
+    The cube is merged only where none is stored yet; later loads show once
+    ``merge_cube_batches`` has run again.
+    """
+    use_utc(spark)
+    stored = TableStore(spark, job_folder(spark, "serving_cube", folder)).read("cube", MERGED_SCHEMA)
+    return speed_map(merge_cube_batches(spark, folder) if stored is None else stored, request, direction, s=s)
+
+
+def display_cube_map(spark: SparkSession, folder: str, at: datetime = HOME_PAGE_MOMENT, width: int = 1090,
+                     s: CitySettings = DEFAULT) -> DataFrame:
+    """The home-page map from the stored display cube, checked against the map over the current cube.
+
+    Rows that only one of the two maps has go to a side table, see ``display_map_differences``.
+    """
+    use_utc(spark)
+    stored = TableStore(spark, job_folder(spark, "display_cube", folder)).read("cube", CUBE_SCHEMA)
+    shown = display_map(spark, folder, at, width, build_display_cube(spark, folder) if stored is None else stored, s)
+    current = display_map(spark, folder, at, width, s=s)
+    differing = (shown.exceptAll(current).withColumn("found_in", F.lit("display cube"))
+                 .unionByName(current.exceptAll(shown).withColumn("found_in", F.lit("current cube"))))
+    _difference_store(spark, folder).commit({"differences": (differing, [])})
+    return shown
+
+
+def _difference_store(spark: SparkSession, folder: str) -> TableStore:
+    return TableStore(spark, job_folder(spark, "display_map_differences", folder))
+
+
+def display_map_differences(spark: SparkSession, folder: str) -> DataFrame | None:
+    """What the last ``display_cube_map`` found to differ; None before the first."""
+    version = _difference_store(spark, folder).latest()
+    return version and spark.read.parquet(f"{version.path}/differences")
+
+
+def refresh_home_page_maps(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
+    """From raw log lines to the home page: store the cube and the default map of every weekday and hour.
+
+    The page shows an hour and the four after it on the same day, so each cube row
+    counts in up to five maps. The maps are stored by dayofweek and hour for lookup.
+    """
+    shown = (build_cube(spark, folder, s)
+             .where((F.col("direction") == DEFAULT.direction) & F.col("dayofweek").isNotNull())
+             .withColumn("hour", F.explode(F.sequence(F.greatest(F.col("hour") - 4, F.lit(0)), F.col("hour")))))
+    slot = ("dayofweek", "hour")
+    maps = map_points(cell_totals(shown, by=slot), by=slot, s=s).repartition(*slot)
+    version = TableStore(spark, job_folder(spark, "home_page_maps", folder)).commit({"maps": (maps, list(slot))})
+    return spark.read.schema(maps.schema).parquet(f"{version.path}/maps").select(*maps.columns)
+
+
 def validate_requests(requests: DataFrame, s: CitySettings = DEFAULT) -> DataFrame:
     """Each request with ``valid`` and the first ``error`` group it breaks (null when valid)."""
     err = request_error(s=s)
