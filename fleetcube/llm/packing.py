@@ -126,8 +126,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> D
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048) -> DataFrame:
     """Place every token of ``docs`` in sequences of at most ``length`` tokens.
 
-    Returns a row for each piece: ``(row, doc_id, start, length, ids, doc_tokens,
-    sequence_id, offset)``. Pieces of one sequence follow each other without gaps.
+    Returns a row for each piece: ``(row, doc_id, start, length, ids, ids_crc32,
+    doc_tokens, sequence_id, offset)``. Pieces of one sequence follow each other without gaps.
     Only documents longer than a sequence are cut. A null text is empty and still
     has its end id; repeated rows and null ids are packed like others. Other
     columns are not read.
@@ -176,14 +176,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048) -
         Window.unboundedPreceding, -1)
     where = (ranked.mapInArrow(placed, "row long, start long, length long, sequence_id long")
              .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("length"))
-    return pieces.join(where, ["row", "start"]).select(
-        "row", "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+    # The checksum is taken before the join, so callers that need no ids do not shuffle them.
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).join(where, ["row", "start"]).select(
+        "row", "doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
     return pack(docs, tokenizer_file("word_bpe_49k.json")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark, folder: str) -> DataFrame:
