@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import new_folder
+from .storage import new_folder, stored
 from .tokens import text_encoder, tokenizer_file
 
 ORC_OPTIONS = {
@@ -70,6 +70,7 @@ def token_index(spark, path: str) -> DataFrame:
     found = (spark.read.schema("doc_id long, ids array<int>").orc(path)
              .select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
              .mapInArrow(summed, "file string, doc_id long, n_tokens long, ids_crc32 long"))
+    found = stored(found, "token-index")  # used twice below, while the token files are read once
     files = found.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
     # One row for each file, and files hold whole ranges of ids.
     earlier = Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1)
