@@ -129,16 +129,17 @@ def _spilled(path: str) -> Iterator[tuple]:
                 return
 
 
-def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES, row: str | None = None) -> DataFrame:
     """Which rows have equal texts, and which row of each group stays.
 
     Returns ``(row, doc_id, keep_id, group_size, kept, text_sha256)`` for every
     row of ``docs``. The text with the most code points stays, then the smallest
     doc_id, then the first of repeated rows. Null counts as empty text and a null
-    doc_id as the largest. ``row`` is the row's number as
-    ``monotonically_increasing_id`` gives it. Other columns are not read.
+    doc_id as the largest. Rows are numbered by the column that ``row`` names, or
+    anew without one. Other columns are not read.
     """
-    rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col(row) if row else F.monotonically_increasing_id(), F.col("doc_id").cast("long"),
+                       F.col("text").cast("string"))
     folded = stored(rows.mapInArrow(lambda b: _fold(b, table_bytes),
                                     "key long, n long, points long, doc_id long, row long, content binary"), "folded")
 
@@ -172,9 +173,9 @@ def _groups(out: list[tuple]) -> pa.RecordBatch:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, and every column as it was.
 
-    ``docs`` must be a written table, whose rows are numbered alike each time it is read.
+    ``docs`` must be a written table.
     """
-    return keep_rows(docs, copy_groups(docs))
+    return keep_rows(docs, lambda numbered, row: copy_groups(numbered, row=row))
 
 
 def exact_copies(spark, folder: str) -> DataFrame:

@@ -261,9 +261,12 @@ def document_languages(spark, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
     """The rows of ``docs`` of which one language covers at least the share ``least``, with all columns as they were.
 
-    ``docs`` must be a written table, whose rows are numbered alike each time it is read.
+    ``docs`` must be a written table.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")
-    found = identify(numbered, model)
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
-    return keep_rows(docs, found.select(F.col("doc_id").alias("row"), kept.alias("kept")))
+
+    def judge(numbered, row):
+        found = identify(numbered.select(F.col(row).alias("doc_id"), "text"), model)
+        return found.select(F.col("doc_id").alias("row"), kept.alias("kept"))
+
+    return keep_rows(docs, judge)

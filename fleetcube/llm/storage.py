@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,23 @@ def stored(frame: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs``, a written table, whose number ``row`` has a true ``kept`` in ``verdicts``."""
-    number = unused_name(docs, "row")
-    kept = verdicts.where("kept").select(F.col("row").alias(number))
-    return docs.withColumn(number, F.monotonically_increasing_id()).join(kept, number, "left_semi").select(*(
-        F.col(f"`{c}`") for c in docs.columns))
+def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs``, a written table, whose number ``row`` has a true ``kept`` in what ``judge`` returns.
+
+    ``judge`` takes ``docs`` with a column of row numbers, and that column's name.
+    A number stands for a file and a place in it, so it names the same row in
+    every reading, however the files are split over tasks.
+    """
+    number, path = unused_name(docs, "row"), unused_name(docs, "path")
+    place = docs.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in docs.select(place["file_path"]).distinct().collect())
+    files = docs.sparkSession.createDataFrame([(p, k << 33) for k, p in enumerate(paths)],
+                                              f"{path} string, {number} long")
+    # A row for each file, as in Spark's own list of them.
+    numbered = docs.join(F.broadcast(files), place["file_path"] == F.col(path)).select(
+        *(docs[f"`{c}`"] for c in docs.columns), (F.col(number) + place["row_index"]).alias(number))
+    kept = judge(numbered, number).where("kept").select(F.col("row").alias(number))
+    return numbered.join(kept, number, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -64,6 +64,28 @@ def test_exact_copies(docs, empty):
     assert exact_copies.copy_groups(empty).count() == 0
 
 
+def test_dropping_copies_holds_when_files_are_split_anew(spark, docs):
+    path = new_folder(spark, "test")
+    docs.repartition(5).write.parquet(path)
+    table = spark.read.parquet(path)
+    texts = {(r.text or "").translate(dict.fromkeys(b" \t\n\v\f\r")) for r in docs.collect()}
+    for drop in (exact_copies.drop_exact_copies, near_copies.drop_near_copies):
+        same = sorted(map(str, drop(table).collect()))
+        left = drop(table)
+        # The verdicts were found with a task for each file; now one task reads all files.
+        cut = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+        for name, value in cut.items():
+            spark.conf.set(name, value)
+        try:
+            assert sorted(map(str, left.collect())) == same
+            if drop is exact_copies.drop_exact_copies:
+                found = [(r.text or "").translate(dict.fromkeys(b" \t\n\v\f\r")) for r in left.collect()]
+                assert len(found) == len(texts) and set(found) == texts
+        finally:
+            for name in cut:
+                spark.conf.unset(name)
+
+
 def test_near_copies_find_every_link(docs, empty):
     sets = [(r.doc_id, shingles(r.text, 4)) for r in docs.collect()]
     root = list(range(len(sets)))
