@@ -2,14 +2,16 @@
 
 Spark counts the character triples of each language over all documents. They
 make a modified Kneser-Ney model, kept as sorted arrays of triple codes with
-their log probabilities. A text is rejected when its perplexity lies above its
-language's upper band (noise) or below the lower one (repetition). The bands
-come from the perplexities of all texts of the language.
+their log probabilities. Each passage of a text is scored by the model of its
+own language. A text is rejected when its perplexity lies above its language's
+upper band (noise) or below the lower one (repetition). Each band comes from how
+far the perplexities of the language's texts spread on its side.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import languages
 from .languages import _letters
 from .storage import stored
 from .words import SPACES, hash_spans, spans, text_blocks, windows, word_spans
 
 CLASSES = 128
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-# The bands' half width in natural logarithms, and what a text of one character may differ more.
-# Texts with passages in another language lie within it.
-BAND, SHORT = 1.0, 6.0
+# How many standard deviations a text may lie from its language's median, and how many a quartile does.
+BAND, QUARTILE = 4.0, 0.6745
 
 
 @cache
@@ -79,7 +81,8 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     two, _ = _smoothed(pairs, one)
     three, left = _smoothed(full, two)
     order = np.sort(codes).astype(np.int32)
-    return {"codes": order, "logs": np.log(three.reshape(-1)[order]).astype(np.float32),
+    logs = np.log(three.reshape(-1)[order])
+    return {"codes": order, "logs": logs.astype(np.float32), "mean": logs @ full.reshape(-1)[order] / counts.sum(),
             "left": np.log(left[..., 0]).astype(np.float32), "pairs": np.log(two).astype(np.float32)}
 
 
@@ -157,47 +160,72 @@ def text_counts(column: pa.Array) -> np.ndarray:
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def _passages(found: list[tuple], own: list[str], begins: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The language of each character as an index into a list: that of its passage, or ``own`` in texts without any."""
+    names, starts, at = {}, [], []
+    for (_, _, spans), lang, begin in zip(found, own, begins.tolist()):
+        at.append(names.setdefault(spans[0]["lang"] if spans else lang, len(names)))
+        starts.append(begin)
+        for span in spans[1:]:
+            at.append(names.setdefault(span["lang"], len(names)))
+            starts.append(begin + span["start"])
+    return np.repeat(np.array(at, np.int32), np.diff(starts, append=begins[-1])), list(names)
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, log perplexity and verdict of every row of ``docs``, by models of its own languages.
 
     ``base_failed`` texts have fewer than 50 words or over half their words in
-    repeated runs of three; others are ``kept`` within their language's bands.
+    repeated runs of three; others are ``kept`` within their language's bands. Bands
+    are set for what a text's characters differ from the mean of their passages'
+    languages, times the root of their number, as chance differences shrink with it.
     Null text has no words; a null lang is judged among its like. Columns besides
     doc_id, text and lang are not read.
     """
-    known = docs.sparkSession.sparkContext.broadcast(train(docs))
+    known = docs.sparkSession.sparkContext.broadcast((train(docs), languages.train(docs)))
 
     def rows(batches):
+        models, spoken = known.value
         tables = {}
         for batch in batches:
-            langs = batch.column(2)
-            logs, chars = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for lang in langs.unique().to_pylist():
-                if lang not in tables:
-                    if len(tables) >= 8:
-                        tables.clear()
-                    tables[lang] = _table(known.value[lang]) if lang in known.value else np.zeros(CLASSES ** 3)
-                own = np.flatnonzero(pc.equal(langs, lang).to_numpy(zero_copy_only=False))
-                at = 0
-                for codes, begins in _triples(batch.column(1).take(pa.array(own))):
-                    total = np.concatenate([[0], np.cumsum(tables[lang][codes], dtype=np.float64)])
-                    here = own[at:at + len(begins) - 1]
-                    logs[here], chars[here] = np.diff(total[begins]), np.diff(begins)
-                    at += len(here)
+            langs = batch.column(2).to_pylist()
+            logs, means = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+            chars = np.zeros(batch.num_rows, np.int64)
+            found = languages._identified(batch.column(1), spoken)
+            at = 0
+            for codes, begins in _triples(batch.column(1)):
+                here = slice(at, at + len(begins) - 1)
+                at = here.stop
+                passage, names = _passages(list(islice(found, len(begins) - 1)), langs[here], begins)
+                score, mean = np.zeros(len(codes)), np.zeros(len(names))
+                for k, lang in enumerate(names):
+                    if lang not in tables:
+                        if len(tables) >= 8:
+                            tables.clear()
+                        tables[lang] = _table(models[lang])
+                    own = np.flatnonzero(passage == k)
+                    score[own], mean[k] = tables[lang][codes[own]], models[lang]["mean"]
+                logs[here], means[here] = (np.diff(np.concatenate([[0], np.cumsum(x)])[begins])
+                                           for x in (score, mean[passage]))
+                chars[here] = np.diff(begins)
             counts = text_counts(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), langs, *(pa.array(counts[:, k]) for k in range(5)), pa.array(chars),
-                 pa.array(-logs / np.maximum(chars, 1))], ["doc_id", "lang", *COUNTS, "n_chars", "log_perplexity"])
+                 pa.array(-logs / np.maximum(chars, 1)), pa.array((means - logs) / np.sqrt(np.maximum(chars, 1)))],
+                ["doc_id", "lang", *COUNTS, "n_chars", "log_perplexity", "excess"])
 
     scored = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _lang()).mapInArrow(
         rows, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
-        + ", n_chars long, log_perplexity double"), "quality")
-    middle = scored.where("n_chars > 0").groupBy("lang").agg(
-        F.percentile_approx("log_perplexity", 0.5, 1000).alias("middle"))
+        + ", n_chars long, log_perplexity double, excess double"), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    within = F.abs(F.col("log_perplexity") - F.col("middle")) <= BAND + SHORT / F.sqrt(F.greatest("n_chars", F.lit(1)))
+    # Copies count once, so that many of one text do not narrow the bands.
+    quartiles = scored.where(~failed).select("lang", "excess").distinct().groupBy("lang").agg(
+        F.percentile_approx("excess", [0.25, 0.5, 0.75]).alias("q"))
+    low, middle, high = (F.col("q")[k] for k in range(3))
+    within = F.col("excess").between(middle - BAND / QUARTILE * (middle - low),
+                                     middle + BAND / QUARTILE * (high - middle))
     # A row for each language, as in the models.
-    return scored.join(F.broadcast(middle), "lang", "left").select(
+    return scored.join(F.broadcast(quartiles), "lang", "left").select(
         "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(False))).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"))
 

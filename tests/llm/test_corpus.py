@@ -169,6 +169,20 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert (both["lang"] == both["lang_pred"]).mean() > 0.97
 
 
+def test_quality_bands_tell_labelled_texts_apart(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "quality")
+    # Made-up mixed texts: a good English one, then a good French one.
+    good = table.join(labels.where("quality = 1"), "doc_id").where("length(text) between 600 and 3000").orderBy("doc_id")
+    pairs = zip(*(good.where(f"lang = '{lang}'").limit(40).collect() for lang in ("en", "fr")))
+    mixed = spark.createDataFrame([(-1 - k, f"{a.text}\n{b.text}", "en") for k, (a, b) in enumerate(pairs)], table.schema)
+    found = quality.judge(table.union(mixed)).where("not base_failed").select("doc_id", "kept")
+    kept = found.join(labels, "doc_id").groupBy("quality").agg({"kept": "count_if", "*": "count"}).collect()
+    share = {r.quality: r["count_if(kept)"] / r["count(1)"] for r in kept}
+    assert share[1] > 0.99 and share[0] < 0.6
+    assert found.where("doc_id < 0 and kept").count() >= 38
+
+
 def test_other_operators_take_odd_rows(docs, empty):
     for scan in (licences.scan, personal_data.find, quality.judge):
         assert scan(docs).count() == docs.count()
