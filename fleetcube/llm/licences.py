@@ -8,6 +8,7 @@ tag is parsed with the shunting-yard algorithm and evaluated.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -16,14 +17,43 @@ from pyspark.sql import functions as F
 
 # Phrases that are always reported, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Phrases of common notices that add labels.
+# Phrases of common notices, and names of licences, that add labels.
 NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
-    "mozilla public license": "mpl",
-    "creative commons attribution": "cc-by",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "permission to use copy modify and distribute this software for any purpose": "isc",
+    "free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "reserved",
+    "mit licensed": "mit",
+    "apache licensed": "apache", "apache software license": "apache", "under apache 2 0": "apache",
+    "gnu gpl": "gpl", "gplv2": "gpl", "gplv3": "gpl", "gpl 2 0": "gpl", "gpl 3 0": "gpl",
+    "lesser general public license": "lgpl", "library general public license": "lgpl", "gnu lgpl": "lgpl",
+    "lgplv2": "lgpl", "lgplv3": "lgpl", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl",
+    "affero general public license": "agpl", "gnu agpl": "agpl", "agplv3": "agpl", "agpl 3 0": "agpl",
+    "mozilla public license": "mpl", "mpl 1 1": "mpl", "mpl 2 0": "mpl",
+    "bsd license": "bsd", "bsd licensed": "bsd", "bsd style license": "bsd", "0bsd": "0bsd",
+    **{f"{name} clause{bsd}": "bsd" for n, word in ((2, "two"), (3, "three"), (4, "four"))
+       for name, bsd in ((f"bsd {n}", ""), (n, " bsd"), (f"bsd {word}", ""), (word, " bsd"))},
+    "isc license": "isc", "isc licensed": "isc",
+    "eclipse public license": "epl", "epl 1 0": "epl", "epl 2 0": "epl",
+    "unlicense": "unlicense",
+    "cc0": "cc0", "cc zero": "cc0", "creative commons zero": "cc0", "creativecommons org publicdomain zero": "cc0",
+    "creative commons attribution": "cc-by", "creativecommons org licenses by": "cc-by",
+    # Alone, "cc by" also stands in mails.
+    **{phrase: "cc-by" for phrase in ("under cc by", "under a cc by", "under the cc by", "license cc by", "cc by license",
+                                      *(f"cc by {v}" for v in ("1 0", "2 0", "2 5", "3 0", "4 0")))},
 }
+# Conditions that Creative Commons adds to attribution, and how they are written out.
+CONDITIONS = {"nc": ["noncommercial", "non commercial"], "sa": ["sharealike", "share alike"],
+              "nd": ["noderivatives", "no derivatives", "noderivs", "no derivs"]}
+for terms in ("nc", "sa", "nd", "nc sa", "nc nd"):
+    written = [f"cc by {terms}", f"creativecommons org licenses by {terms}",
+               *(" ".join(["creative commons attribution", *w]) for w in product(*map(CONDITIONS.get, terms.split())))]
+    NOTICES |= dict.fromkeys(written, f"cc by {terms}".replace(" ", "-"))
+# British spelling, also of the phrases that are always reported.
+NOTICES |= {phrase.replace("license", "licence"): label for phrase, label in (PHRASES | NOTICES).items()
+            if "license" in phrase.split()}
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"spdx[\W_]license[\W_]identifier\s*:?\s*([^\n]*)", re.IGNORECASE)
 SYMBOL = re.compile(r"\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*")
@@ -93,7 +123,8 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
     words = text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
     # One character a byte, so that the automaton can run over any text.
     line = f" {b' '.join(words).decode('latin-1')} " if words else ""
-    base, labels, places, proof, tagged = set(), set(), [], 0, False
+    base, labels, places, proof, tagged = set(), [], [], 0, False
+    reached = 0
     for end, phrase in automaton.iter(line):
         if phrase in PHRASES:
             base.add(PHRASES[phrase])
@@ -101,9 +132,14 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
             proof += 1
         elif phrase == TAG:
             tagged = True
-        else:
-            labels.add(NOTICES[phrase])
+        elif end - len(phrase) < reached and NOTICES[phrase].startswith(labels[-1]):
+            # The same name goes on, as from "cc by" to "cc by nc".
+            labels[-1], reached = NOTICES[phrase], end
+        elif end - len(phrase) >= reached or not labels[-1].startswith(NOTICES[phrase]):
+            labels.append(NOTICES[phrase])
+            reached = end
             proof += 1
+    labels = set(labels)
     if tagged:
         for match in TAG_LINE.finditer(text):
             ways = evaluate(match[1])

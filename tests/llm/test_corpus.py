@@ -199,6 +199,21 @@ def test_licence_expressions():
     assert [licences.evaluate(x) for x in ("", "MIT OR", "(MIT", "MIT)", "OR MIT")] == [None] * 5
 
 
+def test_licence_names_in_common_lines():
+    automaton = licences._automaton()
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY 4.0.": "cc-by", "CC-BY-SA": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd", "Released under CC0 1.0": "cc0",
+        "BSD 3-Clause License": "bsd", "The 2-clause BSD licence": "bsd", "ISC License": "isc",
+        "Eclipse Public License - v 2.0": "epl", "This is free and unencumbered software released into the public "
+        "domain.": "unlicense", "Released under the MIT Licence": "mit", "Released under the MIT License": "mit",
+        "GNU Lesser General Public License": "gpl,lgpl", "I will cc by mail, unlicensed.": "",
+    }
+    assert {line: licences.scan_text(line, automaton)[5] for line in lines} == lines
+    assert licences.scan_text("Licensed under CC BY-NC 4.0.", automaton)[6] == 0.5
+
+
 def test_inverse_poisson_has_its_mean():
     numbers = (np.arange(20_000) + 0.5) / 20_000
     for mean in (0.3, 2.0, 900.0):
