@@ -192,6 +192,28 @@ def test_other_operators_take_odd_rows(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_personal_data_without_a_fixed_form(spark, data_root):
+    # All names, numbers and credentials here are made up for the test.
+    cases = [
+        ("The password: hunter2 works.", "secret", "hunter2"), ('passphrase = "correct horse staple"', "secret",
+                                                                "correct horse staple"),
+        ("passphrase: correct horse staple", "secret", "correct horse staple"),
+        ("Please contact Alice Johnson today.", "name", "Alice Johnson"), ("I saw Dr. Miller.", "name", "Miller"),
+        ("She lives at 12 Baker Street now.", "address", "12 Baker Street"),
+        ("Er wohnt in Hauptstraße 7, 10115 Berlin.", "address", "Hauptstraße 7"),
+        ("My account number is 1234 5678 9012.", "account", "1234 5678 9012"),
+        ("IBAN GB29 NWBK 6016 1331 9268 19", "account", "GB29 NWBK 6016 1331 9268 19"),
+    ]
+    plain = ["The key to success is work.", "Note: the door is open.", "We flew to New York in May 12 years ago."]
+    made_up = [(-1 - k, text) for k, text in enumerate([*(c[0] for c in cases), *plain])]
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    rows = personal_data.find(table.union(spark.createDataFrame(made_up, table.schema))).where("doc_id < 0").collect()
+    found = {r.doc_id: [(k, made_up[-1 - r.doc_id][1][int(a):int(b)]) for k, a, b in (
+        x.split(":") for x in r.spans.split(",") if x)] for r in rows}
+    assert [c[1:] in found[-1 - k] for k, c in enumerate(cases)] == [True] * len(cases), found
+    assert [found[-1 - len(cases) - k] for k in range(len(plain))] == [[]] * len(plain)
+
+
 def test_licence_expressions():
     assert licences.evaluate("MIT OR Apache-2.0 AND GPL-2.0 WITH X") == [
         frozenset({"mit"}), frozenset({"apache-2.0", "gpl-2.0 with x"})]
