@@ -261,8 +261,11 @@ def document_languages(spark, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
     """The rows of ``docs`` of which one language covers at least the share ``least``, with all columns as they were.
 
-    ``docs`` must be a written table.
+    A model that has learned no language cannot tell texts apart, so every text with
+    a letter stays. ``docs`` must be a written table.
     """
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
 
     def judge(numbered, row):

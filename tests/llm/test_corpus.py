@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetcube.llm import (exact_copies, languages, licences, mixing, near_copies, packing, personal_data, quality,
@@ -183,6 +184,14 @@ def test_quality_bands_tell_labelled_texts_apart(spark, data_root):
     assert found.where("doc_id < 0 and kept").count() >= 38
 
 
+def test_texts_without_any_language_label_stay(spark, docs):
+    path = new_folder(spark, "test")
+    docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(path)
+    table = spark.read.parquet(path)
+    left = languages.keep_identified(table, languages.train(table)).collect()
+    assert len(left) == sum(any(map(str.isalpha, r.text or "")) for r in docs.collect()) > 0
+
+
 def test_other_operators_take_odd_rows(docs, empty):
     for scan in (licences.scan, personal_data.find, quality.judge):
         assert scan(docs).count() == docs.count()
