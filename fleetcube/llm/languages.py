@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import keep_rows
+from .workers import kept
 
 UNDETERMINED = "und"
 BITS = 16
 SWITCH_PENALTY = 12.0
 PIECE = 128
+FEW = 32  # languages for which each piece of a long document is solved for every label it could begin with
 BLOCK_CHARS = 2_000_000
+LARGEST = 16_000_000  # scores that are held at a time, but for a single longer text
 
 # First and last code points of the scripts told apart; letters elsewhere count as one more script.
 SCRIPT_RANGES = [
@@ -68,14 +71,15 @@ class _Block:
     documents: np.ndarray  # of each word
 
 
-def _blocks(column: pa.Array):
+def _blocks(column: pa.Array, chars: int = BLOCK_CHARS):
+    kept("plain text", dict)
     lower, scripts = _letters()
     column = column.fill_null("")
     ends = np.cumsum(pc.utf8_length(column).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     first = 0
     while first < len(column):
         base = ends[first - 1] if first else 0
-        last = min(max(int(np.searchsorted(ends, base + BLOCK_CHARS, "right")), first + 1), len(column))
+        last = min(max(int(np.searchsorted(ends, base + chars, "right")), first + 1), len(column))
         text = "\n".join([*column.slice(first, last - first).to_pylist(), ""])
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         letters = np.zeros(len(points) + 2, np.uint32)
@@ -135,8 +139,9 @@ def best_path(scores: np.ndarray, documents: np.ndarray, penalty: float = SWITCH
     """Label each word so that its document's scores, less ``penalty`` a change of label, are largest.
 
     ``scores`` has a row for each word; ``documents`` numbers their documents in
-    ascending order. Documents are cut into pieces of ``PIECE`` words that are
-    solved side by side for every label they could begin with, then chained.
+    ascending order. Documents are cut into pieces of ``PIECE`` words. With up to
+    ``FEW`` labels, pieces are solved side by side for every label they could begin with,
+    then chained; with more, the first pieces of all documents are solved, then the second ones, and so on.
     """
     n, k = scores.shape
     if not n:
@@ -144,6 +149,10 @@ def best_path(scores: np.ndarray, documents: np.ndarray, penalty: float = SWITCH
     new = np.flatnonzero(np.diff(documents, prepend=documents[0] - 1))
     lengths = np.diff(new, append=n)
     pieces = -(-lengths // PIECE)
+    if pieces.sum() * PIECE * k > LARGEST and len(new) > 1:
+        half = new[len(new) // 2]
+        return np.concatenate([best_path(scores[:half], documents[:half], penalty),
+                               best_path(scores[half:], documents[half:], penalty)])
     owner = np.repeat(np.arange(len(new)), pieces)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     inside = np.arange(n) - np.repeat(new, lengths)
@@ -151,9 +160,14 @@ def best_path(scores: np.ndarray, documents: np.ndarray, penalty: float = SWITCH
     padded = np.zeros((PIECE, len(owner), k), np.float32)
     padded[inside % PIECE, piece] = scores
 
-    through = np.where(np.eye(k, dtype=bool), 0, -np.inf).astype(np.float32)[None].repeat(len(owner), 0)
-    for step in padded:
-        through = np.maximum(through, through.max(2, keepdims=True) - penalty) + step[:, None, :]
+    # Only pieces that another one follows need to be known before the last pass.
+    followed = np.flatnonzero(np.append(number[1:] > 0, False))
+    through = np.zeros((len(owner), 0, 0), np.float32)
+    if k <= FEW:
+        through = np.where(np.eye(k, dtype=bool), 0, -np.inf).astype(np.float32)[None].repeat(len(followed), 0)
+        for step in padded[:, followed]:
+            through = np.maximum(through, through.max(2, keepdims=True) - penalty) + step[:, None, :]
+    at = np.cumsum(np.append(number[1:] > 0, False)) - 1
     entry = np.zeros((len(owner), k), np.float32)
     order = np.argsort(number, kind="stable")
     cuts = np.searchsorted(number[order], np.arange(int(pieces.max()) + 1))
@@ -162,17 +176,26 @@ def best_path(scores: np.ndarray, documents: np.ndarray, penalty: float = SWITCH
         own = order[i:j]
         if i:
             entry[own] = leave[own - 1] - leave[own - 1].max(1, keepdims=True)
-        leave[own] = (entry[own][:, :, None] + through[own]).max(1)
-
-    came = np.empty(padded.shape, np.uint8)
-    value, labels = entry, np.arange(k, dtype=np.uint8)
+        own = own[np.isin(own, followed)]
+        if k <= FEW:
+            leave[own] = (entry[own][:, :, None] + through[at[own]]).max(1)
+        elif len(own):
+            value = entry[own]
+            for step in padded[:, own]:
+                value = np.maximum(value, value.max(1, keepdims=True) - penalty) + step
+            leave[own] = value
+
+    label_type = np.min_scalar_type(k - 1)
+    came = np.empty(padded.shape, label_type)
+    value, labels = entry, np.arange(k, dtype=label_type)
     for t, step in enumerate(padded):
         top = value.argmax(1)
         switched = value.max(1, keepdims=True) - penalty
         came[t] = np.where(value >= switched, labels, top[:, None])
         value = np.maximum(value, switched) + step
     label = np.broadcast_to(labels, value.shape)
-    paths = np.empty(padded.shape, np.uint8)
+    leave = value
+    paths = np.empty(padded.shape, label_type)
     for t in range(PIECE - 1, -1, -1):
         paths[t] = label
         label = np.take_along_axis(came[t], label.astype(np.int64), 1)
@@ -215,7 +238,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _identified(column: pa.Array, model: LanguageModel):
     languages = model.languages
-    for block in _blocks(column):
+    for block in _blocks(column, min(BLOCK_CHARS, LARGEST // max(1, len(languages)))):
         n = len(block.starts) - 1
         if not len(block.words) or not languages:
             yield from [(UNDETERMINED, 0.0, [])] * n

@@ -199,11 +199,13 @@ def judge(docs: DataFrame) -> DataFrame:
                 passage, names = _passages(list(islice(found, len(begins) - 1)), langs[here], begins)
                 score, mean = np.zeros(len(codes)), np.zeros(len(names))
                 for k, lang in enumerate(names):
+                    own = np.flatnonzero(passage == k)
+                    if not len(own):  # a language may have no text at all, and then has no model
+                        continue
                     if lang not in tables:
                         if len(tables) >= 8:
                             tables.clear()
                         tables[lang] = _table(models[lang])
-                    own = np.flatnonzero(passage == k)
                     score[own], mean[k] = tables[lang][codes[own]], models[lang]["mean"]
                 logs[here], means[here] = (np.diff(np.concatenate([[0], np.cumsum(x)])[begins])
                                            for x in (score, mean[passage]))

@@ -11,11 +11,12 @@ import os
 import re
 import string
 import struct
-from functools import cache
 
 import numpy as np
 
-REMEMBERED = 800_000
+from .workers import kept
+
+REMEMBERED = 400_000
 LONGEST = 32  # characters of a word with digits or symbols that is worth remembering
 _SPLIT = re.compile(r"(?<=\S) ")
 
@@ -130,10 +131,9 @@ class TextEncoder:
         return b"".join([self.plain(first), *(self.plain(" " + part) for part in rest)])
 
 
-@cache
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder for each Python process, so that later tasks find words remembered."""
-    return TextEncoder(path)
+    """The encoder that this Python process keeps, so that later tasks find words remembered."""
+    return kept(("encoder", path), lambda: TextEncoder(path))
 
 
 def tokenizer_file(name: str) -> str:

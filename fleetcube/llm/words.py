@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from .workers import kept
+
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -40,6 +42,7 @@ class TextBlock:
 
 def text_blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a string column into blocks of whole documents; null counts as empty text."""
+    kept("plain text", dict)
     column = column.fill_null("").cast(pa.large_string())
     _, where, raw = column.buffers()
     offsets = np.frombuffer(where, np.int64, len(column) + 1, 8 * column.offset)

@@ -154,10 +154,10 @@ def test_section_tokens_add_up(docs):
 
 def test_best_path_reaches_the_largest_sum():
     draw = np.random.default_rng(1)
-    for n in (1, 127, 128, 129, 400):
-        scores = draw.normal(size=(n, 3)).astype(np.float32) * 5
+    for n, k in [(1, 3), (127, 3), (128, 3), (129, 3), (400, 3), (1, 300), (128, 300), (700, 300)]:
+        scores = draw.normal(size=(n, k)).astype(np.float32) * 5
         path = languages.best_path(scores, np.zeros(n, int), 6.0)
-        best = np.zeros(3)
+        best = np.zeros(k)
         for step in scores:
             best = np.maximum(best, best.max() - 6) + step
         assert abs(scores[np.arange(n), path].sum() - 6 * (np.diff(path) != 0).sum() - best.max()) < 1e-2
@@ -184,6 +184,22 @@ def test_quality_bands_tell_labelled_texts_apart(spark, data_root):
     assert found.where("doc_id < 0 and kept").count() >= 38
 
 
+def test_hundreds_of_languages(spark):
+    # Made-up languages: each has words of its own two letters.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(k, " ".join([letters[k // 26] + letters[k % 26] * 3] * 30), f"lang{k:03}", None, None) for k in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = languages.identify(docs, languages.train(docs)).collect()
+    assert all(r.lang_pred == f"lang{r.doc_id:03}" for r in found) and len(found) == 300
+
+
+def test_quality_of_languages_without_text(spark):
+    text = "The quick brown fox jumps over the lazy dog. "
+    rows = [(1, text * 3, "en", None, None), (2, None, "fr", None, None), (3, "", None, None, None)]
+    found = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_words) for r in found) == [(1, 27), (2, 0), (3, 0)]
+
+
 def test_texts_without_any_language_label_stay(spark, docs):
     path = new_folder(spark, "test")
     docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(path)
