@@ -66,6 +66,7 @@ class Aligner:
         self.is_byte = np.array([self.second.is_byte(k) for k in range(size)])
         self.second_bytes = [bytes([int(p[3:5], 16)]) if b else p.replace("\u2581", " ").encode()
                              for p, b in zip(map(self.second.id_to_piece, range(size)), self.is_byte)]
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, x))) for x in (self.first_bytes, self.second_bytes))
         self.forget()
 
     def forget(self) -> None:
@@ -111,25 +112,24 @@ class Aligner:
         text_bytes = (" " + text).encode()
         own = self.first.encode(" " + text, add_special_tokens=False)
         ids = np.array(own.ids, np.int64)
-        decoded = [self.first_bytes[k] for k in own.ids]
-        if b"".join(decoded) != text_bytes:
+        if b"".join(map(self.first_bytes.__getitem__, own.ids)) != text_bytes:
             return None
         at = np.append(np.flatnonzero((np.frombuffer(text_bytes, np.uint8) & 0xC0) != 0x80), len(text_bytes))
         spans = np.fromiter(chain.from_iterable(own.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
         ends = at[spans[:, 1]]
         # Where the next token begins within this one's last character, its bytes tell where this one ends.
         shared = np.flatnonzero(spans[1:, 0] < spans[:-1, 1])
-        ends[shared] = np.cumsum([len(b) for b in decoded])[shared]
+        ends[shared] = np.cumsum(self.first_sizes[ids])[shared]
 
         pieces = self.second.encode(text, return_type="proto").pieces
-        other = np.fromiter((p.id for p in pieces), np.int64, len(pieces))
-        decoded = [self.second_bytes[k] for k in other.tolist()]
-        if b"".join(decoded) != text_bytes:
+        found = np.array([x for piece in pieces for x in (piece.id, piece.end)], np.int64).reshape(-1, 2)
+        other = found[:, 0]
+        if b"".join(map(self.second_bytes.__getitem__, other.tolist())) != text_bytes:
             return None
         # Spans are in bytes, without the space put before the text.
-        other_ends = np.fromiter((p.end for p in pieces), np.int64, len(pieces)) + 1
+        other_ends = found[:, 1] + 1
         single = np.flatnonzero(self.is_byte[other])
-        other_ends[single] = np.cumsum([len(b) for b in decoded])[single]
+        other_ends[single] = np.cumsum(self.second_sizes[other])[single]
         return ids, ends, other, other_ends
 
     def _aligned(self, parts: list[str]) -> tuple:
