@@ -34,13 +34,30 @@ def number_runs(df: DataFrame, entity: str, order: list[str], starts: Column) ->
     return df.withColumn("run", F.sum(F.when(starts, 1).otherwise(0)).over(_within_day(entity, order)))
 
 
-def joined_over_days(pieces: DataFrame, entity: str, order: list[str], starts: Column, *sums) -> DataFrame:
-    """Aggregate ``pieces`` of runs to whole runs; ``starts`` marks pieces that continue none.
+def numbered_over_days(pieces: DataFrame, entity: str, order: list[str], starts: Column) -> DataFrame:
+    """Number whole runs as ``whole``, given ``pieces`` of them; ``starts`` marks pieces that continue none.
 
     ``starts`` may look back with ``before``. There are few pieces a day, so all of one
     entity fit a task.
     """
     w = Window.partitionBy(entity).orderBy(*order)
     marked = pieces.withColumn("before", F.lag(F.struct(*pieces.columns)).over(w))
-    numbered = marked.withColumn("whole", F.sum(F.when(starts, 1).otherwise(0)).over(w))
-    return numbered.groupBy(entity, "whole").agg(*sums).drop("whole")
+    return marked.withColumn("whole", F.sum(F.when(starts, 1).otherwise(0)).over(w)).drop("before")
+
+
+def joined_over_days(pieces: DataFrame, entity: str, order: list[str], starts: Column, *sums) -> DataFrame:
+    """Aggregate ``pieces`` of runs to whole runs, see ``numbered_over_days``."""
+    return numbered_over_days(pieces, entity, order, starts).groupBy(entity, "whole").agg(*sums).drop("whole")
+
+
+def with_previous(df: DataFrame, entity: str, order: list[str], carry: list[str]) -> DataFrame:
+    """Add ``prev``, the ``order`` and ``carry`` columns of an entity's row before, whatever day that lies in.
+
+    Rows are ordered within each day; only each day's first and last row are then ordered over all days.
+    """
+    near = with_neighbours(df, entity, order, carry)
+    edges = near.where(F.col("prev").isNull() | F.col("last_of_day"))
+    before = F.lag("rec").over(Window.partitionBy(entity).orderBy(*order))
+    firsts = edges.withColumn("before", before).where(F.col("prev").isNull()).withColumn("prev", F.col("before"))
+    columns = [*df.columns, "prev"]
+    return near.where(F.col("prev").isNotNull()).select(*columns).unionByName(firsts.select(*columns))

@@ -272,23 +272,31 @@ def route_speed_by_hour(spark: SparkSession, folder: str, s: CitySettings = DEFA
 
 # Vehicle sequences -----------------------------------------------------------
 
+def daily_trips(reports: DataFrame, gap_seconds: int) -> DataFrame:
+    """Reports with their ``day`` and the ``run`` of that day, the part of a trip that they belong to."""
+    order = ["report_time"]
+    silent = F.col("prev").isNull() | (
+        seconds_between(F.col("report_time"), F.col("prev.report_time")) > gap_seconds)
+    return number_runs(with_neighbours(reports, "vehicle_tag", order, []), "vehicle_tag", order, silent)
+
+
+def trip_apart(gap_seconds: int) -> F.Column:
+    """Whether a part of a trip, with trip_start and trip_end, belongs to another trip than the part before."""
+    return F.col("before").isNull() | (
+        seconds_between(F.col("trip_start"), F.col("before.trip_end")) > gap_seconds)
+
+
 def vehicle_trips(spark: SparkSession, folder: str, gap_seconds: int = 600, s: CitySettings = DEFAULT) -> DataFrame:
     """Split each vehicle's reports into trips at every silence longer than gap_seconds.
 
     Trips are formed within each day; those that run past midnight are then joined.
     """
-    order = ["report_time"]
     r = _reports(spark, folder, "vehicle_tag", "report_time", "speed").where(F.col("report_time").isNotNull())
-    silent = F.col("prev").isNull() | (
-        seconds_between(F.col("report_time"), F.col("prev.report_time")) > gap_seconds)
-    pieces = (number_runs(with_neighbours(r, "vehicle_tag", order, []), "vehicle_tag", order, silent)
-              .groupBy("vehicle_tag", "day", "run")
+    pieces = (daily_trips(r, gap_seconds).groupBy("vehicle_tag", "day", "run")
               .agg(F.min("report_time").alias("trip_start"), F.max("report_time").alias("trip_end"),
                    F.count(F.lit(1)).alias("n_reports"),
                    _count_if(F.coalesce(moving(F.col("speed"), s), F.lit(False))).alias("n_moving")))
-    apart = F.col("before").isNull() | (
-        seconds_between(F.col("trip_start"), F.col("before.trip_end")) > gap_seconds)
-    return joined_over_days(pieces, "vehicle_tag", ["trip_start"], apart,
+    return joined_over_days(pieces, "vehicle_tag", ["trip_start"], trip_apart(gap_seconds),
                             F.min("trip_start").alias("trip_start"), F.max("trip_end").alias("trip_end"),
                             F.sum("n_reports").alias("n_reports"), F.sum("n_moving").alias("n_moving"))
 

@@ -25,9 +25,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetcube.session import checkpoint_folder
+
 MARKER = "_COMMITTED"
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, for jobs that go on in rounds.
+
+    Like a checkpoint this cuts the lineage, so a lost executor costs no earlier round. The files
+    also tell their true size; estimates carried from round to round would grow beyond all bounds.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/fleetcube/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Version:
     number: int

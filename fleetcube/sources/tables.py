@@ -13,6 +13,10 @@ SCHEMAS = {
     "pings": PINGS_SCHEMA,
     "cube_batches": CUBE_BATCHES_SCHEMA,
     "map_requests": MAP_REQUESTS_SCHEMA,
+    # Tables of the same layout: files delivered again, whole working days, and a year of cubes of one fleet.
+    "log_corrections": LOG_LINES_SCHEMA,
+    "fleet_days": PINGS_SCHEMA,
+    "fleet_cubes": CUBE_BATCHES_SCHEMA,
 }
 
 
