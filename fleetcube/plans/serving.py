@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcube.functions.display import bucket_color, point_label, viewport_x, viewport_y
+from fleetcube.functions.geo import thousandths
 from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.joins import broadcast_if_small
 from fleetcube.operators.maps import (MapRequest, cell_totals, map_points, request_error,
@@ -148,30 +149,61 @@ def validate_map_requests(spark: SparkSession, folder: str, s: CitySettings = DE
     return validate_requests(read_map_requests(spark, folder), s)
 
 
-def slice_key():
+def slice_key(by: tuple[str, ...] = ()):
     """A text key naming a request's slice exactly, nulls included."""
-    return F.to_json(F.struct(*[F.col(c) for c in SLICE_COLUMNS]))
+    return F.to_json(F.struct(*[F.col(c) for c in (*SLICE_COLUMNS, *by)]))
 
 
-# Grain of a rolled-up cube row: grouping_id over (dayofweek, hour, longitude, latitude).
-# A summed-away dimension sets its bit: 8 for the day, 4 for the hour.
+# Grain of a rolled-up cube row: the sum of the numbers of the dimensions that are summed away.
 DAY_SUMMED, HOUR_SUMMED = 8, 4
 
 
-def cube_rollups(cube: DataFrame) -> DataFrame:
+def cube_rollups(cube: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-cell sums at four grains in one aggregation: per weekly slot, per day over all
-    hours, per hour over all days, and over everything (nulls included where summed)."""
-    keys = ["dayofweek", "hour", "longitude", "latitude"]
-    sets = [keys, ["dayofweek", "longitude", "latitude"], ["hour", "longitude", "latitude"],
-            ["longitude", "latitude"]]
-    return (cube.groupingSets(sets, *keys)
-            .agg(F.grouping_id().alias("grain"), F.sum("speed_sum").alias("speed_sum"),
+    hours, per hour over all days, and over everything (nulls included where summed).
+
+    Cubes that differ in the ``by`` columns are rolled up apart."""
+    cell = [*by, "longitude", "latitude"]
+    sets = [["dayofweek", "hour", *cell], ["dayofweek", *cell], ["hour", *cell], cell]
+    grain = F.grouping("dayofweek") * DAY_SUMMED + F.grouping("hour") * HOUR_SUMMED
+    return (cube.groupingSets(sets, "dayofweek", "hour", *cell)
+            .agg(grain.cast("long").alias("grain"), F.sum("speed_sum").alias("speed_sum"),
                  F.sum("speed_count").alias("speed_count")))
 
 
-def request_slots(slices: DataFrame) -> DataFrame:
+# Width of a map tile in grid cells. A request with a box reads the tiles that the box touches.
+TILE_CELLS = 10
+WHOLE_MAP = -1
+
+
+def _tile(x: F.Column, y: F.Column) -> F.Column:
+    """The number of the tile holding a position in thousandths of a degree, counted from the south-west of the world."""
+    columns = 360_000 // TILE_CELLS
+    return (F.floor((y + 90_000) / TILE_CELLS) * columns + F.floor((x + 180_000) / TILE_CELLS)).cast("long")
+
+
+def _with_tiles(rolled: DataFrame) -> DataFrame:
+    """Every rolled-up row twice: in its tile, and in the whole map for requests without a box."""
+    own = _tile(thousandths(F.col("longitude")), thousandths(F.col("latitude")))
+    return rolled.withColumn("tile", F.explode(F.array(F.lit(WHOLE_MAP).cast("long"), own)))
+
+
+def _box_tiles() -> F.Column:
+    """The tiles that a slice's box touches, or the whole map."""
+    def steps(low: str, high: str) -> F.Column:
+        # Less than a tile apart, so none is left out; tiles met twice are dropped.
+        return F.concat(F.sequence(F.floor(F.col(low) * 1000), F.ceil(F.col(high) * 1000), F.lit(TILE_CELLS)),
+                        F.array(F.ceil(F.col(high) * 1000)))
+
+    inside = F.array_distinct(F.flatten(F.transform(steps("latmin", "latmax"), lambda y: F.transform(
+        steps("lonmin", "lonmax"), lambda x: _tile(x, y)))))
+    return F.when(F.col("lonmin").isNull(), F.array(F.lit(WHOLE_MAP).cast("long"))).otherwise(inside)
+
+
+def request_slots(slices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Expand each slice into the rolled-up rows it reads: only filtered dimensions are
-    expanded (at most 7 days x 24 hours); an unfiltered one reads the summed grain."""
+    expanded (at most 7 days x 24 hours); an unfiltered one reads the summed grain. A
+    box is expanded into the tiles it touches."""
     day_filtered = F.col("day").isNotNull() | F.col("daymin").isNotNull()
     hour_filtered = F.col("hourmin").isNotNull()
     days = (F.when(F.col("day").isNotNull(), F.array(F.col("day") + 1))
@@ -181,36 +213,38 @@ def request_slots(slices: DataFrame) -> DataFrame:
               .otherwise(F.array(F.lit(None).cast("int"))))
     grain = (F.when(day_filtered, 0).otherwise(DAY_SUMMED)
              + F.when(hour_filtered, 0).otherwise(HOUR_SUMMED)).cast("long")
-    return (slices.select("slice", "lonmin", "lonmax", "latmin", "latmax", grain.alias("grain"),
-                          F.explode(days).alias("dayofweek"), hours.alias("hours"))
-            .select("slice", "lonmin", "lonmax", "latmin", "latmax", "grain", "dayofweek",
-                    F.explode("hours").alias("hour")))
+    kept = ["slice", *by, "lonmin", "lonmax", "latmin", "latmax"]
+    return (slices.select(*kept, grain.alias("grain"), F.explode(days).alias("dayofweek"), hours.alias("hours"),
+                          _box_tiles().alias("tiles"))
+            .select(*kept, "grain", "dayofweek", "tiles", F.explode("hours").alias("hour"))
+            .select(*kept, "grain", "dayofweek", "hour", F.explode("tiles").alias("tile")))
 
 
 def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEFAULT.direction,
-                      s: CitySettings = DEFAULT, rolled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                      s: CitySettings = DEFAULT, rolled: DataFrame | None = None,
+                      by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Answer a table of map requests in one job: (map rows by request_id, invalid requests).
 
     Identical requests are answered once. The cube is rolled up per cell at the
     four grains a request can need, each distinct slice is expanded only over
     the dimensions it filters, and the two meet in a null-safe equi-join on
-    (grain, dayofweek, hour); the box is applied to the joined rows. A slice
+    (grain, dayofweek, hour, tile), so a box meets only cells near it. A slice
     without day or hour filter therefore reads one row per cell, not one per
     slot. Each slice's map is then fanned out to the requests that asked for
     it, so a popular slice costs one map however often it is requested.
     ``rolled`` may pass the cube's rollups computed once, for repeated calls.
+    Requests only meet cube rows with equal ``by`` columns, where both have some.
     """
     checked = requests.withColumn("error", request_error(s=s))
     invalid = checked.where(F.col("error").isNotNull()).select("request_id", "error")
-    valid = checked.where(F.col("error").isNull()).withColumn("slice", slice_key())
-    slices = valid.select("slice", *SLICE_COLUMNS).dropDuplicates(["slice"])
-    slots = request_slots(slices)
+    valid = checked.where(F.col("error").isNull()).withColumn("slice", slice_key(by))
+    slices = valid.select("slice", *by, *SLICE_COLUMNS).dropDuplicates(["slice"])
+    slots = request_slots(slices, by)
     if rolled is None:
-        rolled = cube_rollups(cube.where(F.col("direction") == direction))
-    joined = rolled.join(
-        slots,
-        (rolled["grain"] == slots["grain"]) & rolled["dayofweek"].eqNullSafe(slots["dayofweek"])
-        & rolled["hour"].eqNullSafe(slots["hour"]))
+        rolled = cube_rollups(cube.where(F.col("direction") == direction), by)
+    rolled = _with_tiles(rolled)
+    joined = rolled.join(slots, [rolled[c].eqNullSafe(slots[c]) for c in ("dayofweek", "hour")]
+                         + [rolled[c] == slots[c] for c in ("grain", "tile", *by)])
     in_box = (F.col("lonmin").isNull()
               | (F.col("longitude").between(F.col("lonmin"), F.col("lonmax"))
                  & F.col("latitude").between(F.col("latmin"), F.col("latmax"))))
@@ -230,6 +264,32 @@ def speed_maps_for_requests(spark: SparkSession, folder: str, s: CitySettings =
     return answers
 
 
+def maps_as_requested(batches: DataFrame, requests: DataFrame, s: CitySettings = DEFAULT) -> DataFrame:
+    """The map each valid request got at its time, from the monthly loads in ``batches`` that had arrived by then.
+
+    ``requested_at`` meets ``loaded_at``: of each batch the latest load so far counts, even one
+    that a later load replaced. Nothing changes between two loads, so a request's maps are those of the
+    last load before it, and only the moments of loads that requests follow are built.
+    """
+    loads = batches.select("batch_id", "loaded_at").distinct()
+    next_load = F.lead("loaded_at").over(Window.partitionBy("batch_id").orderBy("loaded_at"))
+    spans = loads.withColumn("until", next_load)
+    # One row for each load, so ordering their times is a small task.
+    moments = loads.select(F.col("loaded_at").alias("known")).distinct().withColumn(
+        "next", F.lead("known").over(Window.orderBy("known")))
+    last_day = requests.agg(F.max("requested_at")).first()[0]
+    days = moments.withColumn("day_asked", F.explode(F.sequence(
+        F.to_date("known"), F.greatest(F.to_date("known"), F.to_date(F.coalesce("next", F.lit(last_day)))))))
+    asked = (requests.withColumn("day_asked", F.to_date("requested_at")).join(days, "day_asked")
+             .where((F.col("requested_at") >= F.col("known"))
+                    & (F.col("next").isNull() | (F.col("requested_at") < F.col("next")))).drop("day_asked", "next"))
+    used = asked.where(request_error(s=s).isNull()).select("known").distinct()
+    counting = used.join(spans, (F.col("loaded_at") <= F.col("known"))
+                         & (F.col("until").isNull() | (F.col("known") < F.col("until"))))
+    cubes = batches.join(counting.select("batch_id", "loaded_at", "known"), ["batch_id", "loaded_at"])
+    return maps_for_requests(cubes, asked, s=s, by=("known",))[0]
+
+
 def export_map_json(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
     """The all-day direction-0 map as JSON Lines, also written as text files to the job folder."""
     lines = map_json_lines(all_day_map(spark, folder, s=s))
