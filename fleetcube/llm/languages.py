@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import keep_rows
 from .workers import kept
 
 UNDETERMINED = "und"
@@ -285,14 +284,15 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -
     """The rows of ``docs`` of which one language covers at least the share ``least``, with all columns as they were.
 
     A model that has learned no language cannot tell texts apart, so every text with
-    a letter stays. ``docs`` must be a written table.
+    a letter stays. Rows are judged where they are read, so no text is shuffled.
     """
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
+    known, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
-    def judge(numbered, row):
-        found = identify(numbered.select(F.col(row).alias("doc_id"), "text"), model)
-        return found.select(F.col("doc_id").alias("row"), kept.alias("kept"))
+    def rows(batches):
+        for batch in batches:
+            found = _identified(batch.column(text).cast(pa.string()), known.value)
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least for lang, score, _ in found], pa.bool_()))
 
-    return keep_rows(docs, judge)
+    return docs.mapInArrow(rows, docs.schema)

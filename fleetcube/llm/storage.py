@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable
 
@@ -23,11 +24,22 @@ def stored(frame: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     that are computed again, and no lineage leads beyond it.
     """
     spark = frame.sparkSession
+    free_shuffles(spark)
     path = new_folder(spark, name)
     frame.write.option("compression", compression).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def free_shuffles(spark) -> None:
+    """Have Spark delete shuffle files that no table in use needs.
+
+    It does so once the driver has collected the frames that made them, which a
+    driver with memory to spare puts off for long, while the executors' disks fill.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The rows of ``docs``, a written table, whose number ``row`` has a true ``kept`` in what ``judge`` returns.
 
