@@ -16,7 +16,7 @@ import numpy as np
 
 from .workers import kept
 
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 LONGEST = 32  # characters of a word with digits or symbols that is worth remembering
 _SPLIT = re.compile(r"(?<=\S) ")
 

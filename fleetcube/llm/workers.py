@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable
 
+import pyarrow as pa
+
 _kept: dict[Hashable, object] = {}
 
 
@@ -18,5 +20,6 @@ def kept(name: Hashable, make: Callable[[], object]) -> object:
     """
     if name not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[name] = make()
     return _kept[name]
