@@ -18,7 +18,7 @@ from fleetcube.operators.maps import cell_totals, map_points
 from fleetcube.session import job_folder, use_utc
 from fleetcube.settings import CELL, CUBE_KEY, CUBE_SCHEMA, DEFAULT, CitySettings
 from fleetcube.sources.store import TableStore
-from fleetcube.sources.tables import read_cube_batches
+from fleetcube.sources.tables import read_cube_batches, read_table
 
 from pyspark.sql import types as T
 
@@ -32,13 +32,13 @@ SLOT_MAP_SCHEMA = T.StructType([
 ])
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
+def _current(spark: SparkSession, folder: str, table: str = "cube_batches") -> DataFrame:
     use_utc(spark)
-    return current_loads(read_cube_batches(spark, folder))
+    return current_loads(read_table(spark, folder, table))
 
 
-def _dir0(spark: SparkSession, folder: str, direction: int = DEFAULT.direction) -> DataFrame:
-    return _current(spark, folder).where(F.col("direction") == direction)
+def _dir0(spark: SparkSession, folder: str, direction: int = DEFAULT.direction, table: str = "cube_batches") -> DataFrame:
+    return _current(spark, folder, table).where(F.col("direction") == direction)
 
 
 def _sum_if(col: str, cond) -> F.Column:
@@ -216,9 +216,9 @@ def direction_split(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce(F.col("c1"), F.lit(0)).cast("long").alias("count_1"))
 
 
-def cell_monthly_speed(spark: SparkSession, folder: str) -> DataFrame:
+def cell_monthly_speed(spark: SparkSession, folder: str, table: str = "cube_batches") -> DataFrame:
     """Each direction-0 cell's speed per month, with its speed in the previous month that has data."""
-    agg = (_dir0(spark, folder).groupBy("period_start", *CELL)
+    agg = (_dir0(spark, folder, table=table).groupBy("period_start", *CELL)
            .agg(F.sum("speed_sum").alias("total"), F.sum("speed_count").alias("speed_count"))
            .select("period_start", *CELL, _rounded("total", "speed_count").alias("speed"), "speed_count"))
     w = Window.partitionBy(*CELL).orderBy("period_start")
@@ -226,15 +226,16 @@ def cell_monthly_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_speed_anomalies(spark: SparkSession, folder: str, min_months: int = 3,
-                            threshold: float = 2.0) -> DataFrame:
+                            threshold: float = 2.0, table: str = "fleet_cubes") -> DataFrame:
     """Direction-0 cells whose speed in their latest month departs from their own history.
 
     For each cell, the baseline is the mean and sample standard deviation of its
     monthly speeds before its latest month (at least ``min_months`` of them);
     ``z`` is (latest - baseline) / deviation. Cells with |z| >= ``threshold`` are
-    returned, in no set order. Windows run per cell over its months only.
+    returned, in no set order. Windows run per cell over its months only. ``table`` names
+    the monthly cubes, by default those of one part of the fleet over a year.
     """
-    monthly = cell_monthly_speed(spark, folder).select("period_start", *CELL, "speed")
+    monthly = cell_monthly_speed(spark, folder, table).select("period_start", *CELL, "speed")
     w = Window.partitionBy(*CELL).orderBy("period_start")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     scored = (monthly

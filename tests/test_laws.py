@@ -80,7 +80,7 @@ def test_monthly_anomalies_by_loop(spark, data_root):
         if len(history) >= 2 and statistics.stdev(history) > 0:
             expected[cell] = (points[-1][1] - statistics.mean(history)) / statistics.stdev(history)
     got = {(r.longitude, r.latitude): r.z
-           for r in cube_reports.monthly_speed_anomalies(spark, folder, min_months=2, threshold=0.0).collect()}
+           for r in cube_reports.monthly_speed_anomalies(spark, folder, min_months=2, threshold=0.0, table="cube_batches").collect()}
     assert expected and got.keys() == expected.keys()
     assert all(abs(got[c] - expected[c]) < 1e-6 for c in got)
 
@@ -99,5 +99,5 @@ def test_monthly_anomaly_flags_a_sudden_slowdown(spark, scratch):
               "latitude double, longitude double, speed_sum double, speed_count long")
     df = spark.createDataFrame(rows, schema).withColumn("speed_sum", F.col("speed_sum").cast("decimal(18,3)"))
     df.coalesce(1).write.parquet(f"{scratch}/cube_batches.parquet")
-    got = [(r.longitude, r.speed, r.n_months) for r in cube_reports.monthly_speed_anomalies(spark, scratch).collect()]
+    got = [(r.longitude, r.speed, r.n_months) for r in cube_reports.monthly_speed_anomalies(spark, scratch, table="cube_batches").collect()]
     assert got == [(-122.42, 12.0, 4)]
