@@ -176,7 +176,7 @@ TILE_CELLS = 10
 WHOLE_MAP = -1
 
 
-def _tile(x: F.Column, y: F.Column) -> F.Column:
+def map_tile(x: F.Column, y: F.Column) -> F.Column:
     """The number of the tile holding a position in thousandths of a degree, counted from the south-west of the world."""
     columns = 360_000 // TILE_CELLS
     return (F.floor((y + 90_000) / TILE_CELLS) * columns + F.floor((x + 180_000) / TILE_CELLS)).cast("long")
@@ -184,7 +184,7 @@ def _tile(x: F.Column, y: F.Column) -> F.Column:
 
 def _with_tiles(rolled: DataFrame) -> DataFrame:
     """Every rolled-up row twice: in its tile, and in the whole map for requests without a box."""
-    own = _tile(thousandths(F.col("longitude")), thousandths(F.col("latitude")))
+    own = map_tile(thousandths(F.col("longitude")), thousandths(F.col("latitude")))
     return rolled.withColumn("tile", F.explode(F.array(F.lit(WHOLE_MAP).cast("long"), own)))
 
 
@@ -196,7 +196,7 @@ def _box_tiles() -> F.Column:
                         F.array(F.ceil(F.col(high) * 1000)))
 
     inside = F.array_distinct(F.flatten(F.transform(steps("latmin", "latmax"), lambda y: F.transform(
-        steps("lonmin", "lonmax"), lambda x: _tile(x, y)))))
+        steps("lonmin", "lonmax"), lambda x: map_tile(x, y)))))
     return F.when(F.col("lonmin").isNull(), F.array(F.lit(WHOLE_MAP).cast("long"))).otherwise(inside)
 
 
