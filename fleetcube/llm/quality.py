@@ -1,11 +1,12 @@
 """Quality rules for whole texts, ending with perplexity under a language model of the corpus.
 
-Spark counts the character triples of each language over all documents. They
-make a modified Kneser-Ney model, kept as sorted arrays of triple codes with
-their log probabilities. Each passage of a text is scored by the model of its
-own language. A text is rejected when its perplexity lies above its language's
-upper band (noise) or below the lower one (repetition). Each band comes from how
-far the perplexities of the language's texts spread on its side.
+Two modified Kneser-Ney models judge a text. That of word pairs, counted over all
+documents, tells prose from words in no order, see ``word_pairs``. That of character
+triples tells words from noise; it has a model for each language, which scores the
+passages in that language. A text is rejected when either perplexity lies above its
+language's upper band (noise), or that of its characters below the lower one
+(repetition). Each band comes from how far the perplexities of the language's texts
+spread on its side.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from . import languages
+from . import languages, word_pairs
 from .languages import _letters
 from .storage import stored
 from .words import SPACES, hash_spans, spans, text_blocks, windows, word_spans
@@ -173,63 +174,74 @@ def _passages(found: list[tuple], own: list[str], begins: np.ndarray) -> tuple[n
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Counts, log perplexity and verdict of every row of ``docs``, by models of its own languages.
+    """Counts, perplexities and verdict of every row of ``docs``, by models of its own words and languages.
 
     ``base_failed`` texts have fewer than 50 words or over half their words in
     repeated runs of three; others are ``kept`` within their language's bands. Bands
-    are set for what a text's characters differ from the mean of their passages'
+    are set for what a text's characters and word pairs differ from the mean of their
     languages, times the root of their number, as chance differences shrink with it.
-    Null text has no words; a null lang is judged among its like. Columns besides
-    doc_id, text and lang are not read.
+    ``perplexity`` is that of a word after the one before it, ``char_perplexity`` that of a character.
+    Null text has no words; a null lang is judged among its like. Repeated rows are judged alike. Columns besides
+    doc_id, text and lang are not read. ``docs`` must give the same rows in the same order when read again,
+    as written tables do.
     """
+    texts = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"), _lang())
     known = docs.sparkSession.sparkContext.broadcast((train(docs), languages.train(docs)))
+    tables = {}
 
-    def rows(batches):
+    def describe(batch):
         models, spoken = known.value
-        tables = {}
-        for batch in batches:
-            langs = batch.column(2).to_pylist()
-            logs, means = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            chars = np.zeros(batch.num_rows, np.int64)
-            found = languages._identified(batch.column(1), spoken)
-            at = 0
-            for codes, begins in _triples(batch.column(1)):
-                here = slice(at, at + len(begins) - 1)
-                at = here.stop
-                passage, names = _passages(list(islice(found, len(begins) - 1)), langs[here], begins)
-                score, mean = np.zeros(len(codes)), np.zeros(len(names))
-                for k, lang in enumerate(names):
-                    own = np.flatnonzero(passage == k)
-                    if not len(own):  # a language may have no text at all, and then has no model
-                        continue
-                    if lang not in tables:
-                        if len(tables) >= 8:
-                            tables.clear()
-                        tables[lang] = _table(models[lang])
-                    score[own], mean[k] = tables[lang][codes[own]], models[lang]["mean"]
-                logs[here], means[here] = (np.diff(np.concatenate([[0], np.cumsum(x)])[begins])
-                                           for x in (score, mean[passage]))
-                chars[here] = np.diff(begins)
-            counts = text_counts(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), langs, *(pa.array(counts[:, k]) for k in range(5)), pa.array(chars),
-                 pa.array(-logs / np.maximum(chars, 1)), pa.array((means - logs) / np.sqrt(np.maximum(chars, 1)))],
-                ["doc_id", "lang", *COUNTS, "n_chars", "log_perplexity", "excess"])
-
-    scored = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _lang()).mapInArrow(
-        rows, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
-        + ", n_chars long, log_perplexity double, excess double"), "quality")
+        langs = batch.column(2).to_pylist()
+        logs, means = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+        chars = np.zeros(batch.num_rows, np.int64)
+        found = languages._identified(batch.column(0), spoken)
+        at = 0
+        for codes, begins in _triples(batch.column(0)):
+            here = slice(at, at + len(begins) - 1)
+            at = here.stop
+            passage, names = _passages(list(islice(found, len(begins) - 1)), langs[here], begins)
+            score, mean = np.zeros(len(codes)), np.zeros(len(names))
+            for k, lang in enumerate(names):
+                own = np.flatnonzero(passage == k)
+                if not len(own):  # a language may have no text at all, and then has no model
+                    continue
+                if lang not in tables:
+                    if len(tables) >= 8:
+                        tables.clear()
+                    tables[lang] = _table(models[lang])
+                score[own], mean[k] = tables[lang][codes[own]], models[lang]["mean"]
+            logs[here], means[here] = (np.diff(np.concatenate([[0], np.cumsum(x)])[begins])
+                                       for x in (score, mean[passage]))
+            chars[here] = np.diff(begins)
+        counts = text_counts(batch.column(0))
+        return pa.RecordBatch.from_arrays(
+            [batch.column(1), batch.column(2), *(pa.array(counts[:, k]) for k in range(5)),
+             pa.array(-logs / np.maximum(chars, 1)), pa.array((means - logs) / np.sqrt(np.maximum(chars, 1)))],
+            ["doc_id", "lang", *COUNTS, "log_perplexity", "excess"])
+
+    fields = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", log_perplexity double, excess double"
+    scored = stored(word_pairs.score(texts, word_pairs.learn(texts.select("text")), describe, fields), "quality")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    # Copies count once, so that many of one text do not narrow the bands.
-    quartiles = scored.where(~failed).select("lang", "excess").distinct().groupBy("lang").agg(
-        F.percentile_approx("excess", [0.25, 0.5, 0.75]).alias("q"))
-    low, middle, high = (F.col("q")[k] for k in range(3))
-    within = F.col("excess").between(middle - BAND / QUARTILE * (middle - low),
-                                     middle + BAND / QUARTILE * (high - middle))
+    usual = scored.where(~failed).groupBy("lang").agg((F.sum("logs") / F.sum("n_pairs")).alias("usual"))
     # A row for each language, as in the models.
+    scored = scored.join(F.broadcast(usual), "lang", "left").withColumn(
+        "pair_excess", (F.col("usual") * F.col("n_pairs") - F.col("logs")) / F.sqrt(F.greatest("n_pairs", F.lit(1))))
+    # Copies count once, so that many of one text do not narrow the bands.
+    measures = ["excess", "pair_excess"]
+    quartiles = scored.where(~failed).select("lang", *measures).distinct().groupBy("lang").agg(
+        *(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"{c}_quartiles") for c in measures))
+
+    def within(measure, sides):
+        low, middle, high = (F.col(f"{measure}_quartiles")[k] for k in range(3))
+        above = F.col(measure) >= middle - BAND / QUARTILE * (middle - low)
+        return (F.col(measure) <= middle + BAND / QUARTILE * (high - middle)) & (above if sides == 2 else F.lit(True))
+
+    # Pairs that are all too usual mark a copy of other texts, which may be a good one.
+    kept = ~failed & F.coalesce(within("excess", 2) & within("pair_excess", 1), F.lit(False))
     return scored.join(F.broadcast(quartiles), "lang", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(False))).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"))
+        "doc_id", *COUNTS, failed.alias("base_failed"), kept.alias("kept"),
+        F.exp(-F.col("logs") / F.greatest("n_pairs", F.lit(1))).alias("perplexity"),
+        F.exp("log_perplexity").alias("char_perplexity"))
 
 
 def document_quality(spark, folder: str) -> DataFrame:
