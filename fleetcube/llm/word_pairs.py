@@ -4,7 +4,8 @@ Each pair is a 32-bit hash of two word numbers. The model is a table of parts,
 each a range of hashes as one sorted array with its counts. It grows with the
 corpus and never lies in one place: texts send the pairs they hold to the
 parts, are scored there by search in the sorted arrays, and get back a sum for each
-part. Words outside the vocabulary are told apart by their length.
+part. A fixed number of the most common pairs, kept as one more such array, is known to all
+tasks and need not be sent. Words outside the vocabulary are told apart by their length.
 
 A text's own pairs do not speak for it: they are taken off the counts before it
 is scored, so words in an order that no other text has score badly.
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .batches import runs
@@ -27,6 +28,7 @@ from .words import TextBlock, hash_spans, text_blocks, word_spans
 VOCABULARY = 65_000
 WORDS = 1 << 16  # numbers of words: the vocabulary, then unknown words by length
 PART_WORDS = 4_000_000  # words of the corpus for each part of the model
+COMMON = 250_000  # pairs that all tasks know
 HELD = 4_000_000  # distinct hashes that a task holds before it sends their counts on
 # Multiplying by an odd number scrambles 32-bit values one to one.
 SCRAMBLE, RESTORE = np.uint32(0x9E3779B1), np.uint32(pow(0x9E3779B1, -1, 1 << 32))
@@ -39,6 +41,7 @@ class PairModel:
     parts: int
     table: DataFrame  # part, keys, counts, total
     stats: np.ndarray  # STATS, word number
+    common: tuple[np.ndarray, np.ndarray]  # keys and counts of the most common pairs
     copies: dict[int, int]  # parts asked for so often that several tasks answer
 
 
@@ -115,10 +118,10 @@ def learn(texts: DataFrame) -> PairModel:
 
     counted = texts.mapInArrow(words_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # One total for all words, and the most common ones: a fixed number, however large the corpus is.
-    counted = stored(counted, "words")
-    n_words = counted.agg(F.sum("n")).first()[0] or 0
-    words = np.sort(counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()["word"].to_numpy())
-    parts = max(1, -(-n_words // PART_WORDS))
+    seen = Observation()
+    common = counted.observe(seen, F.sum("n").alias("n_words")).orderBy(F.desc("n"), "word").limit(VOCABULARY)
+    words = np.sort(common.toArrow()["word"].to_numpy())
+    parts = max(1, -(-(seen.get["n_words"] or 0) // PART_WORDS))
 
     def rows(keys, counts):
         cuts = _cuts(keys, parts)
@@ -143,13 +146,28 @@ def learn(texts: DataFrame) -> PairModel:
     table = stored(texts.mapInArrow(pairs_counted, fields).repartition("part").sortWithinPartitions("part")
                    .mapInArrow(joined, fields), "word-pairs")
     large = table.where(F.col("total") > 2 * PART_WORDS).select("part", "total").collect()
-    return PairModel(words, parts, table, _statistics(table), {r.part: -(-r.total // PART_WORDS) for r in large})
+    return PairModel(words, parts, table, _statistics(table), _most_common(table), {r.part: -(-r.total // PART_WORDS) for r in large})
 
 
 def _counts(raw: bytes) -> np.ndarray:
     return np.diff(unpacked(raw), prepend=np.uint32(0)).astype(np.int64)
 
 
+def _most_common(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def largest(batches):
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            for own, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                keys, counts = np.concatenate([keys, unpacked(own)]), np.concatenate([counts, _counts(n)])
+                top = np.argsort(-counts, kind="stable")[:COMMON]
+                keys, counts = keys[top], counts[top]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    found = (table.select("keys", "counts").mapInArrow(largest, "key long, n long")
+             .orderBy(F.desc("n"), "key").limit(COMMON).toArrow().sort_by("key"))
+    return found["key"].to_numpy().astype(np.uint32), found["n"].to_numpy()
+
+
 def _statistics(table: DataFrame) -> np.ndarray:
     """For each word: how often and in how many pairs it comes first, by their counts, and in how many it comes second."""
     def summed(batches):
@@ -200,7 +218,7 @@ def score(docs: DataFrame, model: PairModel, describe, fields: str) -> DataFrame
     ``docs`` has the texts first. ``describe`` takes its Arrow batch and returns one with a row for each of its
     rows and the columns ``fields``. ``docs`` must give the same rows in the same order when a task runs again.
     """
-    known = docs.sparkSession.sparkContext.broadcast((model.words, model.stats, model.copies))
+    known = docs.sparkSession.sparkContext.broadcast((model.words, model.stats, model.copies, model.common))
     parts = model.parts
     names = ["part", "copy", "kind", "block", "keys", "owners", "counts"]
     row = "part int, copy int, kind int, block long, keys binary, owners binary, counts binary"
@@ -210,21 +228,29 @@ def score(docs: DataFrame, model: PairModel, describe, fields: str) -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def asked(batches):
-        words, _, copies = known.value
+        words, stats, copies, (common, common_counts) = known.value
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             told = describe(batch)
             for block in text_blocks(batch.column(0), lower=True):
                 keys, owner = _pairs(block, words)
+                n_pairs = np.bincount(owner, minlength=len(block))
+                both, counts = np.unique(keys.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64),
+                                         return_counts=True)
+                keys, owner = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
+                logs = np.zeros(len(block))
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+                    told_here = common[at] == keys
+                    logs = np.bincount(owner[told_here], counts[told_here] * log_probabilities(
+                        keys[told_here], common_counts[at[told_here]], counts[told_here], stats), len(block))
+                    keys, owner, counts = keys[~told_here], owner[~told_here], counts[~told_here]
                 sink = pa.BufferOutputStream()
-                own = told.slice(block.first, len(block)).append_column(
-                    "n_pairs", pa.array(np.bincount(owner, minlength=len(block))))
+                own = told.slice(block.first, len(block)).append_column("n_pairs", pa.array(n_pairs))
+                own = own.append_column("logs", pa.array(logs))
                 with pa.ipc.new_stream(sink, own.schema) as out:
                     out.write_batch(own)
                 yield table([(number % parts, 0, 1, number, sink.getvalue().to_pybytes(), None, None)], names, kinds)
-                both, counts = np.unique(keys.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64),
-                                         return_counts=True)
-                keys, owner = (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32)
                 cuts = _cuts(keys, parts)
                 rows = []
                 for part in np.flatnonzero(np.diff(cuts)).tolist():
@@ -259,10 +285,10 @@ def score(docs: DataFrame, model: PairModel, describe, fields: str) -> DataFrame
         for answers in runs(batches, ["block"]):
             head, *sums = zip(answers["owners"].to_pylist(), answers["sent"].to_pylist())
             told = pa.ipc.open_stream(head[1]).read_next_batch()
-            logs = np.zeros(told.num_rows)
+            logs = told["logs"].to_numpy().copy()
             for owners, sent in sums:
                 logs[unpacked(owners)] += np.frombuffer(sent, np.float32)
-            yield told.append_column("logs", pa.array(logs))
+            yield told.set_column(told.num_columns - 1, "logs", pa.array(logs))
 
     copies = F.lit(1)
     for part, n in model.copies.items():

@@ -49,10 +49,11 @@ def plainly(texts):
     return result
 
 
-@pytest.mark.parametrize("part_words", [150, word_pairs.PART_WORDS])
-def test_equals_plain_counting(spark, monkeypatch, part_words):
+@pytest.mark.parametrize("part_words, common", [(150, 0), (150, 20), (word_pairs.PART_WORDS, word_pairs.COMMON)])
+def test_equals_plain_counting(spark, monkeypatch, part_words, common):
     # Many parts, of which frequent pairs make some so large that several tasks answer for them.
     monkeypatch.setattr(word_pairs, "PART_WORDS", part_words)
+    monkeypatch.setattr(word_pairs, "COMMON", common)
     draw = random.Random(3)
     words = [f"w{k}" for k in range(60)]
     texts = [" ".join(draw.choices(words, [1 / (k + 1) for k in range(60)], k=draw.randint(0, 90))) for _ in range(80)]
