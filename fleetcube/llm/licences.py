@@ -124,11 +124,15 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
     # One character a byte, so that the automaton can run over any text.
     line = f" {b' '.join(words).decode('latin-1')} " if words else ""
     base, labels, places, proof, tagged = set(), [], [], 0, False
-    reached = 0
+    reached = at = word = 0
     for end, phrase in automaton.iter(line):
         if phrase in PHRASES:
             base.add(PHRASES[phrase])
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            # Words are counted on from the last phrase, or back where a longer phrase began earlier.
+            start = end - len(phrase) - 1
+            word += line.count(" ", at, start) - line.count(" ", start, at)
+            at = start
+            places.append(word)
             proof += 1
         elif phrase == TAG:
             tagged = True

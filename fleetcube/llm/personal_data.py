@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Where a run of digits begins no address, none begins within it.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"[A-Za-z0-9_/+-]*[0-9][A-Za-z0-9_/+-]*")
@@ -184,8 +186,17 @@ def candidates(text: str, taken: list[tuple[str, int, int]]):
     if DIGIT.search(text):
         found += [(_account_votes, m.span()) for m in ACCOUNT.finditer(text) if sum(map(str.isdigit, m[0])) >= 8]
         found += [(_address_votes, m.span()) for m in ADDRESS.finditer(text)]
+    # Fixed spans joined where they overlap, so that the first one ending behind a start is the only one to look at.
+    starts, ends = [], []
+    for a, b in sorted((a, b) for _, a, b in taken):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     for votes, (start, end) in found:
-        if end > start and not any(a < end and start < b for _, a, b in taken):
+        near = bisect_right(ends, start)
+        if end > start and (near == len(ends) or starts[near] >= end):
             kind, bits = votes(text, start, end)
             if any(bits[:3]):
                 yield start, end, WEAK.index(kind) << 6 | sum(bool(bit) << k for k, bit in enumerate(bits))
