@@ -57,7 +57,8 @@ def level_changes(cube: DataFrame, penalty: float = 16.0, direction: int = DEFAU
     before = Window.partitionBy(*CELL).orderBy("period_start")
     step = (F.col("off") - F.lag("off").over(before)) ** 2 / (1 / F.col("n") + 1 / F.lag("n").over(before))
     noise = months.select(step.alias("step")).agg((F.percentile_approx("step", 0.5) / MEDIAN_SQUARE).alias("noise"))
-    series = (months.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct("period_start", "n", "speed", "off"))).alias("m"))
+    series = (months.groupBy(*CELL)
+              .agg(F.sort_array(F.collect_list(F.struct("period_start", "n", "speed", "off"))).alias("m"))
               .where(F.size("m") > 1).crossJoin(F.broadcast(noise))  # a single row
               .select(*CELL, "noise", *(F.col(f"m.{c}").alias(c) for c in ("period_start", "n", "speed", "off"))))
 
@@ -71,12 +72,13 @@ def level_changes(cube: DataFrame, penalty: float = 16.0, direction: int = DEFAU
                 for begin, at, end in zip([0, *cuts], cuts, [*cuts[1:], len(n)]):
                     old, new = slice(begin, at), slice(at, end)
                     change = np.average(off[new], weights=n[new]) - np.average(off[old], weights=n[old])
-                    found.append((row["longitude"], row["latitude"], row["period_start"][at],
-                                  np.average(speed[old], weights=n[old]), np.average(speed[new], weights=n[new]), change,
+                    speeds = [np.average(speed[level], weights=n[level]) for level in (old, new)]
+                    found.append((row["longitude"], row["latitude"], row["period_start"][at], *speeds, change,
                                   abs(change) / np.sqrt(noise / n[old].sum() + noise / n[new].sum())))
             kinds = [pa.float64(), pa.float64(), pa.date32(), *[pa.float64()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 7, kinds)],
-                                             [*CELL, "period_start", "speed_before", "speed_after", "change", "deviations"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 7, kinds)],
+                [*CELL, "period_start", "speed_before", "speed_after", "change", "deviations"])
 
     return series.mapInArrow(changes, "longitude double, latitude double, period_start date, speed_before double, "
                                       "speed_after double, change double, deviations double")

@@ -157,3 +157,20 @@ def test_forecast_beats_flat_mean_on_held_out_month(spark):
                      F.sum(F.abs(F.col("actual") - F.lit(city)) * F.col("w")).alias("flat")).first()
     assert scored.count() == test.count()
     assert res.model < 0.6 * res.flat
+
+
+def test_forecast_beats_cell_means_on_stored_cubes(spark, data_root):
+    """The last of thirteen stored months, forecast from the twelve before it."""
+    from fleetcube.operators.cube import current_loads
+    from fleetcube.sources.tables import read_table
+
+    cell = ["longitude", "latitude"]
+    cube = current_loads(read_table(spark, f"{data_root}/sf0.1", "fleet_cubes")).where("direction = 0 and hour is not null")
+    last = cube.agg(F.max("period_start")).first()[0]
+    train = cube.where(F.col("period_start") < F.lit(last))
+    means = train.groupBy(*cell).agg((F.sum("speed_sum") / F.sum("speed_count")).cast("double").alias("mean"))
+    scored = (cube.where(F.col("period_start") == F.lit(last))
+              .join(spatial.forecast_slot_speeds(train), ["dayofweek", "hour", *cell]).join(means, cell))
+    actual = (F.col("speed_sum") / F.col("speed_count")).cast("double")
+    missed = scored.agg(*(F.sum(F.abs(actual - F.col(c)) * F.col("speed_count")).alias(c) for c in ("speed", "mean"))).first()
+    assert 0 < missed.speed < 0.97 * missed["mean"]
