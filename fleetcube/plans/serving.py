@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcube.functions.display import bucket_color, point_label, viewport_x, viewport_y
-from fleetcube.functions.geo import thousandths
+from fleetcube.functions.geo import project_x, project_y
+from fleetcube.functions.speed import floor_div, speed_bucket
 from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.joins import broadcast_if_small
 from fleetcube.operators.maps import (MapRequest, cell_totals, map_points, request_error,
                                       select_cube, speed_map)
+from fleetcube.operators.slices import slice_sums, tile_extents
 from fleetcube.plans.cube_reports import MERGED_SCHEMA, build_display_cube, merge_cube_batches
 from fleetcube.plans.logs import build_cube
 from fleetcube.session import job_folder, use_utc
-from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, CitySettings
+from fleetcube.settings import CELL, CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, CitySettings
 from fleetcube.sources.sinks import map_json_lines
 from fleetcube.sources.store import TableStore
 from fleetcube.sources.tables import read_cube_batches, read_map_requests
@@ -149,28 +151,15 @@ def validate_map_requests(spark: SparkSession, folder: str, s: CitySettings = DE
     return validate_requests(read_map_requests(spark, folder), s)
 
 
-def slice_key(by: tuple[str, ...] = ()):
+def slice_key():
     """A text key naming a request's slice exactly, nulls included."""
-    return F.to_json(F.struct(*[F.col(c) for c in (*SLICE_COLUMNS, *by)]))
+    return F.to_json(F.struct(*[F.col(c) for c in SLICE_COLUMNS]))
 
 
 # Grain of a rolled-up cube row: the sum of the numbers of the dimensions that are summed away.
 DAY_SUMMED, HOUR_SUMMED = 8, 4
 
 
-def cube_rollups(cube: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per-cell sums at four grains in one aggregation: per weekly slot, per day over all
-    hours, per hour over all days, and over everything (nulls included where summed).
-
-    Cubes that differ in the ``by`` columns are rolled up apart."""
-    cell = [*by, "longitude", "latitude"]
-    sets = [["dayofweek", "hour", *cell], ["dayofweek", *cell], ["hour", *cell], cell]
-    grain = F.grouping("dayofweek") * DAY_SUMMED + F.grouping("hour") * HOUR_SUMMED
-    return (cube.groupingSets(sets, "dayofweek", "hour", *cell)
-            .agg(grain.cast("long").alias("grain"), F.sum("speed_sum").alias("speed_sum"),
-                 F.sum("speed_count").alias("speed_count")))
-
-
 # Width of a map tile in grid cells. A request with a box reads the tiles that the box touches.
 TILE_CELLS = 10
 WHOLE_MAP = -1
@@ -182,12 +171,6 @@ def map_tile(x: F.Column, y: F.Column) -> F.Column:
     return (F.floor((y + 90_000) / TILE_CELLS) * columns + F.floor((x + 180_000) / TILE_CELLS)).cast("long")
 
 
-def _with_tiles(rolled: DataFrame) -> DataFrame:
-    """Every rolled-up row twice: in its tile, and in the whole map for requests without a box."""
-    own = map_tile(thousandths(F.col("longitude")), thousandths(F.col("latitude")))
-    return rolled.withColumn("tile", F.explode(F.array(F.lit(WHOLE_MAP).cast("long"), own)))
-
-
 def _box_tiles() -> F.Column:
     """The tiles that a slice's box touches, or the whole map."""
     def steps(low: str, high: str) -> F.Column:
@@ -200,7 +183,7 @@ def _box_tiles() -> F.Column:
     return F.when(F.col("lonmin").isNull(), F.array(F.lit(WHOLE_MAP).cast("long"))).otherwise(inside)
 
 
-def request_slots(slices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def request_slots(slices: DataFrame) -> DataFrame:
     """Expand each slice into the rolled-up rows it reads: only filtered dimensions are
     expanded (at most 7 days x 24 hours); an unfiltered one reads the summed grain. A
     box is expanded into the tiles it touches."""
@@ -213,7 +196,7 @@ def request_slots(slices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
               .otherwise(F.array(F.lit(None).cast("int"))))
     grain = (F.when(day_filtered, 0).otherwise(DAY_SUMMED)
              + F.when(hour_filtered, 0).otherwise(HOUR_SUMMED)).cast("long")
-    kept = ["slice", *by, "lonmin", "lonmax", "latmin", "latmax"]
+    kept = ["slice", "lonmin", "lonmax", "latmin", "latmax"]
     return (slices.select(*kept, grain.alias("grain"), F.explode(days).alias("dayofweek"), hours.alias("hours"),
                           _box_tiles().alias("tiles"))
             .select(*kept, "grain", "dayofweek", "tiles", F.explode("hours").alias("hour"))
@@ -221,39 +204,25 @@ def request_slots(slices: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEFAULT.direction,
-                      s: CitySettings = DEFAULT, rolled: DataFrame | None = None,
-                      by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                      s: CitySettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Answer a table of map requests in one job: (map rows by request_id, invalid requests).
 
-    Identical requests are answered once. The cube is rolled up per cell at the
-    four grains a request can need, each distinct slice is expanded only over
-    the dimensions it filters, and the two meet in a null-safe equi-join on
-    (grain, dayofweek, hour, tile), so a box meets only cells near it. A slice
-    without day or hour filter therefore reads one row per cell, not one per
-    slot. Each slice's map is then fanned out to the requests that asked for
-    it, so a popular slice costs one map however often it is requested.
-    ``rolled`` may pass the cube's rollups computed once, for repeated calls.
-    Requests only meet cube rows with equal ``by`` columns, where both have some.
+    Where ``cube`` has a column ``moment``, a request sees the rows up to its own ``moment``.
     """
     checked = requests.withColumn("error", request_error(s=s))
     invalid = checked.where(F.col("error").isNotNull()).select("request_id", "error")
-    valid = checked.where(F.col("error").isNull()).withColumn("slice", slice_key(by))
-    slices = valid.select("slice", *by, *SLICE_COLUMNS).dropDuplicates(["slice"])
-    slots = request_slots(slices, by)
-    if rolled is None:
-        rolled = cube_rollups(cube.where(F.col("direction") == direction), by)
-    rolled = _with_tiles(rolled)
-    joined = rolled.join(slots, [rolled[c].eqNullSafe(slots[c]) for c in ("dayofweek", "hour")]
-                         + [rolled[c] == slots[c] for c in ("grain", "tile", *by)])
-    in_box = (F.col("lonmin").isNull()
-              | (F.col("longitude").between(F.col("lonmin"), F.col("lonmax"))
-                 & F.col("latitude").between(F.col("latmin"), F.col("latmax"))))
-    slice_maps = map_points(cell_totals(joined.where(in_box).select("slice", "longitude", "latitude",
-                                                                    "speed_sum", "speed_count"),
-                                        by=("slice",)), by=("slice",), s=s)
-    asked = broadcast_if_small(valid.select("request_id", "slice"))
-    answers = slice_maps.join(asked, "slice").select("request_id", *MAP_COLUMNS)
-    return answers, invalid
+    valid, rows = checked.where(F.col("error").isNull()), cube.where(F.col("direction") == direction)
+    if "moment" not in cube.columns:
+        valid, rows = (df.withColumn("moment", F.lit(0)) for df in (valid, rows))
+    # Positions are worked out once for a cell, not for each of its answers.
+    cells = slice_sums(rows, valid, broadcast_if_small(tile_extents(rows))).select(
+        project_x(F.col("longitude"), s).cast("double").alias("x"), project_y(F.col("latitude"), s).cast("double").alias("y"),
+        *CELL, "answers")
+    total, n = F.col("total"), F.col("n")
+    answers = cells.select("x", "y", *CELL, F.inline("answers")).select(
+        "request_id", "x", "y", speed_bucket(total, n * 1000).alias("bucket"), *CELL,
+        (floor_div(total * 2 + n, n * 2) / F.lit(1000.0)).alias("speed"))
+    return answers.select("request_id", *MAP_COLUMNS), invalid
 
 
 def speed_maps_for_requests(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:
@@ -268,26 +237,17 @@ def maps_as_requested(batches: DataFrame, requests: DataFrame, s: CitySettings =
     """The map each valid request got at its time, from the monthly loads in ``batches`` that had arrived by then.
 
     ``requested_at`` meets ``loaded_at``: of each batch the latest load so far counts, even one
-    that a later load replaced. Nothing changes between two loads, so a request's maps are those of the
-    last load before it, and only the moments of loads that requests follow are built.
+    that a later load replaced. A load's rows are therefore added when it arrives and taken back when the next
+    load of its batch does, so each is read once however many loads there are.
     """
     loads = batches.select("batch_id", "loaded_at").distinct()
-    next_load = F.lead("loaded_at").over(Window.partitionBy("batch_id").orderBy("loaded_at"))
-    spans = loads.withColumn("until", next_load)
-    # One row for each load, so ordering their times is a small task.
-    moments = loads.select(F.col("loaded_at").alias("known")).distinct().withColumn(
-        "next", F.lead("known").over(Window.orderBy("known")))
-    last_day = requests.agg(F.max("requested_at")).first()[0]
-    days = moments.withColumn("day_asked", F.explode(F.sequence(
-        F.to_date("known"), F.greatest(F.to_date("known"), F.to_date(F.coalesce("next", F.lit(last_day)))))))
-    asked = (requests.withColumn("day_asked", F.to_date("requested_at")).join(days, "day_asked")
-             .where((F.col("requested_at") >= F.col("known"))
-                    & (F.col("next").isNull() | (F.col("requested_at") < F.col("next")))).drop("day_asked", "next"))
-    used = asked.where(request_error(s=s).isNull()).select("known").distinct()
-    counting = used.join(spans, (F.col("loaded_at") <= F.col("known"))
-                         & (F.col("until").isNull() | (F.col("known") < F.col("until"))))
-    cubes = batches.join(counting.select("batch_id", "loaded_at", "known"), ["batch_id", "loaded_at"])
-    return maps_for_requests(cubes, asked, s=s, by=("known",))[0]
+    spans = loads.withColumn("until", F.lead("loaded_at").over(Window.partitionBy("batch_id").orderBy("loaded_at")))
+    events = F.array(F.struct(F.col("loaded_at").alias("moment"), F.lit(1).alias("sign")),
+                     F.struct(F.col("until").alias("moment"), F.lit(-1).alias("sign")))
+    changes = (batches.join(spans.select("batch_id", "loaded_at", F.inline(events)).where(F.col("moment").isNotNull()),
+                            ["batch_id", "loaded_at"])
+               .withColumns({c: F.col(c) * F.col("sign") for c in ("speed_sum", "speed_count")}))
+    return maps_for_requests(changes, requests.withColumn("moment", F.col("requested_at")), s=s)[0]
 
 
 def export_map_json(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:

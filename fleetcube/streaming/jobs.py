@@ -20,10 +20,10 @@ from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layou
 from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.feed import DELIVERY_ORDER, first_rows
 from fleetcube.operators.observations import observations_from_lines, observations_from_reports
-from fleetcube.plans.serving import cube_rollups, maps_for_requests
-from fleetcube.session import checkpoint_folder, job_folder, use_utc
+from fleetcube.plans.serving import maps_for_requests
+from fleetcube.session import job_folder, use_utc
 from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
-from fleetcube.sources.store import TableStore
+from fleetcube.sources.store import TableStore, settled
 from fleetcube.sources.tables import read_cube_batches
 from fleetcube.streaming.sources import PINGS_TABLE, log_file_stream, ping_stream, request_stream
 from fleetcube.streaming.state import latest_or_empty, run_folding_stream
@@ -359,14 +359,11 @@ def stream_requests_answered(spark: SparkSession, folder: str, max_files: int |
     """Answer map requests as they arrive, each once, against the static current cube;
     invalid requests go to a side output with their error group."""
     store, checkpoint = _paths(spark, "stream_requests", folder)
-    cube = current_cube_rows(read_cube_batches(spark, folder))
-    # The cube is static while the stream runs: roll it up once and keep the result
-    # in the checkpoint folder, so each micro-batch only joins its requests to it.
-    checkpoint_folder(spark)
-    rolled = cube_rollups(cube.where(F.col("direction") == DEFAULT.direction)).checkpoint()
+    # The cube is static while the stream runs, so its current rows are picked once.
+    cube = settled(current_cube_rows(read_cube_batches(spark, folder)).where(F.col("direction") == s.direction))
 
     def fold(batch, batch_id, st):
-        answers, invalid = maps_for_requests(cube, batch, s=s, rolled=rolled)
+        answers, invalid = maps_for_requests(cube, batch, s.direction, s)
         return {"answers": (answers.select("request_id", *MAP_COLUMNS), []), "invalid": (invalid, [])}
 
     run_folding_stream(request_stream(spark, folder, max_files), store, checkpoint, fold)
