@@ -71,3 +71,15 @@ def test_requests_see_the_loads_of_their_time(tables):
     # Every load is read once, not once for each later load, and no answer is shuffled.
     plan = plan_of(answers).partition("MapInArrow")
     assert plan[1] and "Exchange" not in plan[0]
+
+
+def test_answers_are_final_where_they_are_made(tables):
+    batches, requests, asked, table = tables
+    latest = batches.where("batch_id <> 1 or loaded_at > timestamp'2016-01-20'")
+    answers, invalid = serving.maps_for_requests(latest, table)
+    alone = [sorted(map(tuple, speed_map(latest, r).collect())) if r.error() is None else [] for r in asked]
+    assert maps(answers) == {r["request_id"]: m for i, r in enumerate(requests) if (m := alone[i % len(asked)])}
+    assert {r.error for r in invalid.collect()} == {"day"}
+    # Nothing is shuffled or summed up for each answer.
+    plan = plan_of(answers).partition("MapInArrow")
+    assert plan[1] and "Exchange" not in plan[0] and "Aggregate" not in plan[0]
