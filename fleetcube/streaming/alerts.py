@@ -85,7 +85,8 @@ def slowdowns(hourly: DataFrame, usual: DataFrame, ratio: float = 0.5) -> DataFr
     total = (F.col("total").cast("decimal(18,0)") * F.lit(Decimal("0.001"))).cast("decimal(18,3)")
     met = (hourly.select(start.alias("window_start"), F.dayofweek(start).alias("dayofweek"), F.hour(start).alias("hour"),
                          "direction", *CELL, total.alias("total"), F.col("n").alias("speed_count"))
-           .join(usual, ["dayofweek", "hour", "direction", *CELL]))
+           # Usual speeds take little room on disk and much in memory, so they are never sent whole to every task.
+           .join(usual.hint("merge"), ["dayofweek", "hour", "direction", *CELL]))
     slow = (F.col("total") * F.col("usual_count").cast("decimal(12,0)")
             <= F.col("usual_sum") * F.col("speed_count").cast("decimal(12,0)") * F.lit(Decimal(str(ratio))))
     return met.where(slow).select("window_start", "direction", *CELL, mean_speed(F.col("total"), F.col("speed_count")).alias("speed"),

@@ -1,6 +1,7 @@
 """Slowdown alerts against hourly rows and usual speeds computed plainly, over several runs."""
 
 from collections import Counter
+from decimal import Decimal
 from fractions import Fraction
 
 import duckdb
@@ -9,9 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcube.plans.reference_sql import REFERENCE_SQL
+from fleetcube.sources.store import settled
 from fleetcube.sources.tables import read_pings
 from fleetcube.streaming import alerts
 from oracle import duck_rows
+from test_plans import plan_of
 
 
 def rounded(x: Fraction) -> float:
@@ -39,3 +42,14 @@ def test_alerts_equal_a_plain_computation(spark, data_root, scratch, scale, rati
             found = alerts.stream_slowdown_alerts(spark, scratch, ratio, max_files=1, pattern=None, cubes=folder)
             got = Counter((r.window_start, *tuple(r)[1:]) for r in found.collect())
     assert got == want and want
+
+
+def test_usual_speeds_are_never_sent_whole(spark):
+    # Made up for the test: one hour at half the usual speed, and few enough rows to tempt a broadcast.
+    hourly = spark.createDataFrame([(alerts.HOUR * 24 * 7, 0, -122.4, 37.75, 20_000, 2)], alerts.HOURLY)
+    usual = settled(spark.createDataFrame([(5, 0, 0, -122.4, 37.75, Decimal("60.000"), 3)],
+                                          "dayofweek int, hour int, direction long, longitude double, latitude double, "
+                                          "usual_sum decimal(28,3), usual_count long"))
+    found = alerts.slowdowns(hourly, usual)
+    assert "Broadcast" not in plan_of(found)
+    assert [(r.speed, r.usual_speed) for r in found.collect()] == [(10.0, 20.0)]
