@@ -9,6 +9,7 @@ import pytest
 from fleetcube.operators.maps import MapRequest, speed_map
 from fleetcube.plans import serving
 from fleetcube.settings import CUBE_BATCHES_SCHEMA, MAP_REQUESTS_SCHEMA
+from fleetcube.streaming import jobs
 from test_plans import plan_of
 
 START = datetime(2016, 1, 1)
@@ -83,3 +84,20 @@ def test_answers_are_final_where_they_are_made(tables):
     # Nothing is shuffled or summed up for each answer.
     plan = plan_of(answers).partition("MapInArrow")
     assert plan[1] and "Exchange" not in plan[0] and "Aggregate" not in plan[0]
+
+
+def test_streamed_requests_are_answered_the_same_way(spark, tables, scratch, monkeypatch):
+    batches, _, _, table = tables
+    batches.write.parquet(f"{scratch}/cube_batches.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/map_requests.parquet")
+    plans = []
+
+    def watched(*args):
+        answers, invalid = serving.maps_for_requests(*args)
+        plans.append(plan_of(answers).partition("MapInArrow"))
+        return answers, invalid
+
+    monkeypatch.setattr(jobs, "maps_for_requests", watched)
+    answers = jobs.stream_requests_answered(spark, scratch, max_files=1)
+    assert maps(answers) == maps(serving.speed_maps_for_requests(spark, scratch))
+    assert len(plans) == 3 and all(plan[1] and "Exchange" not in plan[0] for plan in plans)
