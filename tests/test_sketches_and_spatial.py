@@ -97,6 +97,20 @@ def test_connected_regions_match_search(spark):
     assert got == _bfs_regions(cells)
 
 
+def test_long_regions_take_no_more_jobs(spark):
+    def jobs(cells, group):
+        spark.sparkContext.setJobGroup(group, group)
+        df = spark.createDataFrame(cells, "gx long, gy long")
+        assert {(r.gx, r.gy): (r.region_gx, r.region_gy) for r in connected_regions(df).collect()} == _bfs_regions(cells)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Made up for the test: a road that winds to and fro, across a block's edge and within one.
+    road = [(x, y) for x in range(60) for y in range(40) if x % 2 == 0 or y == (0 if x % 4 == 1 else 39)]
+    assert jobs(road, "long") <= jobs(road[:41], "short")
+    assert jobs([(x - 30, y - 20) for x, y in road], "across") > 0
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_neighbour_average_matches_loop(spark):
     # Made up for the test: a small irregular patch of cells with values.
     cells = {(0, 0): 10.0, (1, 0): 20.0, (2, 0): 30.0, (1, 1): 40.0, (5, 5): 7.0}
