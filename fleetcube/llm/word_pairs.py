@@ -242,7 +242,8 @@ def score(docs: DataFrame, model: PairModel, describe, fields: str) -> DataFrame
                 if len(common):
                     at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
                     told_here = common[at] == keys
-                    logs = np.bincount(owner[told_here], counts[told_here] * log_probabilities(
+                    # Added, as sums of no pairs would be whole numbers.
+                    logs += np.bincount(owner[told_here], counts[told_here] * log_probabilities(
                         keys[told_here], common_counts[at[told_here]], counts[told_here], stats), len(block))
                     keys, owner, counts = keys[~told_here], owner[~told_here], counts[~told_here]
                 sink = pa.BufferOutputStream()
