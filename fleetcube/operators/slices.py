@@ -2,6 +2,7 @@
 
 The cube is dealt out by map tile and each tile meets the requests that touch it, in the order of time. A tile
 keeps running sums over days and hours, so a slice costs four look-ups a cell, however many weekly slots it spans.
+Requests that ask the same of a tile are answered together.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from pyspark.sql import functions as F
 TILES_PER_DEGREE = 50
 # Place 0 of both holds the rows without a day or hour, which count where nothing is asked of it.
 DAYS, HOURS = 8, 25
-# Requests answered at once; bounds the memory of a task.
+# Different slices answered at once; bounds the memory of a task.
 AT_ONCE = 1000
-SUMS = "longitude double, latitude double, answers array<struct<request_id: long, total: long, n: long>>"
+SPANS = ["day_from", "day_to", "hour_from", "hour_to"]
+# Rows of answers made at once, for the same reason.
+LISTED = 100_000
+CELLS = {"x": "double", "y": "double", "longitude": "double", "latitude": "double", "total": "long", "n": "long"}
+SUMS = f"requests array<long>, cells array<struct<{', '.join(f'{c}: {kind}' for c, kind in CELLS.items())}>>"
+BY_REQUEST = ", ".join(["request_id long", *(f"{c} {kind}" for c, kind in CELLS.items())])
 
 
 class _Tile:
@@ -27,34 +33,49 @@ class _Tile:
 
     def __init__(self):
         self.places: dict[complex, int] = {}
+        self.positions = np.empty((2, 0))
         self.sums = np.zeros((2, DAYS, HOURS, 0), np.int64)
         self.running = None
 
     def change(self, rows: dict[str, np.ndarray]) -> None:
-        cells, cell = np.unique(rows["west"] + 1j * rows["south"], return_inverse=True)
+        cells, first, cell = np.unique(rows["west"] + 1j * rows["south"], return_index=True, return_inverse=True)
+        first = first[[c not in self.places for c in cells.tolist()]]
+        self.positions = np.hstack([self.positions, [rows["x"][first], rows["y"][first]]])
         at = np.array([self.places.setdefault(c, len(self.places)) for c in cells.tolist()])[cell]
-        new = len(self.places) - self.sums.shape[-1]
-        if new:
-            self.sums = np.concatenate([self.sums, np.zeros((2, DAYS, HOURS, new), np.int64)], axis=-1)
+        if len(first):
+            self.sums = np.concatenate([self.sums, np.zeros((2, DAYS, HOURS, len(first)), np.int64)], axis=-1)
         for sums, added in zip(self.sums, (rows["total"], rows["n"])):
             np.add.at(sums, (rows["day_from"], rows["hour_from"], at), added)
         self.running = None
 
-    def answer(self, rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+    def answer(self, rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``SUMS``: the requests that ask the same, and the cells that they get."""
         if self.running is None:
             self.running = np.pad(self.sums, ((0, 0), (1, 0), (1, 0), (0, 0))).cumsum(axis=1).cumsum(axis=2)
         cells = np.array(list(self.places), complex)
-        day, to_day, hour, to_hour = rows["day_from"], rows["day_to"] + 1, rows["hour_from"], rows["hour_to"] + 1
-        total, n = (r[to_day, to_hour] - r[day, to_hour] - r[to_day, hour] + r[day, hour] for r in self.running)
-        west, east, south, north = (rows[side][:, None] for side in ("west", "east", "south", "north"))
-        inside = (n > 0) & (cells.real >= west) & (cells.real <= east) & (cells.imag >= south) & (cells.imag <= north)
-        at, asked = np.nonzero(inside.T)
-        found = pa.StructArray.from_arrays([pa.array(rows["request_id"][asked]), pa.array(total[asked, at]),
-                                            pa.array(n[asked, at])], ["request_id", "total", "n"])
-        ends = np.searchsorted(at, np.arange(len(cells) + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(cells.real), pa.array(cells.imag), pa.ListArray.from_arrays(pa.array(ends), found)],
-            ["longitude", "latitude", "answers"])
+        lon, lat = cells.real, cells.imag
+        # Boxes that hold the whole tile ask the same of it.
+        box = [np.maximum(rows["west"], lon.min()), np.minimum(rows["east"], lon.max()),
+               np.maximum(rows["south"], lat.min()), np.minimum(rows["north"], lat.max())]
+        asked = [*(rows[c] for c in SPANS), *box]
+        order = np.lexsort(asked)
+        asked = [c[order] for c in asked]
+        differs = np.any([c[1:] != c[:-1] for c in asked], axis=0)
+        first = np.concatenate([[0], np.flatnonzero(differs) + 1, [len(order)]])
+        requests = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rows["request_id"][order]))
+        for low in range(0, len(requests), AT_ONCE):
+            day, to_day, hour, to_hour, west, east, south, north = (c[first[low:-1][:AT_ONCE], None] for c in asked)
+            day, to_day, hour, to_hour = day[:, 0], to_day[:, 0] + 1, hour[:, 0], to_hour[:, 0] + 1
+            total, n = (r[to_day, to_hour] - r[day, to_hour] - r[to_day, hour] + r[day, hour] for r in self.running)
+            inside = (n > 0) & (lon >= west) & (lon <= east) & (lat >= south) & (lat <= north)
+            at = np.nonzero(inside)[1]
+            found = pa.StructArray.from_arrays(
+                [pa.array(c) for c in (*self.positions[:, at], lon[at], lat[at], total[inside], n[inside])],
+                list(CELLS))
+            ends = np.concatenate([[0], np.cumsum(inside.sum(axis=1))])
+            yield pa.RecordBatch.from_arrays(
+                [requests.slice(low, AT_ONCE), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)],
+                ["requests", "cells"])
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +91,30 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not rows["asks"][start]:
                 tile.change({name: column[start:end] for name, column in rows.items()})
             elif tile.places:
-                for low in range(start, end, AT_ONCE):
-                    yield tile.answer({name: column[low:min(end, low + AT_ONCE)] for name, column in rows.items()})
+                yield from tile.answer({name: column[start:end] for name, column in rows.items()})
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        asked, cells = batch.columns
+        edges, cell_edges = asked.offsets.to_numpy(), cells.offsets.to_numpy().astype(np.int64)
+        requests = asked.values.to_numpy()[edges[0]:edges[-1]]
+        columns = [c.to_numpy() for c in cells.values.flatten()]
+        first, sizes = (np.repeat(c, np.diff(edges)) for c in (cell_edges[:-1], np.diff(cell_edges)))
+        ends = np.cumsum(sizes)
+        low = done = 0
+        while low < len(requests):
+            high = max(low + 1, int(np.searchsorted(ends, done + LISTED, "right")))
+            own = sizes[low:high]
+            at = np.repeat(first[low:high] + own + done - ends[low:high], own) + np.arange(own.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(requests[low:high], own)), *(pa.array(c[at]) for c in columns)], ["request_id", *CELLS])
+            low, done = high, int(ends[high - 1])
+
+
+def sums_by_request(sums: DataFrame) -> DataFrame:
+    """Rows of ``SUMS`` as one row for each request and cell."""
+    return sums.mapInArrow(_listed, BY_REQUEST)
 
 
 def _tile(lon: Column, lat: Column) -> Column:
@@ -85,10 +128,13 @@ def tile_extents(cube: DataFrame) -> DataFrame:
         F.min("latitude").alias("tile_south"), F.max("latitude").alias("tile_north"))
 
 
-def slice_sums(changes: DataFrame, requests: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Per cell, the sums of the slices that have it: ``SUMS``, in several rows a cell.
+def slice_sums(changes: DataFrame, requests: DataFrame, tiles: DataFrame, shared: bool = False) -> DataFrame:
+    """The sums of the cells in each slice, one row for each request and cell.
+
+    With ``shared``, requests that get the same cells stand in one row with them: ``SUMS``, see ``sums_by_request``.
 
-    ``changes`` are cube rows with the ``moment`` from which they count; negative sums take rows back.
+    ``changes`` are cube rows with the ``moment`` from which they count and the place ``x``, ``y`` of their cell on
+    the plot; negative sums take rows back.
     A request sees the changes up to its own ``moment``. Sums are in thousandths of a mph.
     ``tiles`` are the ``tile_extents`` of the changes.
     """
@@ -105,18 +151,20 @@ def slice_sums(changes: DataFrame, requests: DataFrame, tiles: DataFrame) -> Dat
         _tile(F.col("longitude"), F.col("latitude")).alias("tile"), "moment", F.lit(False).alias("asks"), none.alias("request_id"),
         day.alias("day_from"), day.alias("day_to"), hour.alias("hour_from"), hour.alias("hour_to"),
         *[F.col(c).alias(side) for c, side in zip(["longitude"] * 2 + ["latitude"] * 2, ["west", "east", "south", "north"])],
-        (F.col("speed_sum") * 1000).cast("long").alias("total"), F.col("speed_count").alias("n"))
+        (F.col("speed_sum") * 1000).cast("long").alias("total"), F.col("speed_count").alias("n"), "x", "y")
     days, hours = span([("day", "day"), ("daymin", "daymax")], DAYS - 1), span([("hourmin", "hourmax")], HOURS - 1)
     sides = {"west": ("lonmin", "-inf"), "east": ("lonmax", "inf"), "south": ("latmin", "-inf"), "north": ("latmax", "inf")}
     asked = requests.select(
         "moment", F.lit(True).alias("asks"), "request_id", days[0].alias("day_from"), days[1].alias("day_to"),
         hours[0].alias("hour_from"), hours[1].alias("hour_to"),
         *[F.coalesce(F.col(c), F.lit(float(end))).alias(side) for side, (c, end) in sides.items()],
-        none.alias("total"), none.alias("n"))
+        none.alias("total"), none.alias("n"), *[F.lit(None).cast("double").alias(c) for c in ("x", "y")])
     meets = ((F.col("west") <= F.col("tile_east")) & (F.col("east") >= F.col("tile_west"))
              & (F.col("south") <= F.col("tile_north")) & (F.col("north") >= F.col("tile_south")))
     met = asked.join(tiles, meets).select(*rows.columns)
     # A few small tiles make very many answers, so they are dealt out by number and not by size.
     tasks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.unionByName(met).repartition(tasks, "tile").sortWithinPartitions("tile", "moment", "asks")
-            .drop("moment").mapInArrow(_answers, SUMS))
+    # Slices alike lie side by side, so that a batch has few different ones.
+    return (rows.unionByName(met).repartition(tasks, "tile").sortWithinPartitions("tile", "moment", "asks", *SPANS)
+            .drop("moment").mapInArrow(_answers if shared else lambda rows: _listed(_answers(rows)),
+                                       SUMS if shared else BY_REQUEST))

@@ -204,25 +204,29 @@ def request_slots(slices: DataFrame) -> DataFrame:
 
 
 def maps_for_requests(cube: DataFrame, requests: DataFrame, direction: int = DEFAULT.direction,
-                      s: CitySettings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+                      s: CitySettings = DEFAULT, shared: bool = False) -> tuple[DataFrame, DataFrame]:
     """Answer a table of map requests in one job: (map rows by request_id, invalid requests).
 
     Where ``cube`` has a column ``moment``, a request sees the rows up to its own ``moment``.
+    With ``shared``, the answers are sums that stand once for all requests that get them, see ``slice_sums``.
     """
     checked = requests.withColumn("error", request_error(s=s))
     invalid = checked.where(F.col("error").isNotNull()).select("request_id", "error")
     valid, rows = checked.where(F.col("error").isNull()), cube.where(F.col("direction") == direction)
     if "moment" not in cube.columns:
         valid, rows = (df.withColumn("moment", F.lit(0)) for df in (valid, rows))
-    # Positions are worked out once for a cell, not for each of its answers.
-    cells = slice_sums(rows, valid, broadcast_if_small(tile_extents(rows))).select(
-        project_x(F.col("longitude"), s).cast("double").alias("x"), project_y(F.col("latitude"), s).cast("double").alias("y"),
-        *CELL, "answers")
+    # Positions are worked out before answering, not for each answer.
+    placed = rows.withColumns({"x": project_x(F.col("longitude"), s).cast("double"),
+                               "y": project_y(F.col("latitude"), s).cast("double")})
+    sums = slice_sums(placed, valid, broadcast_if_small(tile_extents(rows)), shared)
+    return sums if shared else rows_of_maps(sums), invalid
+
+
+def rows_of_maps(sums: DataFrame) -> DataFrame:
+    """Map rows by request_id from the sums of each request's cells."""
     total, n = F.col("total"), F.col("n")
-    answers = cells.select("x", "y", *CELL, F.inline("answers")).select(
-        "request_id", "x", "y", speed_bucket(total, n * 1000).alias("bucket"), *CELL,
-        (floor_div(total * 2 + n, n * 2) / F.lit(1000.0)).alias("speed"))
-    return answers.select("request_id", *MAP_COLUMNS), invalid
+    return sums.select("request_id", "x", "y", speed_bucket(total, n * 1000).alias("bucket"), *CELL,
+                       (floor_div(total * 2 + n, n * 2) / F.lit(1000.0)).alias("speed")).select("request_id", *MAP_COLUMNS)
 
 
 def speed_maps_for_requests(spark: SparkSession, folder: str, s: CitySettings = DEFAULT) -> DataFrame:

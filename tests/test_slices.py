@@ -101,3 +101,23 @@ def test_streamed_requests_are_answered_the_same_way(spark, tables, scratch, mon
     answers = jobs.stream_requests_answered(spark, scratch, max_files=1)
     assert maps(answers) == maps(serving.speed_maps_for_requests(spark, scratch))
     assert len(plans) == 3 and all(plan[1] and "Exchange" not in plan[0] for plan in plans)
+
+
+def test_requests_alike_are_answered_together(spark, tables, scratch):
+    batches = tables[0]
+    # Made up for the test: a hundred requests for the maps of two days, each asked for as a day and as a span of days.
+    names = [f.name for f in MAP_REQUESTS_SCHEMA.fields]
+    spellings = [{"day": 2}, {"daymin": 2, "daymax": 2}, {"day": 1}, {"daymin": 1, "daymax": 1}]
+    rows = [{"request_id": i, "requested_at": START} | spellings[i % 4] for i in range(100)]
+    many = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], MAP_REQUESTS_SCHEMA)
+    answers, _ = serving.maps_for_requests(batches, many, shared=True)
+    few, _ = serving.maps_for_requests(batches, many.where("request_id in (0, 2)"), shared=True)
+    assert answers.count() == few.count() > 0
+
+    batches.write.parquet(f"{scratch}/cube_batches.parquet")
+    many.coalesce(1).write.parquet(f"{scratch}/map_requests.parquet")
+    latest = serving.current_cube(spark, scratch)
+    alone = [sorted(map(tuple, speed_map(latest, MapRequest(day=day)).collect())) for day in (2, 1)]
+    want = {i: alone[i % 4 // 2] for i in range(100)}
+    assert maps(serving.speed_maps_for_requests(spark, scratch)) == want
+    assert maps(jobs.stream_requests_answered(spark, scratch)) == want
