@@ -20,9 +20,10 @@ from fleetcube.operators.cube import CUBE_PARTITIONS, aggregate_cube, cube_layou
 from fleetcube.operators.cube import current_cube_rows
 from fleetcube.operators.feed import DELIVERY_ORDER, first_rows
 from fleetcube.operators.observations import observations_from_lines, observations_from_reports
-from fleetcube.plans.serving import maps_for_requests
+from fleetcube.operators.slices import CELLS, sums_by_request
+from fleetcube.plans.serving import maps_for_requests, rows_of_maps
 from fleetcube.session import job_folder, use_utc
-from fleetcube.settings import CUBE_SCHEMA, DEFAULT, MAP_COLUMNS, PINGS_SCHEMA, CitySettings
+from fleetcube.settings import CUBE_SCHEMA, DEFAULT, PINGS_SCHEMA, CitySettings
 from fleetcube.sources.store import TableStore, settled
 from fleetcube.sources.tables import read_cube_batches
 from fleetcube.streaming.sources import PINGS_TABLE, log_file_stream, ping_stream, request_stream
@@ -345,11 +346,11 @@ def stream_feed_health(spark: SparkSession, folder: str, max_files: int | None =
 
 # Requests answered as they arrive ----------------------------------------------
 
+# As ``slices.SUMS``.
 ANSWER_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("x", T.DoubleType()),
-    T.StructField("y", T.DoubleType()), T.StructField("bucket", T.IntegerType()),
-    T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
-    T.StructField("speed", T.DoubleType()),
+    T.StructField("requests", T.ArrayType(T.LongType())),
+    T.StructField("cells", T.ArrayType(T.StructType([
+        T.StructField(name, T.LongType() if kind == "long" else T.DoubleType()) for name, kind in CELLS.items()]))),
 ])
 INVALID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("error", T.StringType())])
 
@@ -357,14 +358,17 @@ INVALID_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.Stru
 def stream_requests_answered(spark: SparkSession, folder: str, max_files: int | None = None,
                              s: CitySettings = DEFAULT) -> DataFrame:
     """Answer map requests as they arrive, each once, against the static current cube;
-    invalid requests go to a side output with their error group."""
+    invalid requests go to a side output with their error group.
+
+    Requests of a micro-batch with the same answer share its stored rows, and are told apart on reading.
+    """
     store, checkpoint = _paths(spark, "stream_requests", folder)
     # The cube is static while the stream runs, so its current rows are picked once.
     cube = settled(current_cube_rows(read_cube_batches(spark, folder)).where(F.col("direction") == s.direction))
 
     def fold(batch, batch_id, st):
-        answers, invalid = maps_for_requests(cube, batch, s.direction, s)
-        return {"answers": (answers.select("request_id", *MAP_COLUMNS), []), "invalid": (invalid, [])}
+        answers, invalid = maps_for_requests(cube, batch, s.direction, s, True)
+        return {"answers": (answers, []), "invalid": (invalid, [])}
 
     run_folding_stream(request_stream(spark, folder, max_files), store, checkpoint, fold)
-    return store.read_all("answers", ANSWER_SCHEMA)
+    return rows_of_maps(sums_by_request(store.read_all("answers", ANSWER_SCHEMA)))

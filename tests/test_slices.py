@@ -121,3 +121,6 @@ def test_requests_alike_are_answered_together(spark, tables, scratch):
     want = {i: alone[i % 4 // 2] for i in range(100)}
     assert maps(serving.speed_maps_for_requests(spark, scratch)) == want
     assert maps(jobs.stream_requests_answered(spark, scratch)) == want
+    # The stream stores what requests share once.
+    stored = jobs._paths(spark, "stream_requests", scratch)[0].read_all("answers", jobs.ANSWER_SCHEMA)
+    assert 0 < 10 * stored.count() < sum(map(len, want.values()))
