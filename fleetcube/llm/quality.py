@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from . import languages, word_pairs
 from .languages import _letters
 from .storage import stored
-from .words import SPACES, hash_spans, spans, text_blocks, windows, word_spans
+from .words import BLOCK_BYTES, SPACES, hash_spans, spans, text_blocks, windows, word_spans
 
 CLASSES = 128
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+# Bytes of text judged at once. Each takes up to some hundred bytes of arrays, in every task.
+JUDGED = 500_000
 # How many standard deviations a text may lie from its language's median, and how many a quartile does.
 BAND, QUARTILE = 4.0, 0.6745
 
@@ -44,15 +46,20 @@ def _classes() -> np.ndarray:
     return classes
 
 
-def _triples(column: pa.Array):
-    """Triple codes of blocks of documents, and where each document begins in them."""
+def _triples(column: pa.Array, piece_bytes: int = BLOCK_BYTES):
+    """Triple codes of blocks of documents in pieces, and where each document begins in them."""
     for block in text_blocks(column):
-        size = int(block.offsets[-1])
-        begins = np.concatenate([[0], np.cumsum((block.data[:size] & 0xC0) != 0x80)])[block.offsets]
-        text = np.frombuffer(bytes(block.data[:size]).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-        classes = np.zeros(len(text) + 2, np.int32)
-        classes[2:] = _classes()[text]
-        yield classes[:-2] << 14 | classes[1:-1] << 7 | classes[2:], begins
+        first, before = 0, np.zeros(2, np.int32)
+        while first < len(block):
+            last = int(np.searchsorted(block.offsets, block.offsets[first] + piece_bytes, "right")) - 1
+            offsets = block.offsets[first:max(last, first + 1) + 1]
+            data = block.data[offsets[0]:offsets[-1]]
+            begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets - offsets[0]]
+            text = np.frombuffer(bytes(data).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+            classes = np.zeros(len(text) + 2, np.int32)
+            classes[:2], classes[2:] = before, _classes()[text]
+            yield classes[:-2] << 14 | classes[1:-1] << 7 | classes[2:], begins
+            first, before = first + len(offsets) - 1, classes[-2:]
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -137,7 +144,7 @@ def _repeated(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.n
 def text_counts(column: pa.Array) -> np.ndarray:
     """Rows of: words, characters in words, symbols, repeated lines, words in repeated runs of three."""
     found = [np.empty((0, 5), np.int64)]
-    for block in text_blocks(column):
+    for block in text_blocks(column, block_bytes=JUDGED):
         n, size = len(block), int(block.offsets[-1])
         data = block.data[:size]
         starts, ends, owner = word_spans(block)
@@ -196,7 +203,7 @@ def judge(docs: DataFrame) -> DataFrame:
         chars = np.zeros(batch.num_rows, np.int64)
         found = languages._identified(batch.column(0), spoken)
         at = 0
-        for codes, begins in _triples(batch.column(0)):
+        for codes, begins in _triples(batch.column(0), JUDGED):
             here = slice(at, at + len(begins) - 1)
             at = here.stop
             passage, names = _passages(list(islice(found, len(begins) - 1)), langs[here], begins)

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,3 +266,11 @@ def test_inverse_poisson_has_its_mean():
     numbers = (np.arange(20_000) + 0.5) / 20_000
     for mean in (0.3, 2.0, 900.0):
         assert abs(mixing.inverse_poisson(numbers, np.full(20_000, mean)).mean() - mean) < 0.01 * mean + 0.001
+
+
+def test_quality_reads_large_blocks_in_pieces():
+    texts = pa.array(["Ça va? ", None, "", "a" * 700_000, *["Buses run late on rainy days. "] * 60_000])
+    whole, pieces = list(quality._triples(texts)), list(quality._triples(texts, quality.JUDGED))
+    assert max(len(codes) for codes, _ in pieces) <= 700_000 < max(len(codes) for codes, _ in whole)
+    assert (np.concatenate([c for c, _ in pieces]) == np.concatenate([c for c, _ in whole])).all()
+    assert sum(len(begins) - 1 for _, begins in pieces) == len(texts)
