@@ -11,6 +11,7 @@ import os
 import re
 import string
 import struct
+from functools import lru_cache
 
 import numpy as np
 
@@ -18,56 +19,66 @@ from .workers import kept
 
 REMEMBERED = 250_000
 LONGEST = 32  # characters of a word with digits or symbols that is worth remembering
+# Symbols that stand behind a word as a piece of their own, and belong to no special token.
+MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
 _SPLIT = re.compile(r"(?<=\S) ")
 
 
-class _Uneven(Exception):
+class Uneven(Exception):
     """The text has several white-space characters in a row, so not every space begins a word."""
 
 
-class _Words(dict):
-    """The ids, as little-endian 32-bit integers, of a space and what follows it up to the next space.
+class Remembered(dict):
+    """What was found for common words.
 
-    ``lead`` is what stands before each word: a space, or a line break for words that open a line.
     When ``REMEMBERED`` words are held they become the older ones, which are forgotten at the next
     such time unless they are met again. So common words stay, and words met once do not.
     """
 
+    def __init__(self):
+        self.older = {}
+
+    def remember(self, part: str, found: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[part] = found
+        return found
+
+
+class _Words(Remembered):
+    """The ids, as little-endian 32-bit integers, of a space and what follows it up to the next space.
+
+    ``lead`` is what stands before each word: a space, or a line break for words that open a line.
+    """
+
     def __init__(self, encoder: TextEncoder, lead: str = " "):
+        super().__init__()
         self.encoder, self.lead = encoder, lead
         self.before, self.joined = encoder.opening(lead)
-        self.marks = {mark: encoder.plain(mark) for mark in ".,"}
         self.openers = _Words(encoder, "\n") if lead == " " else self
-        self.older = {}
 
     def __missing__(self, part: str) -> bytes:
         if ids := self.older.get(part):
-            return self._remember(part, ids)
+            return self.remember(part, ids)
+        if part.isalpha():
+            letters = self.encoder.letters(self.joined, part)
+            return self.remember(part, self.encoder.plain(self.lead + part) if letters is None else self.before + letters)
         if not part or part[-1].isspace():
-            raise _Uneven
+            raise Uneven
         line, broken, rest = part.partition("\n")
         if broken:
             if not line or line[-1].isspace() or rest[0].isspace():
                 return self.encoder.plain(self.lead + part)
             return self[line] + self.openers[rest]
-        last = part[-2:-1]
-        if part[-1] in self.marks and last.isalpha() and (last.isascii() or self.encoder.normal(last)[-1].isalpha()):
-            ids = self[part[:-1]] + self.marks[part[-1]]
-        elif part.isalpha():
-            letters = self.encoder.letters(self.joined, part)
-            ids = self.encoder.plain(self.lead + part) if letters is None else self.before + letters
+        word = part.rstrip(MARKS)
+        if word != part and word.isalpha() and (word.isascii() or self.encoder.normal(word[-1])[-1:].isalpha()):
+            ids = self[word] + self.encoder.marks(part[len(word):])
         else:
             ids = self.encoder.plain(self.lead + part)
-            if len(part) > LONGEST:
-                return ids
-        return self._remember(part, ids)
-
-    def _remember(self, part: str, ids: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self[part] = ids
-        return ids
+        if len(part) > LONGEST:
+            return ids
+        return self.remember(part, ids)
 
 
 class TextEncoder:
@@ -83,7 +94,10 @@ class TextEncoder:
         # Byte-level models spell a byte as the character of that number; bytes that do not print follow from 256 on.
         printing = set(ByteLevel.alphabet())
         self.spelling = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if chr(b) not in printing)}
-        self.ascii_letters = {ord(letter): self.normal(letter) for letter in string.ascii_letters}
+        self.ascii_letters = {ord(letter): self.normal(letter) for letter in string.ascii_letters
+                              if self.normal(letter) != letter}
+        self.packed = [struct.pack("<I", k) for k in range(self.tokenizer.get_vocab_size())]
+        self.marks = lru_cache(10_000)(self.plain)
         self.words = _Words(self)
 
     def plain(self, text: str) -> bytes:
@@ -106,7 +120,7 @@ class TextEncoder:
         model, which saves most of the time of a whole call.
         """
         if word.isascii():
-            return self._merged(joined + word.translate(self.ascii_letters))
+            return self._merged(joined + (word.translate(self.ascii_letters) if self.ascii_letters else word))
         word = self.normal(word)
         if not word.isalpha():
             return None
@@ -114,8 +128,7 @@ class TextEncoder:
         return self._merged(joined + word)
 
     def _merged(self, piece: str) -> bytes:
-        ids = [token.id for token in self.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(piece)])
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; null has none."""
@@ -125,7 +138,7 @@ class TextEncoder:
         if first and not first[-1].isspace():
             try:
                 return self.plain(first) + b"".join(map(self.words.__getitem__, rest))
-            except _Uneven:
+            except Uneven:
                 pass
         first, *rest = _SPLIT.split(text)
         return b"".join([self.plain(first), *(self.plain(" " + part) for part in rest)])
