@@ -9,32 +9,82 @@ holds its last character, so the space before a word counts with the word.
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import REMEMBERED, text_encoder, tokenizer_file
+from .tokens import LONGEST, MARKS, Remembered, TextEncoder, Uneven, tokenizer_file
+from .workers import kept
 
 _PARTS = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def token_ends(text: str, path: str, known: dict[str, np.ndarray]) -> np.ndarray:
-    """The place after each token's last character; ``known`` remembers words between calls."""
-    ends, at = [], 0
-    encode = text_encoder(path).tokenizer.encode
-    for part in _PARTS.split(text):
-        own = known.get(part)
-        if own is None:
-            own = np.array([end for _, end in encode(part, add_special_tokens=False).offsets], np.int64)
-            if len(known) >= REMEMBERED:
-                known.clear()
-            if len(part) < 40:
-                known[part] = own
-        ends.append(own + at)
-        at += len(part)
-    return np.concatenate(ends) if ends else np.empty(0, np.int64)
+def _moved(ends: bytes, by: int) -> bytes:
+    return (np.frombuffer(ends, np.int32) + np.int32(by)).tobytes()
+
+
+class _Ends(Remembered):
+    """Where the tokens of a space and the word behind it end, as 32-bit integers counted from the space.
+
+    ``lead`` is what stands before each word: a space, or a line break for words that open a line.
+    """
+
+    def __init__(self, encoder: TextEncoder, lead: str = " "):
+        super().__init__()
+        self.encoder, self.lead = encoder, lead
+        before, self.joined = encoder.opening(lead)
+        # A token of its own for the lead ends behind it.
+        self.before = [1] * (len(before) // 4)
+        self.shift = 1 - len(self.joined.encode())
+        self.openers = _Ends(encoder, "\n") if lead == " " else self
+        self.marks = lru_cache(10_000)(self.plain)
+
+    def plain(self, text: str) -> bytes:
+        """The ends in ``text`` as the tokenizer gives them."""
+        offsets = self.encoder.tokenizer.encode(text, add_special_tokens=False).offsets
+        return np.array([end for _, end in offsets], np.int32).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        if ends := self.older.get(part):
+            return self.remember(part, ends)
+        if not part or part[-1].isspace():
+            raise Uneven
+        line, broken, rest = part.partition("\n")
+        if broken:
+            if not line or line[-1].isspace() or rest[0].isspace():
+                return self.plain(self.lead + part)
+            return self[line] + _moved(self.openers[rest], len(line) + 1)
+        word = part.rstrip(MARKS)
+        if not (word.isascii() and word.isalpha()):
+            ends = self.plain(self.lead + part)
+        elif word != part:
+            ends = self[word] + _moved(self.marks(part[len(word):]), len(word) + 1)
+        else:
+            # The model counts in bytes: one for each letter, behind those of a lead that is joined to the word.
+            tokens = self.encoder.model.tokenize(self.joined + word.translate(self.encoder.ascii_letters))
+            ends = array("i", [*self.before, *(token.offsets[1] + self.shift for token in tokens)]).tobytes()
+        return ends if len(part) > LONGEST else self.remember(part, ends)
+
+
+def token_ends(text: str, path: str) -> np.ndarray:
+    """The place after each token's last character; words are remembered between calls."""
+    known = kept(("ends", path), lambda: _Ends(TextEncoder(path)))
+    first, *parts = text.split(" ")
+    try:
+        if not first or first[-1].isspace():
+            raise Uneven
+        found = [known.plain(first), *map(known.__getitem__, parts)]
+        sizes = [len(first), *(len(part) + 1 for part in parts)]
+    except Uneven:
+        parts = _PARTS.split(text)
+        found, sizes = [known.plain(part) for part in parts], [len(part) for part in parts]
+    starts = np.cumsum([0, *sizes[:-1]])
+    return np.frombuffer(b"".join(found), np.int32) + np.repeat(starts, [len(ends) // 4 for ends in found])
 
 
 def section_tokens(docs: DataFrame, tokenizer: str, boundary: str = "\n") -> DataFrame:
@@ -48,7 +98,6 @@ def section_tokens(docs: DataFrame, tokenizer: str, boundary: str = "\n") -> Dat
     names = ["doc_id", "section", "start", "end", "n_tokens"]
 
     def rows(batches):
-        known = {}
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part, found = batch.slice(k, 500), []
@@ -56,7 +105,7 @@ def section_tokens(docs: DataFrame, tokenizer: str, boundary: str = "\n") -> Dat
                     text = text or ""
                     cuts = [m.end() for m in re.finditer(re.escape(boundary), text)]
                     cuts = np.array([0, *(c for c in cuts if c < len(text)), len(text)], np.int64)
-                    placed = np.searchsorted(token_ends(text, tokenizer, known), cuts, "right")
+                    placed = np.searchsorted(token_ends(text, tokenizer), cuts, "right")
                     found.append((cuts[:-1], cuts[1:], np.diff(placed)))
                 sizes = [len(f[0]) for f in found]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
