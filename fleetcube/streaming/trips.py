@@ -10,13 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetcube.functions.speed import moving, seconds_between
-from fleetcube.operators.sequences import joined_over_days
-from fleetcube.plans.feed import trip_apart
 from fleetcube.session import job_folder, use_utc
 from fleetcube.settings import DEFAULT, CitySettings
 from fleetcube.streaming.sources import PINGS_TABLE, ping_stream
@@ -25,21 +24,56 @@ SECOND = 1_000_000
 # Times are microseconds since 1970.
 TRIPS = "vehicle_tag string, trip_start long, trip_end long, n_reports long, n_moving long"
 LATE = "vehicle_tag string, ping_id long, report_time timestamp, received_at timestamp, delay_seconds long"
-# Reports that may still be delivered again, and trip parts made of older ones.
-STATE = "time array<long>, ping_id array<long>, moving array<boolean>, start array<long>, end array<long>, n array<long>, n_moving array<long>"
-
-
-def _pieces(reports: pd.DataFrame, older: pd.DataFrame) -> pd.DataFrame:
-    """Reports as trip parts of their own, together with ``older`` parts, by time."""
-    own = pd.DataFrame({"start": reports["time"], "end": reports["time"], "n": 1, "n_moving": reports["moving"].astype(int)})
-    return pd.concat([older, own]).sort_values(["start", "end"], kind="stable")
-
-
-def _joined(pieces: pd.DataFrame, gap: int) -> pd.DataFrame:
+# Reports that may still be delivered again, and trip parts made of older ones, each as the bytes of an array:
+# a vehicle can have a large part of the feed, and as Python values its reports would take several times the room.
+STATE = "reports binary, parts binary"
+REPORT = np.dtype([("time", "<i8"), ("ping_id", "<i8"), ("moving", "?")])
+PART = np.dtype([(c, "<i8") for c in ("start", "end", "n", "n_moving")])
+
+
+def _different(reports: np.ndarray) -> np.ndarray:
+    """Reports in order of time, each delivered once; one moves if any of its deliveries does."""
+    reports = reports[np.lexsort((reports["ping_id"], reports["time"]))]
+    new = np.ones(len(reports), bool)
+    new[1:] = (np.diff(reports["time"]) != 0) | (np.diff(reports["ping_id"]) != 0)
+    first = np.flatnonzero(new)
+    once = reports[first]
+    if len(once) < len(reports):
+        once["moving"] = np.logical_or.reduceat(reports["moving"], first)
+    return once
+
+
+def _joined(parts: np.ndarray, gap: int) -> np.ndarray:
     """Parts that lie at most ``gap`` microseconds apart, joined; whole seconds count, rounded down."""
-    silence = (pieces["start"] - pieces["end"].cummax().shift()) // SECOND * SECOND
-    trip = (silence.isna() | (silence > gap)).cumsum()
-    return pieces.groupby(trip.to_numpy()).agg({"start": "min", "end": "max", "n": "sum", "n_moving": "sum"})
+    if not len(parts):
+        return parts
+    parts = parts[np.lexsort((parts["end"], parts["start"]))]
+    silence = (parts["start"][1:] - np.maximum.accumulate(parts["end"])[:-1]) // SECOND * SECOND
+    first = np.flatnonzero(np.concatenate([[True], silence > gap]))
+    trips = np.empty(len(first), PART)
+    for name, how in (("start", np.minimum), ("end", np.maximum), ("n", np.add), ("n_moving", np.add)):
+        trips[name] = how.reduceat(parts[name], first)
+    return trips
+
+
+def _with_reports(parts: np.ndarray, reports: np.ndarray, gap: int) -> np.ndarray:
+    """``parts`` joined with ``reports``, which are in order of time."""
+    if not len(reports):
+        return _joined(parts, gap)
+    time = reports["time"]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(time) // SECOND * SECOND > gap]))
+    ends = np.append(first[1:], len(time))
+    own = np.empty(len(first), PART)
+    own["start"], own["end"], own["n"] = time[first], time[ends - 1], ends - first
+    own["n_moving"] = np.add.reduceat(reports["moving"], first, dtype=np.int64)
+    return _joined(np.concatenate([parts, own]), gap)
+
+
+def _compact(rows: pd.DataFrame) -> np.ndarray:
+    reports = np.empty(len(rows), REPORT)
+    for name in REPORT.names:
+        reports[name] = rows[name]
+    return reports
 
 
 class TripKeeper(StatefulProcessor):
@@ -53,40 +87,38 @@ class TripKeeper(StatefulProcessor):
         self.open = handle.getValueState("open", STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        yield from self._settle(key, pd.concat(list(rows)), timerValues)
+        yield from self._settle(key, [_compact(part) for part in rows], timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._settle(key, None, timerValues)
-
-    def _settle(self, key, arrived: pd.DataFrame | None, timers) -> Iterator[pd.DataFrame]:
-        held = self.open.get() if self.open.exists() else [[]] * 7
-        reports = pd.DataFrame({"time": held[0], "ping_id": held[1], "moving": held[2]}).astype(
-            {"time": "int64", "ping_id": "int64", "moving": "bool"})
-        older = pd.DataFrame(dict(zip(("start", "end", "n", "n_moving"), held[3:]))).astype("int64")
-        if arrived is not None:
-            reports = pd.concat([reports, arrived[["time", "ping_id", "moving"]]]).groupby(
-                ["time", "ping_id"], as_index=False)["moving"].max()
+        yield from self._settle(key, [], timerValues)
+
+    def _settle(self, key, arrived: list[np.ndarray], timers) -> Iterator[pd.DataFrame]:
+        held = self.open.get() if self.open.exists() else (b"", b"")
+        reports, older = (np.frombuffer(column, kind) for column, kind in zip(held, (REPORT, PART)))
+        if arrived:
+            reports = np.concatenate([reports, *arrived])
+            arrived.clear()
+            reports = _different(reports)
         # No delivery that still counts carries a report before this time.
         final = timers.getCurrentWatermarkInMs() * 1000 - self.lateness
-        trips = _joined(_pieces(reports, older), self.gap)
-        over = trips[(final - trips["end"]) // SECOND * SECOND > self.gap]
+        trips = _with_reports(older, reports, self.gap)
+        is_over = (final - trips["end"]) // SECOND * SECOND > self.gap
+        over, still_open = trips[is_over], trips[~is_over]
         left = max(over["end"], default=-(1 << 62))
-        reports, older = reports[reports["time"] > left], older[older["end"] > left]
         # A report that cannot be delivered again needs no id any more.
-        settled = reports["time"] < final
-        older = _joined(_pieces(reports[settled], older), self.gap)
-        reports = reports[~settled]
+        kept, settled = (np.searchsorted(reports["time"], t, side) for t, side in ((left, "right"), (final, "left")))
+        older = _with_reports(older[older["end"] > left], reports[kept:settled], self.gap)
+        reports = reports[max(kept, settled):]
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if len(reports) + len(older):
-            self.open.update(tuple(np.asarray(c).tolist() for c in (*(reports[c] for c in reports), *(older[c] for c in older))))
-            ends = trips["end"][trips["end"] > left]
-            self.handle.registerTimer(int(min(ends) + self.gap + self.lateness) // 1000 + 1001)
+        if len(still_open):
+            self.open.update((reports.tobytes(), older.tobytes()))
+            self.handle.registerTimer(int(min(still_open["end"]) + self.gap + self.lateness) // 1000 + 1001)
         else:
             self.open.clear()
         if len(over):
-            yield over.set_axis(["trip_start", "trip_end", "n_reports", "n_moving"], axis=1).assign(
-                vehicle_tag=key[0])[["vehicle_tag", "trip_start", "trip_end", "n_reports", "n_moving"]]
+            yield pd.DataFrame({"vehicle_tag": key[0], "trip_start": over["start"], "trip_end": over["end"],
+                                "n_reports": over["n"], "n_moving": over["n_moving"]})
 
 
 def _with_times(trips: DataFrame) -> DataFrame:
@@ -130,14 +162,17 @@ def open_trips(spark: SparkSession, root: str, gap_seconds: int = 600) -> DataFr
     """The trips that deliveries may still change, as Spark's streaming state holds them now."""
     state = (spark.read.format("statestore").option("stateVarName", "open").load(f"{root}/trips-checkpoint")
              .select(F.col("key.vehicle_tag").alias("vehicle_tag"), "value.*"))
-    recent = state.select("vehicle_tag", F.inline(F.arrays_zip("time", "moving"))).select(
-        "vehicle_tag", F.col("time").alias("trip_start"), F.col("time").alias("trip_end"), F.lit(1).alias("n_reports"),
-        F.col("moving").cast("long").alias("n_moving"))
-    older = state.select("vehicle_tag", F.inline(F.arrays_zip("start", "end", "n", "n_moving"))).toDF(*recent.columns)
-    return joined_over_days(_with_times(recent.union(older)), "vehicle_tag", ["trip_start", "trip_end"],
-                            trip_apart(gap_seconds), F.min("trip_start").alias("trip_start"),
-                            F.max("trip_end").alias("trip_end"), F.sum("n_reports").alias("n_reports"),
-                            F.sum("n_moving").alias("n_moving"))
+
+    def parts(batches):
+        for batch in batches:
+            for tag, *held in zip(*(column.to_pylist() for column in batch.columns)):
+                reports, older = (np.frombuffer(column, kind) for column, kind in zip(held, (REPORT, PART)))
+                found = _with_reports(older, reports, gap_seconds * SECOND)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([tag] * len(found), pa.string()), *(pa.array(found[c]) for c in PART.names)],
+                    ["vehicle_tag", "trip_start", "trip_end", "n_reports", "n_moving"])
+
+    return _with_times(state.mapInArrow(parts, TRIPS))
 
 
 def stream_vehicle_trips(spark: SparkSession, folder: str, gap_seconds: int = 600, lateness_hours: float = 2.0,

@@ -1,8 +1,11 @@
 """The stream of trips against a plain loop, over several runs and files."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -63,3 +66,45 @@ def test_a_trip_is_given_once_it_is_over(spark, scratch):
         given = micros(trips.finished_trips(spark, f"{scratch}/out"))
         assert sum(given.values()) == (run > 0) and all(t[0] == "7312" and t[3:] == (5, 5) for t in given)
     assert [t[3] for t in micros(trips.open_trips(spark, f"{scratch}/out"))] == [2]
+
+
+class Held:
+    """Keeps one vehicle's state and timers as Spark would."""
+
+    value = None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def listTimers(self):
+        return []
+
+    def registerTimer(self, at):
+        pass
+
+    def getCurrentWatermarkInMs(self):
+        return 0
+
+
+def test_reports_of_one_vehicle_take_little_memory():
+    keeper, held, n = trips.TripKeeper(600, 7200), Held(), 200_000
+    keeper.init(held)
+    # Made up for the test: a vehicle that reports every ten seconds.
+    times = (pd.DataFrame({"vehicle_tag": [f"V{k}" for k in range(start, start + 10_000)], "time": np.arange(start, start + 10_000) * 10 * SECOND,
+                           "ping_id": 1, "moving": True}) for start in range(0, n, 10_000))
+    tracemalloc.start()
+    for _ in range(2):
+        assert not list(keeper.handleInputRows(("7312",), times, held))
+        times = iter([pd.DataFrame({"time": [0], "ping_id": [1], "moving": [False]})])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(held.value[0]) == n * trips.REPORT.itemsize and peak < 100 * n
