@@ -60,7 +60,7 @@ class _Ends(Remembered):
                 return self.plain(self.lead + part)
             return self[line] + _moved(self.openers[rest], len(line) + 1)
         word = part.rstrip(MARKS)
-        if not (word.isascii() and word.isalpha()):
+        if len(part) > LONGEST or not (word.isascii() and word.isalpha()):
             ends = self.plain(self.lead + part)
         elif word != part:
             ends = self[word] + _moved(self.marks(part[len(word):]), len(word) + 1)

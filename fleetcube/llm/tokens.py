@@ -72,8 +72,8 @@ class _Words(Remembered):
                 return self.encoder.plain(self.lead + part)
             return self[line] + self.openers[rest]
         word = part.rstrip(MARKS)
-        if word != part and word.isalpha() and (word.isascii() or self.encoder.normal(word[-1])[-1:].isalpha()):
-            ids = self[word] + self.encoder.marks(part[len(word):])
+        if len(part) <= LONGEST and word != part and word.isalpha() and (word.isascii() or self.encoder.normal(word[-1])[-1:].isalpha()):
+            ids = self[word] + self.encoder.short(part[len(word):])
         else:
             ids = self.encoder.plain(self.lead + part)
         if len(part) > LONGEST:
@@ -97,7 +97,7 @@ class TextEncoder:
         self.ascii_letters = {ord(letter): self.normal(letter) for letter in string.ascii_letters
                               if self.normal(letter) != letter}
         self.packed = [struct.pack("<I", k) for k in range(self.tokenizer.get_vocab_size())]
-        self.marks = lru_cache(10_000)(self.plain)
+        self.short = lru_cache(10_000)(self.plain)
         self.words = _Words(self)
 
     def plain(self, text: str) -> bytes:
@@ -137,7 +137,8 @@ class TextEncoder:
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             try:
-                return self.plain(first) + b"".join(map(self.words.__getitem__, rest))
+                opening = self.short(first) if len(first) <= LONGEST else self.plain(first)
+                return b"".join([opening, *map(self.words.__getitem__, rest)])
             except Uneven:
                 pass
         first, *rest = _SPLIT.split(text)
