@@ -113,6 +113,45 @@ def test_near_copies_find_every_link(docs, empty):
     assert near_copies.near_copy_components(empty).count() == 0
 
 
+def test_pairs_of_near_copies_stay_few_in_many_buckets(spark):
+    # Made-up texts: twenty pairs that differ in their last word.
+    texts = [" ".join(f"w{k}x{j}" for j in range(400)) + end for k in range(20) for end in (" one", " two")]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {}
+    for size in (10**6, 40):
+        how = near_copies.Similarity(postings_per_bucket=size)
+        edges = near_copies.candidate_edges(rows, how, 397 * len(texts)).collect()
+        found[size] = defaultdict(int)
+        for e in edges:
+            found[size][e.place, e.a, e.b] += e.shared
+        assert len(edges) <= 6 * len(found[size])
+    assert found[10**6] == found[40] and len(found[40]) == 40 and min(found[40].values()) > 90
+
+
+def test_common_shingles_make_no_pairs(spark):
+    # Made-up texts: a passage in each of them, which no task sees often.
+    texts = ["a passage that all of them hold " + " ".join(f"w{k}x{j}" for j in range(10)) for k in range(200)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(100)
+    how = near_copies.Similarity(frequent_from=100)
+    assert near_copies.candidate_edges(rows, how, 13 * len(texts)).count() <= 2 * 13 * len(texts)
+
+
+def test_many_short_near_copies_are_compared_in_bounded_cells(spark, monkeypatch):
+    # Made-up texts: one text of 60 words with another last word each time.
+    rows = [(k, " ".join(f"w{j}" for j in range(60)) + f" end{k}") for k in range(90)]
+    cells = near_copies.runs
+
+    def bounded(batches, keys):
+        for cell in cells(batches, keys):
+            assert keys != ["root", "cell"] or cell.num_rows <= 60
+            yield cell
+
+    monkeypatch.setattr(near_copies, "runs", bounded)
+    found = near_copies.near_copy_components(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             near_copies.Similarity(block_documents=20)).collect()
+    assert len(found) == 90 and {r.component_id for r in found} == {0}
+
+
 def test_packing_round_trip(docs, empty):
     encode = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode
     found = packing.pack(docs, tokenizer("word_bpe_49k.json"), length=256).collect()
