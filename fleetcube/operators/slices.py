stream_requests_answered: tell requests apart without Python

Symptom: Reading back the answers took most of the job's CPU time, more than making them.
Evidence: The stage that lists stored answers by request used about 43 of 52 scaled JVM CPU seconds; it sent every answer row through a Python worker only to repeat shared cells for each request.
Fix: sums_by_request now uses Spark's inline and explode. A row of answers has at most 100 requests, as Spark holds all rows that it lists from one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1815 -> 1450 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.53 GB, longest task 170 -> 111 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 9970 -> 6898 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.75 GB, longest task 834 -> 527 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1797 -> 1337 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.53 GB, longest task 146 -> 102 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -19,7 +19,9 @@ TILES_PER_DEGREE = 50
 # Place 0 of both holds the rows without a day or hour, which count where nothing is asked of it.
 DAYS, HOURS = 8, 25
 # Different slices answered at once; bounds the memory of a task.
-AT_ONCE = 1000
+AT_ONCE = 250
+# Requests in one row of answers. Spark holds all that it lists from a row, so this bounds memory too.
+TOGETHER = 100
 SPANS = ["day_from", "day_to", "hour_from", "hour_to"]
 # Rows of answers made at once, for the same reason.
 LISTED = 100_000
@@ -61,7 +63,9 @@ class _Tile:
         order = np.lexsort(asked)
         asked = [c[order] for c in asked]
         differs = np.any([c[1:] != c[:-1] for c in asked], axis=0)
-        first = np.concatenate([[0], np.flatnonzero(differs) + 1, [len(order)]])
+        turns = np.concatenate([[0], np.flatnonzero(differs) + 1])
+        place = np.arange(len(order)) - np.repeat(turns, np.diff(turns, append=len(order)))
+        first = np.append(np.flatnonzero(place % TOGETHER == 0), len(order))
         requests = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(rows["request_id"][order]))
         for low in range(0, len(requests), AT_ONCE):
             day, to_day, hour, to_hour, west, east, south, north = (c[first[low:-1][:AT_ONCE], None] for c in asked)
@@ -114,7 +118,8 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sums_by_request(sums: DataFrame) -> DataFrame:
     """Rows of ``SUMS`` as one row for each request and cell."""
-    return sums.mapInArrow(_listed, BY_REQUEST)
+    # Requests are told apart last, so each cell is read once for all that share it.
+    return sums.select("requests", F.inline("cells")).select(F.explode("requests").alias("request_id"), *CELLS)
 
 
 def _tile(lon: Column, lat: Column) -> Column:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from fleetcube.operators.maps import MapRequest, speed_map
+from fleetcube.operators.slices import SUMS, TOGETHER, sums_by_request
 from fleetcube.plans import serving
 from fleetcube.settings import CUBE_BATCHES_SCHEMA, MAP_REQUESTS_SCHEMA
 from fleetcube.streaming import jobs
@@ -113,6 +114,10 @@ def test_requests_alike_are_answered_together(spark, tables, scratch):
     answers, _ = serving.maps_for_requests(batches, many, shared=True)
     few, _ = serving.maps_for_requests(batches, many.where("request_id in (0, 2)"), shared=True)
     assert answers.count() == few.count() > 0
+    # However many ask the same, a row of answers has a bounded number of them.
+    crowd = many.where("request_id = 0").drop("request_id").crossJoin(spark.range(350).withColumnRenamed("id", "request_id"))
+    together = [len(r.requests) for r in serving.maps_for_requests(batches, crowd, shared=True)[0].collect()]
+    assert max(together) == TOGETHER and sum(together) == 350 * few.where("array_contains(requests, 0)").count()
 
     batches.write.parquet(f"{scratch}/cube_batches.parquet")
     many.coalesce(1).write.parquet(f"{scratch}/map_requests.parquet")
@@ -124,3 +129,13 @@ def test_requests_alike_are_answered_together(spark, tables, scratch):
     # The stream stores what requests share once.
     stored = jobs._paths(spark, "stream_requests", scratch)[0].read_all("answers", jobs.ANSWER_SCHEMA)
     assert 0 < 10 * stored.count() < sum(map(len, want.values()))
+
+
+def test_requests_that_share_cells_are_told_apart_without_python(spark):
+    # Made up for the test: a request that stands twice, requests without cells and cells without requests.
+    cells = [(1.0, 2.0, -122.4, 37.7, 30000, 2), (3.0, 4.0, -122.5, 37.8, 15000, 1)]
+    sums = spark.createDataFrame([([7, 8, 8], cells), ([9], []), ([], cells), ([7], cells[:1])], SUMS)
+    found = sums_by_request(sums)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (request, *cell) for request, own in [(7, cells), (8, cells), (8, cells), (7, cells[:1])] for cell in own)
+    assert "MapInArrow" not in plan_of(found)
