speed_maps_for_requests: repeat shared answers outside Python

Symptom: CPU time grows faster than the input: the job returns 36 times the map rows for ten times the requests and cube rows.
Evidence: The stage that answers and writes used 36 of 39 scaled task seconds; its Python workers repeated shared cells for each request and sent every single map row to Spark.
Fix: Requests with the same cells now leave Python together and are told apart by sums_by_request, as in the stream; the second way of listing them is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 1383 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 100 -> 94 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 11419 -> 8110 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 750 -> 531 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1885 -> 1185 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 116 -> 69 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -23,11 +23,8 @@ AT_ONCE = 250
 # Requests in one row of answers. Spark holds all that it lists from a row, so this bounds memory too.
 TOGETHER = 100
 SPANS = ["day_from", "day_to", "hour_from", "hour_to"]
-# Rows of answers made at once, for the same reason.
-LISTED = 100_000
 CELLS = {"x": "double", "y": "double", "longitude": "double", "latitude": "double", "total": "long", "n": "long"}
 SUMS = f"requests array<long>, cells array<struct<{', '.join(f'{c}: {kind}' for c, kind in CELLS.items())}>>"
-BY_REQUEST = ", ".join(["request_id long", *(f"{c} {kind}" for c, kind in CELLS.items())])
 
 
 class _Tile:
@@ -98,24 +95,6 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from tile.answer({name: column[start:end] for name, column in rows.items()})
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        asked, cells = batch.columns
-        edges, cell_edges = asked.offsets.to_numpy(), cells.offsets.to_numpy().astype(np.int64)
-        requests = asked.values.to_numpy()[edges[0]:edges[-1]]
-        columns = [c.to_numpy() for c in cells.values.flatten()]
-        first, sizes = (np.repeat(c, np.diff(edges)) for c in (cell_edges[:-1], np.diff(cell_edges)))
-        ends = np.cumsum(sizes)
-        low = done = 0
-        while low < len(requests):
-            high = max(low + 1, int(np.searchsorted(ends, done + LISTED, "right")))
-            own = sizes[low:high]
-            at = np.repeat(first[low:high] + own + done - ends[low:high], own) + np.arange(own.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(requests[low:high], own)), *(pa.array(c[at]) for c in columns)], ["request_id", *CELLS])
-            low, done = high, int(ends[high - 1])
-
-
 def sums_by_request(sums: DataFrame) -> DataFrame:
     """Rows of ``SUMS`` as one row for each request and cell."""
     # Requests are told apart last, so each cell is read once for all that share it.
@@ -170,6 +149,6 @@ def slice_sums(changes: DataFrame, requests: DataFrame, tiles: DataFrame, shared
     # A few small tiles make very many answers, so they are dealt out by number and not by size.
     tasks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Slices alike lie side by side, so that a batch has few different ones.
-    return (rows.unionByName(met).repartition(tasks, "tile").sortWithinPartitions("tile", "moment", "asks", *SPANS)
-            .drop("moment").mapInArrow(_answers if shared else lambda rows: _listed(_answers(rows)),
-                                       SUMS if shared else BY_REQUEST))
+    sums = (rows.unionByName(met).repartition(tasks, "tile").sortWithinPartitions("tile", "moment", "asks", *SPANS)
+            .drop("moment").mapInArrow(_answers, SUMS))
+    return sums if shared else sums_by_request(sums)

@@ -85,6 +85,8 @@ def test_answers_are_final_where_they_are_made(tables):
     # Nothing is shuffled or summed up for each answer.
     plan = plan_of(answers).partition("MapInArrow")
     assert plan[1] and "Exchange" not in plan[0] and "Aggregate" not in plan[0]
+    # Requests with the same cells leave Python together.
+    assert "Generate explode(requests" in plan[0]
 
 
 def test_streamed_requests_are_answered_the_same_way(spark, tables, scratch, monkeypatch):
